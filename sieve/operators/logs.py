@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from sieve.functions.schemas import flat_schema
 
 from sieve.session import path_exists
 
@@ -33,31 +33,31 @@ CAST_FAILURES_LOG = "dq_cast_failures"
 RULE_ERRORS_LOG = "dq_rule_errors"
 
 SCHEMAS = {
-    FRESHNESS_LOG: StructType.fromDDL(
+    FRESHNESS_LOG: flat_schema(
         "run_id string, table_name string, column_name string, last_updated timestamp_ntz, "
         "check_time timestamp_ntz, status string, delay_minutes double, check_date date"
     ),
-    COMPLETENESS_LOG: StructType.fromDDL(
+    COMPLETENESS_LOG: flat_schema(
         "run_id string, table_name string, row_count bigint, expected_min_rows bigint, "
         "check_time timestamp_ntz, status string, check_date date"
     ),
-    VIOLATIONS_LOG: StructType.fromDDL(
+    VIOLATIONS_LOG: flat_schema(
         "run_id string, rule_id string, rule_name string, table_name string, rule_sql string, "
         "severity string, violation_count bigint, check_time timestamp_ntz, "
         "alert_sent boolean, check_date date"
     ),
-    ACKS_LOG: StructType.fromDDL(
+    ACKS_LOG: flat_schema(
         "run_id string, rule_id string, alert_time timestamp_ntz, acked_at timestamp_ntz, "
         "check_date date"
     ),
-    OUTBOX: StructType.fromDDL(
+    OUTBOX: flat_schema(
         "alert_time timestamp_ntz, message string, payload string, check_date date"
     ),
-    CAST_FAILURES_LOG: StructType.fromDDL(
+    CAST_FAILURES_LOG: flat_schema(
         "run_id string, table_name string, column_name string, bad_count bigint, "
         "check_time timestamp_ntz, check_date date"
     ),
-    RULE_ERRORS_LOG: StructType.fromDDL(
+    RULE_ERRORS_LOG: flat_schema(
         "run_id string, rule_id string, table_name string, error string, "
         "check_time timestamp_ntz, check_date date"
     ),

@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from sieve.functions.schemas import flat_schema
 
 from sieve.config import CompletenessSpec, FreshnessSpec
 from sieve.functions.numbers import is_bad_number
@@ -27,7 +27,7 @@ from sieve.functions.times import minutes_between, parse_timestamp, ts_literal
 from sieve.operators.scan import BAD_NUMBERS, LAST_UPDATED, ROWS, Measure, MeasureValue
 from sieve.operators.typing import RAW_PREFIX
 
-FRESHNESS_INPUT = StructType.fromDDL(
+FRESHNESS_INPUT = flat_schema(
     "table_name string, column_name string, last_updated timestamp_ntz, "
     "sla_minutes double, expected_start string"
 )

@@ -25,6 +25,7 @@ from sieve.config import (
     FreshnessSpec,
 )
 from sieve.functions.times import parse_timestamp
+from sieve.plans import duck
 from sieve.operators.observability import (
     cast_failure_measures,
     completeness_results,
@@ -194,3 +195,80 @@ def typed_views(
 ) -> dict[str, DataFrame]:
     """The source tables of ``folder`` as rules read them."""
     return {t: typed_view(df, t) for t, df in read_tables(spark, folder, names).items()}
+
+
+# Reference SQL (DuckDB) for the check queries at the default check time.
+_CT = "customer_transactions"
+_CT_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "amount", "category", "location")
+
+NULL_NORMALIZE_SQL = (
+    "SELECT " + ", ".join(f"{duck.csv_null(c)} AS {c}" for c in _CT_COLUMNS) + f" FROM {_CT}"
+)
+
+SCHEMA_CAST_SQL = f"""
+SELECT {duck.db_null('order_id')} AS order_id, {duck.num(duck.db_null('order_item_id'))} AS order_item_id,
+    {duck.db_null('product_id')} AS product_id, {duck.db_null('seller_id')} AS seller_id,
+    {duck.db_null('shipping_limit_date')} AS shipping_limit_date,
+    {duck.num(duck.db_null('price'))} AS price, {duck.num(duck.db_null('freight_value'))} AS freight_value
+FROM order_items
+"""
+
+PARSE_TIMESTAMP_SQL = f"""
+SELECT transaction_id, {duck.csv_null('transaction_date')} AS transaction_date,
+    {duck.ts(duck.csv_null('transaction_date'))} AS parsed
+FROM {_CT}
+"""
+
+
+def _cast_failure_sql() -> str:
+    parts = []
+    for table in SOURCE_TABLES:
+        for column in NUMERIC_OVERLAY.get(table, ()):
+            value = duck.csv_null(column) if table in CSV_TABLES else duck.db_null(column)
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+                f"CAST(COUNT(*) FILTER (WHERE {value} IS NOT NULL AND {duck.num(value)} IS NULL) AS BIGINT) "
+                f"AS bad_count FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+CAST_FAILURES_SQL = _cast_failure_sql()
+
+ROW_COUNT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {t}" for t in SOURCE_TABLES
+)
+
+
+def _latest_sql() -> str:
+    parts = []
+    for spec in FRESHNESS_SPECS:
+        value = duck.csv_null(spec.column) if spec.table in CSV_TABLES else duck.db_null(spec.column)
+        parts.append(
+            f"SELECT '{spec.table}' AS table_name, '{spec.column}' AS column_name, "
+            f"MAX({duck.ts(value)}) AS last_updated, {float(spec.sla_minutes)} AS sla, "
+            f"TIMESTAMP '{spec.expected_start} 00:00:00' AS start FROM {spec.table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+LAST_UPDATED_SQL = f"SELECT table_name, column_name, last_updated FROM ({_latest_sql()})"
+
+_DELAY = "(epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(last_updated)) / 60000000.0"
+
+FRESHNESS_DELAY_SQL = f"SELECT table_name, column_name, {_DELAY} AS delay_minutes FROM ({_latest_sql()})"
+
+FRESHNESS_CHECK_SQL = f"""
+SELECT table_name, column_name, last_updated, TIMESTAMP '2025-01-01 00:00:00' AS check_time,
+    CASE WHEN last_updated IS NULL THEN 'FAIL' WHEN last_updated < start THEN 'SKIPPED'
+         WHEN {_DELAY} > sla THEN 'FAIL' ELSE 'PASS' END AS status,
+    {_DELAY} AS delay_minutes
+FROM ({_latest_sql()})
+"""
+
+COMPLETENESS_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{s.table}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST({int(s.min_rows)} AS BIGINT) AS expected_min_rows, TIMESTAMP '2025-01-01 00:00:00' AS check_time, "
+    f"CASE WHEN COUNT(*) >= {int(s.min_rows)} THEN 'PASS' ELSE 'FAIL' END AS status FROM {s.table}"
+    for s in COMPLETENESS_SPECS
+)

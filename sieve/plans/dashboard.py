@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sieve.config import DEFAULT_AS_OF, REGISTRY_SEED_CUTOFF
 from sieve.operators import reports
 from sieve.operators.registry import current_registry
+from sieve.plans.duck import current_registry as registry_sql
 from sieve.session import scratch_dir
 from sieve.sources.tables import read_table
 
@@ -130,3 +131,77 @@ def dashboard_refresh(
     return spark.createDataFrame(counts, "result_name string, row_count bigint, path string").orderBy(
         F.col("result_name")
     )
+
+
+# Reference SQL (DuckDB) for the dashboard queries at the default report time.
+TABLES_MONITORED_SQL = """
+SELECT CAST(COUNT(DISTINCT table_name) AS BIGINT) AS total_tables FROM dq_freshness_log
+"""
+
+FRESHNESS_PASS_RATE_SQL = """
+SELECT CAST(CASE WHEN COUNT(*) > 0 THEN
+    ((20000 * COUNT(*) FILTER (WHERE status = 'PASS') + COUNT(*)) // (2 * COUNT(*))) / 100.0 END AS DOUBLE)
+    AS pass_percent
+FROM dq_freshness_log WHERE check_time >= TIMESTAMP '2024-12-25 00:00:00'
+"""
+
+COMPLETENESS_PASS_RATE_SQL = """
+SELECT CAST(CASE WHEN COUNT(*) > 0 THEN
+    ((20000 * COUNT(*) FILTER (WHERE status = 'PASS') + COUNT(*)) // (2 * COUNT(*))) / 100.0 END AS DOUBLE)
+    AS completeness_pass_percent
+FROM dq_completeness_log WHERE check_time >= TIMESTAMP '2024-12-25 00:00:00'
+"""
+
+TOTAL_RULES_SQL = f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS total_rules FROM ({registry_sql()})
+"""
+
+HIGH_SEVERITY_TOTAL_SQL = """
+SELECT CAST(SUM(violation_count) AS BIGINT) AS total_high_violations FROM dq_violations
+WHERE severity IN ('high', 'critical') AND check_time >= TIMESTAMP '2024-12-25 00:00:00'
+"""
+
+FRESHNESS_BY_TABLE_SQL = """
+SELECT table_name, MAX(last_updated) AS max_time, MAX(delay_minutes) AS max_delay, status
+FROM dq_freshness_log WHERE check_time >= TIMESTAMP '2024-12-25 00:00:00'
+GROUP BY table_name, status
+ORDER BY max_delay DESC NULLS FIRST
+"""
+
+LATEST_COMPLETENESS_SQL = """
+SELECT table_name, row_count, expected_min_rows, status, check_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY table_name
+        ORDER BY check_time DESC, row_count DESC, expected_min_rows DESC, status ASC) AS rn
+    FROM dq_completeness_log)
+WHERE rn = 1 ORDER BY table_name
+"""
+
+TOP_VIOLATED_RULES_SQL = """
+SELECT rule_name, CAST(SUM(violation_count) AS BIGINT) AS total_violations, severity
+FROM dq_violations WHERE check_time >= TIMESTAMP '2024-12-25 00:00:00'
+GROUP BY rule_name, severity
+ORDER BY total_violations DESC, rule_name ASC NULLS FIRST, severity ASC NULLS FIRST
+LIMIT 10
+"""
+
+VIOLATION_TREND_SQL = """
+SELECT CAST(check_time AS DATE) AS day, CAST(SUM(violation_count) AS BIGINT) AS total_violations
+FROM dq_violations WHERE check_time >= TIMESTAMP '2024-12-02 00:00:00'
+GROUP BY 1 ORDER BY 1
+"""
+
+VIOLATION_TREND_BY_TABLE_SQL = """
+SELECT CAST(check_time AS DATE) AS day, table_name, CAST(SUM(violation_count) AS BIGINT) AS total
+FROM dq_violations WHERE check_time >= TIMESTAMP '2024-12-02 00:00:00'
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+OUTSTANDING_VIOLATIONS_SQL = """
+SELECT table_name, rule_name, violation_count, severity, check_time, alert_sent
+FROM dq_violations WHERE severity IN ('high', 'critical') AND NOT alert_sent
+ORDER BY check_time DESC
+"""
+
+LOOKBACK_FILTER_SQL = """
+SELECT * FROM dq_violations WHERE check_time >= TIMESTAMP '2024-12-25 00:00:00'
+"""

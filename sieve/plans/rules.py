@@ -14,6 +14,7 @@ from sieve.operators.registry import RegistryStore, batches, current_registry, r
 from sieve.operators.rulepack import shipped_rule
 from sieve.operators.rules import ERROR, FAIL, count_where, evaluate_query_rules, register_views, rules_from_registry
 from sieve.operators.typing import typed_view
+from sieve.plans import duck
 from sieve.plans.checks import run_checks, typed_views
 from sieve.session import scratch_dir
 from sieve.sources.tables import read_table, read_tables
@@ -231,3 +232,77 @@ def rule_orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.orphan_count(
         _db_table(spark, folder, "order_payments"), _db_table(spark, folder, "shop_orders"), "order_id"
     )
+
+
+# Reference SQL (DuckDB) for the registry and the single-rule queries.
+RULE_REGISTRY_SQL = """
+WITH seed AS (SELECT * FROM dq_rule_config WHERE updated_at < TIMESTAMP '2024-11-01 00:00:00')
+SELECT rule_id, rule_name, table_name, rule_sql, severity, predicate, updated_at FROM seed
+WHERE rule_id IS NOT NULL AND rule_id IN (SELECT rule_id FROM seed GROUP BY rule_id HAVING COUNT(*) = 1)
+"""
+
+RULE_UPSERT_SQL = duck.current_registry()
+
+_CT = "customer_transactions"
+
+
+def _count_sql(table: str, condition: str) -> str:
+    return f"SELECT CAST(COUNT(*) FILTER (WHERE {condition}) AS BIGINT) AS violation_count FROM {table}"
+
+
+def _c(col: str) -> str:
+    return duck.csv_null(col)
+
+
+def _d(col: str) -> str:
+    return duck.db_null(col)
+
+
+RULE_NULL_CUSTOMER_ID_SQL = _count_sql(_CT, f"{_c('customer_id')} IS NULL")
+RULE_NEGATIVE_AMOUNT_SQL = _count_sql(_CT, f"{duck.num(_c('amount'))} < 0")
+RULE_MISSING_TRANSACTION_DATE_SQL = _count_sql(_CT, f"{_c('transaction_date')} IS NULL")
+RULE_INVALID_REVIEW_SCORE_SQL = _count_sql(
+    "order_reviews", f"{duck.num(_d('review_score'))} NOT BETWEEN 1 AND 5"
+)
+RULE_MISSING_REVIEW_DATE_SQL = _count_sql("order_reviews", f"{_d('review_creation_date')} IS NULL")
+RULE_MISSING_ORDER_TIMESTAMP_SQL = _count_sql("shop_orders", f"{_d('order_purchase_timestamp')} IS NULL")
+RULE_DELIVERED_BEFORE_PURCHASE_SQL = _count_sql(
+    "shop_orders", f"{_d('order_delivered_customer_date')} < {_d('order_purchase_timestamp')}"
+)
+RULE_NONPOSITIVE_WEIGHT_SQL = _count_sql("products", f"{duck.num(_d('product_weight_g'))} <= 0")
+RULE_MISSING_CATEGORY_SQL = _count_sql("products", f"{_d('product_category_name')} IS NULL")
+RULE_MISSING_COORDINATES_SQL = _count_sql(
+    "geolocation",
+    f"{duck.num(_d('geolocation_lat'))} IS NULL OR {duck.num(_d('geolocation_lng'))} IS NULL",
+)
+RULE_SELLER_LOCATION_SQL = _count_sql("sellers", f"{_d('seller_city')} IS NULL OR {_d('seller_state')} IS NULL")
+RULE_INVALID_PRICE_SQL = _count_sql(
+    "order_items", f"{duck.num(_d('price'))} IS NULL OR {duck.num(_d('price'))} <= 0"
+)
+RULE_INVALID_PAYMENT_SQL = _count_sql(
+    "order_payments", f"{duck.num(_d('payment_value'))} IS NULL OR {duck.num(_d('payment_value'))} < 0"
+)
+RULE_COALESCED_AMOUNT_SQL = _count_sql(_CT, f"COALESCE({duck.num(_c('amount'))}, 0) < 0")
+
+RULE_DUPLICATE_TRANSACTIONS_SQL = f"""
+SELECT CAST(COUNT(*) - COUNT(DISTINCT {_c('transaction_id')}) AS BIGINT) AS violation_count FROM {_CT}
+"""
+
+RULE_DUPLICATE_ORDER_LINES_SQL = f"""
+SELECT CAST((SELECT COUNT(*) FROM order_items) - (SELECT COUNT(*) FROM (
+    SELECT DISTINCT {_d('order_id')} AS o, {duck.num(_d('order_item_id'))} AS n FROM order_items)
+    WHERE o IS NOT NULL AND n IS NOT NULL) AS BIGINT) AS violation_count
+"""
+
+
+def _orphans_sql(child: str, parent: str) -> str:
+    return f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS violation_count FROM {child} c
+WHERE NOT EXISTS (SELECT 1 FROM {parent} p WHERE {_d('p.order_id')} = {_d('c.order_id')})
+"""
+
+
+RULE_ORPHAN_ORDER_ITEMS_SQL = _orphans_sql("order_items", "shop_orders")
+RULE_ORDERS_WITHOUT_ITEMS_SQL = _orphans_sql("shop_orders", "order_items")
+RULE_ORPHAN_REVIEWS_SQL = _orphans_sql("order_reviews", "shop_orders")
+RULE_ORPHAN_PAYMENTS_SQL = _orphans_sql("order_payments", "shop_orders")
