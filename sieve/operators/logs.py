@@ -76,51 +76,56 @@ RUN_KEYS = {
 
 
 class LogStore:
-    """The engine's state folder: the three logs, acknowledgements and the outbox."""
+    """The engine's state folder: the three logs, acknowledgements and the outbox.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A log may also have a read-only *history*: rows an earlier system (or an
+    earlier store) recorded. Logs are append-only, so the log is exactly the
+    history followed by the rows appended here; reads union the two and
+    nothing is ever copied or rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, history: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.history = {
+            name: df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+            for name, df in (history or {}).items()
+        }
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
+        return name in self.history or self._written(name)
+
+    def _written(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """The whole log; an empty frame of its schema when it was never written."""
         schema = SCHEMAS[name]
-        if not self.exists(name):
+        parts = []
+        if name in self.history:
+            parts.append(self.history[name])
+        if self._written(name):
+            parts.append(self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames()))
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        data = self.spark.read.schema(schema).parquet(self.path(name))
-        return data.select(*schema.fieldNames())
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def create_from(self, name: str, history: DataFrame) -> None:
-        """Create the log from existing history (for example an earlier system's log).
-
-        Does nothing when the log already exists.
-        """
-        if self.exists(name):
-            return
-        schema = SCHEMAS[name]
-        rows = history.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        rows.write.mode("errorifexists").partitionBy("check_date").parquet(self.path(name))
-
-    def missing_rows(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows of ``rows`` whose run key is not yet in the log."""
+    def written_keys(self, name: str, days: list, runs: list) -> set[tuple]:
+        """Run keys already in the log for the given days and run ids (a pruned read)."""
         keys = list(RUN_KEYS[name])
         if not self.exists(name):
-            return rows
-        days = [r["check_date"] for r in rows.select("check_date").distinct().collect()]
-        runs = [r[keys[0]] for r in rows.select(keys[0]).distinct().collect()]
-        written = (
+            return set()
+        found = (
             self.read(name)
             .where(F.col("check_date").isin(days) & F.col(keys[0]).isin(runs))
             .select(*keys)
             .distinct()
+            .collect()
         )
-        return rows.join(written, keys, "left_anti")
+        return {tuple(r) for r in found}
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Append the rows not yet written for their run; returns how many were written.
@@ -129,8 +134,14 @@ class LogStore:
         so they are collected once to fix them before the single write.
         """
         schema = SCHEMAS[name]
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        fresh = self.missing_rows(name, typed).collect()
+        keys = list(RUN_KEYS[name])
+        new = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).collect()
+        if not new:
+            return 0
+        days = sorted({r["check_date"] for r in new})
+        runs = sorted({r[keys[0]] for r in new})
+        written = self.written_keys(name, days, runs)
+        fresh = [r for r in new if tuple(r[k] for k in keys) not in written]
         if not fresh:
             return 0
         frame = self.spark.createDataFrame(fresh, schema)

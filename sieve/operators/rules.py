@@ -17,6 +17,7 @@ stops the others.
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -124,11 +125,19 @@ def evaluate_query_rules(spark: SparkSession, rules: Iterable[Rule]) -> dict[str
         try:
             counts = _query_counts(frames)
         except Exception:
-            for rule_id, frame in frames.items():
+            # Isolate the failure: each rule alone, as concurrent Spark jobs.
+            def one(item):
+                rule_id, frame = item
                 try:
-                    counts.update(_query_counts({rule_id: frame}))
+                    return rule_id, _query_counts({rule_id: frame}), None
                 except Exception as exc:
-                    errors[rule_id] = _message(exc)
+                    return rule_id, {}, _message(exc)
+
+            with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
+                for rule_id, found, error in pool.map(one, frames.items()):
+                    counts.update(found)
+                    if error is not None:
+                        errors[rule_id] = error
     for rule_id in frames:
         rule = by_id[rule_id]
         if rule_id in errors:

@@ -17,6 +17,7 @@ reported as an error and never hides the others.
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -93,15 +94,22 @@ def measure_tables(
     except Exception:  # a run-time failure somewhere: isolate it
         pass
     results: dict[tuple[str, str, str], MeasureValue] = {}
-    for table, ms in by_table.items():
+
+    def isolate(table: str) -> dict[tuple[str, str, str], MeasureValue]:
         try:
-            results.update(_collect([frames[table]]))
-            continue
+            return _collect([frames[table]])
         except Exception:
             pass
-        for m in ms:
+        found = {}
+        for m in by_table[table]:
             try:
-                results.update(_collect([_long_form(tables[table], [m])]))
+                found.update(_collect([_long_form(tables[table], [m])]))
             except Exception as exc:
-                results[(m.table, m.kind, m.key)] = MeasureValue(None, _message(exc))
+                found[(m.table, m.kind, m.key)] = MeasureValue(None, _message(exc))
+        return found
+
+    # Tables are retried as concurrent Spark jobs; measures inside a failing table one by one.
+    with ThreadPoolExecutor(max_workers=min(8, len(by_table))) as pool:
+        for found in pool.map(isolate, list(by_table)):
+            results.update(found)
     return results

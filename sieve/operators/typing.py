@@ -29,7 +29,7 @@ def null_normalize(df: DataFrame, words: Iterable[str] = DB_NULL_WORDS) -> DataF
     words = list(words)
     return df.select(
         *[
-            null_if_word(F.col(f.name), words).alias(f.name)
+            null_if_word(f.name, words).alias(f.name)
             if isinstance(f.dataType, StringType)
             else F.col(f.name)
             for f in df.schema.fields
@@ -50,6 +50,7 @@ def schema_cast(df: DataFrame, numeric_columns: Iterable[str]) -> DataFrame:
     )
 
 
+
 def typed_view(
     df: DataFrame,
     table: str,
@@ -57,9 +58,7 @@ def typed_view(
     csv_tables: Iterable[str] = CSV_TABLES,
 ) -> DataFrame:
     """The table as rules read it: null-normalized, overlay columns as doubles."""
-    normalized = null_normalize(df, null_words_for(table, csv_tables))
-    present = [c for c in overlay.get(table, ()) if c in df.columns]
-    return schema_cast(normalized, present)
+    return scan_view(df, table, overlay, csv_tables).select(*df.columns)
 
 
 RAW_PREFIX = "_text_"
@@ -76,8 +75,15 @@ def scan_view(
     Both come from the same scanned column, so one scan serves rules and
     cast-failure counts alike.
     """
-    normalized = null_normalize(df, null_words_for(table, csv_tables))
-    numeric = [c for c in overlay.get(table, ()) if c in df.columns]
-    typed = [parse_number(F.col(c)).alias(c) if c in numeric else F.col(c) for c in df.columns]
-    raw = [F.col(c).alias(RAW_PREFIX + c) for c in numeric]
-    return normalized.select(*typed, *raw)
+    columns = df.columns
+    words = null_words_for(table, csv_tables)
+    numeric = [c for c in overlay.get(table, ()) if c in columns]
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    normalized = {
+        c: null_if_word(c, words) if isinstance(kinds[c], StringType) else F.col(c) for c in columns
+    }
+    typed = [
+        (parse_number(normalized[c]) if c in numeric else normalized[c]).alias(c) for c in columns
+    ]
+    raw = [normalized[c].alias(RAW_PREFIX + c) for c in numeric]
+    return df.select(*typed, *raw)

@@ -67,8 +67,11 @@ def run_checks(
     ensure_utc(spark)
     freshness_specs = [s for s in freshness_specs if s.table in raw]
     completeness_specs = [s for s in completeness_specs if s.table in raw]
+    rules = list(rules)
     scans = {t: scan_view(df, t, overlay, csv_tables) for t, df in raw.items()}
-    views = {t: typed_view(df, t, overlay, csv_tables) for t, df in raw.items()}
+    views = None
+    if any(r.predicate is None for r in rules):
+        views = {t: scans[t].select(*raw[t].columns) for t in raw}
     measures = [last_updated_measure(s.table, s.column) for s in freshness_specs]
     counted = set(raw) if count_rows else {s.table for s in completeness_specs}
     measures += [row_count_measure(t) for t in sorted(counted)]

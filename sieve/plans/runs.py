@@ -15,6 +15,7 @@ never stops a later step.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,9 @@ class RunInterrupted(RuntimeError):
 def open_store(
     spark: SparkSession, folder: str | None, state_dir: str | None, logs: Iterable[str] = HISTORY_LOGS
 ) -> LogStore:
-    """The state folder; logs absent there are created from ``folder``'s history tables."""
-    store = LogStore(spark, state_dir or scratch_dir(spark, "state"))
-    if folder is not None:
-        for name in logs:
-            if not store.exists(name):
-                store.create_from(name, read_table(spark, folder, name))
-    return store
+    """The state folder, with ``folder``'s log tables as the read-only history of each log."""
+    history = {name: read_table(spark, folder, name) for name in logs} if folder is not None else {}
+    return LogStore(spark, state_dir or scratch_dir(spark, "state"), history)
 
 
 def _stamp(df: DataFrame, run_id: str, as_of: str) -> DataFrame:
@@ -103,13 +100,15 @@ def send_alerts(
 
     Returns the digest row (alert_time, message, payload), or no row.
     """
-    pending = alerts.pending_alerts(store.violations_view())
-    blocks = alerts.alerts_by_table(alerts.alert_lines(pending))
-    digest = checkpoint(alerts.with_payload(alerts.alert_digest(blocks, as_of)))
-    outbox_rows = digest.withColumn("check_date", F.to_date("alert_time"))
+    # Fix the pending set once; the digest and the acknowledgements both come from it.
+    pending = checkpoint(alerts.pending_rows(store.violations_view()))
+    # Zero or one row: fix it on the driver so the outbox, the sender and the
+    # returned result all see the same message.
+    built = alerts.with_payload(alerts.digest_of(pending, as_of))
+    digest = store.spark.createDataFrame(built.collect(), built.schema)
     if digest.isEmpty():
         return digest
-    store.append(OUTBOX, outbox_rows)
+    store.append(OUTBOX, digest.withColumn("check_date", F.to_date("alert_time")))
     alerts.deliver(digest, sender)
     stamp = acked_at or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     store.append(ACKS_LOG, alerts.acknowledgements(pending, as_of, stamp))
@@ -139,10 +138,15 @@ def quality_run_outcome(
         (RULE_ERRORS_LOG, lambda: error_rows(outcome, spark, run_id, as_of)),
         (VIOLATIONS_LOG, lambda: violation_rows(outcome, spark, run_id, as_of)),
     ]
-    for name, rows in steps:
-        store.append(name, rows())
-        if stop_after == name:
-            raise RunInterrupted(name)
+    if stop_after is None:
+        # The logs are independent: append to all of them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            list(pool.map(lambda step: store.append(step[0], step[1]()), steps))
+    else:
+        for name, rows in steps:
+            store.append(name, rows())
+            if stop_after == name:
+                raise RunInterrupted(name)
     send_alerts(store, as_of, sender, acked_at=as_of)
     if stop_after == OUTBOX:
         raise RunInterrupted(OUTBOX)

@@ -55,11 +55,13 @@ class RowidRange(InputPartition):
 
 class SQLiteReader(DataSourceReader):
     def __init__(self, options: dict, schema: StructType):
+        # Spark hands options over case-insensitively; normalise the keys.
+        options = {str(k).lower(): v for k, v in options.items()}
         self.path = options["path"]
         self.table = options.get("table")
         self.query = options.get("query")
         self.where = options.get("where")
-        self.slices = max(1, int(options.get("numPartitions", 8)))
+        self.slices = max(1, int(options.get("numpartitions", 8)))
         self.columns = [f.name for f in schema.fields]
 
     def partitions(self):

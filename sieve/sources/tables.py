@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,10 @@ def read_tables(
     spark: SparkSession, folder: str, names: Iterable[str], required: bool = True
 ) -> dict[str, DataFrame]:
     """The named tables of ``folder``; absent ones are skipped unless ``required``."""
-    out = {}
-    for name in names:
-        path = table_path(folder, name)
-        if required or path_exists(spark, path):
-            out[name] = spark.read.parquet(path)
-    return out
+    names = [n for n in names if required or path_exists(spark, table_path(folder, n))]
+    if len(names) <= 1:
+        return {n: read_table(spark, folder, n) for n in names}
+    # Opening a table reads its footer on the driver; overlap those waits.
+    with ThreadPoolExecutor(max_workers=min(8, len(names))) as pool:
+        frames = list(pool.map(lambda n: read_table(spark, folder, n), names))
+    return dict(zip(names, frames))
