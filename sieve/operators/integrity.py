@@ -27,6 +27,11 @@ def orphan_count(child: DataFrame, parent: DataFrame, key: str, parent_key: str
     """One row: child rows whose ``key`` matches no parent key (null keys never match)."""
     parent_key = parent_key or key
     child_keys = child.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
-    parent_keys = parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphans = child_keys.join(parent_keys, "_k", "left_anti")
+    parent_keys = (
+        parent.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    # A left join with a match marker, not a left anti join: Catalyst would push
+    # an anti join below the child's aggregation and give up the pre-aggregation.
+    orphans = child_keys.join(parent_keys, "_k", "left").where(F.col("_hit").isNull())
     return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("violation_count"))

@@ -29,6 +29,9 @@ from sieve.operators.scan import RULE, Measure, MeasureValue, measure_tables
 
 PASS, FAIL, ERROR = "PASS", "FAIL", "ERROR"
 
+# Keywords a query can start with; any other statement is reported, never run.
+QUERY_STARTS = ("SELECT", "WITH", "VALUES", "FROM", "TABLE")
+
 RESULT_SCHEMA = (
     "rule_id string, rule_name string, table_name string, severity string, "
     "violation_count bigint, status string, error string"
@@ -95,7 +98,13 @@ def _query_frame(spark: SparkSession, rule: Rule) -> DataFrame:
     text = (rule.rule_sql or "").strip().rstrip(";").strip()
     if not text:
         raise ValueError("rule has no query text")
-    query = spark.sql(f"SELECT * FROM (\n{text}\n) AS rule_query")
+    try:
+        query = spark.sql(f"SELECT * FROM (\n{text}\n) AS rule_query")
+    except Exception as exc:
+        first = text.split(None, 1)[0].upper() if text.split() else ""
+        if first not in QUERY_STARTS and not first.startswith("("):
+            raise ValueError(f"not a query ({first} statement); only queries are evaluated, never run") from exc
+        raise
     positional = query.toDF(*[f"c{i}" for i in range(len(query.columns))])
     return positional.limit(1).select(
         F.lit(rule.rule_id).alias("rule_id"),
@@ -110,7 +119,12 @@ def _query_counts(frames: dict[str, DataFrame]) -> dict[str, int | None]:
 
 
 def evaluate_query_rules(spark: SparkSession, rules: Iterable[Rule]) -> dict[str, RuleResult]:
-    """Run query rules against the session's views; all in one action when possible."""
+    """Run query rules against the session's views, each as its own concurrent Spark job.
+
+    Separate jobs keep a rule that fails at run time from discarding the work
+    of the others; running them concurrently lets Spark share the cores.
+    """
+    rules = list(rules)
     results: dict[str, RuleResult] = {}
     frames: dict[str, DataFrame] = {}
     for rule in rules:
@@ -119,29 +133,22 @@ def evaluate_query_rules(spark: SparkSession, rules: Iterable[Rule]) -> dict[str
         except Exception as exc:
             results[rule.rule_id] = RuleResult(rule, None, _message(exc))
     by_id = {r.rule_id: r for r in rules}
-    counts: dict[str, int | None] = {}
-    errors: dict[str, str] = {}
-    if frames:
+
+    def run(item):
+        rule_id, frame = item
         try:
-            counts = _query_counts(frames)
-        except Exception:
-            # Isolate the failure: each rule alone, as concurrent Spark jobs.
-            def one(item):
-                rule_id, frame = item
-                try:
-                    return rule_id, _query_counts({rule_id: frame}), None
-                except Exception as exc:
-                    return rule_id, {}, _message(exc)
-
-            with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
-                for rule_id, found, error in pool.map(one, frames.items()):
-                    counts.update(found)
-                    if error is not None:
-                        errors[rule_id] = error
-    for rule_id in frames:
+            return rule_id, _query_counts({rule_id: frame}), None
+        except Exception as exc:
+            return rule_id, {}, _message(exc)
+
+    outcomes = []
+    if frames:
+        with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
+            outcomes = list(pool.map(run, frames.items()))
+    for rule_id, counts, error in outcomes:
         rule = by_id[rule_id]
-        if rule_id in errors:
-            results[rule_id] = RuleResult(rule, None, errors[rule_id])
+        if error is not None:
+            results[rule_id] = RuleResult(rule, None, error)
         elif rule_id not in counts:
             results[rule_id] = RuleResult(rule, None, "query returned no row")
         elif counts[rule_id] is None:
@@ -189,16 +196,22 @@ def evaluate_rules(
             else:
                 measures.append(measure)
                 predicate_rules.append(rule)
-    values = measure_tables(typed, measures)
+    # The fused table scans and the query rules are independent: run them concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        scanned = pool.submit(measure_tables, typed, measures)
+        queried = None
+        if query_rules:
+            register_views(views if views is not None else typed)
+            queried = pool.submit(evaluate_query_rules, spark, query_rules)
+        values = scanned.result()
+        if queried is not None:
+            results.update(queried.result())
     for rule in predicate_rules:
         v = values.get((rule.table_name, RULE, rule.rule_id))
         if v is None or v.error is not None:
             results[rule.rule_id] = RuleResult(rule, None, v.error if v else "not evaluated")
         else:
             results[rule.rule_id] = RuleResult(rule, int(v.value), None)
-    if query_rules:
-        register_views(views if views is not None else typed)
-        results.update(evaluate_query_rules(spark, query_rules))
     return results, values
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.config import DEFAULT_AS_OF, REGISTRY_SEED_CUTOFF
@@ -107,11 +109,14 @@ def dashboard_results(
 def dashboard_refresh(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Recompute all eleven dashboard results and store each as a table under ``out_dir``.
+    """Recompute all eleven dashboard results and store each as a table.
 
-    Returns one row per result: its name, row count and where it was written.
+    The results go to a new folder under ``out_dir`` (one per refresh, so a
+    reader never sees a half-written refresh), written as concurrent Spark
+    jobs with row counts observed while writing. Returns one row per result:
+    its name, row count and path.
     """
-    out_dir = out_dir or scratch_dir(spark, "dashboard")
+    base = os.path.join(out_dir, f"refresh-{uuid.uuid4().hex[:12]}") if out_dir else scratch_dir(spark, "dashboard")
     registry = current_registry(_log(spark, folder, "dq_rule_config"), REGISTRY_SEED_CUTOFF)
     results = dashboard_results(
         _log(spark, folder, "dq_violations"),
@@ -120,15 +125,17 @@ def dashboard_refresh(
         registry,
         as_of,
     )
-    written = []
-    for name, df in results.items():
-        path = os.path.join(out_dir, name)
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        written.append((name, path))
-    counts = [
-        (name, spark.read.parquet(path).count(), path) for name, path in written
-    ]
-    return spark.createDataFrame(counts, "result_name string, row_count bigint, path string").orderBy(
+
+    def write(item):
+        name, df = item
+        path = os.path.join(base, name)
+        rows = Observation(f"dashboard_{name}_{uuid.uuid4().hex[:8]}")
+        df.observe(rows, F.count(F.lit(1)).alias("n")).coalesce(1).write.mode("errorifexists").parquet(path)
+        return name, int(rows.get["n"]), path
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = list(pool.map(write, results.items()))
+    return spark.createDataFrame(written, "result_name string, row_count bigint, path string").orderBy(
         F.col("result_name")
     )
 
