@@ -62,3 +62,29 @@ def test_staging_replaces_schema_and_rows(spark, scratch):
     staged = area.read("target")
     assert staged.columns == ["only"] and staged.count() == 2
     assert [tuple(r) for r in area.read("target").collect()] == [("x",), ("x",)]
+
+
+def _derby_table(spark, scratch):
+    url = f"jdbc:derby:{scratch}/derby-db;create=true"
+    jvm = spark.sparkContext._jvm
+    conn = jvm.java.sql.DriverManager.getConnection(url)
+    stmt = conn.createStatement()
+    stmt.execute("CREATE TABLE src (id INTEGER, name VARCHAR(20), amount DOUBLE)")
+    for i in range(1, 101):
+        name = "NULL" if i % 10 == 0 else f"'n{i}'"
+        stmt.execute(f"INSERT INTO src VALUES ({i}, {name}, {i * 1.5})")
+    conn.close()
+    return f"jdbc:derby:{scratch}/derby-db"
+
+
+def test_jdbc_table_in_slices_as_text(spark, scratch):
+    from sieve.sources.jdbc import read_jdbc_table
+
+    url = _derby_table(spark, scratch)
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    df = read_jdbc_table(spark, url, "src", partition_column="id", slices=4, properties=props)
+    assert df.rdd.getNumPartitions() == 4
+    rows = sorted((int(r.ID), r.NAME, r.AMOUNT) for r in df.collect())
+    assert len(rows) == 100 and rows[0] == (1, "n1", "1.5") and rows[9] == (10, None, "15.0")
+    single = read_jdbc_table(spark, url, "src", properties=props)
+    assert single.count() == 100
