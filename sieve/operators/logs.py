@@ -148,6 +148,22 @@ class LogStore:
         frame.coalesce(1).write.mode("append").partitionBy("check_date").parquet(self.path(name))
         return len(fresh)
 
+    def append_frame(self, name: str, rows: DataFrame) -> None:
+        """Append rows whose run key is new, without bringing them to the driver.
+
+        For inputs that grow with the data (such as acknowledgements of a long
+        backlog): the already-written keys of the same days are removed with an
+        anti-join and the rest is written by the executors.
+        """
+        schema = SCHEMAS[name]
+        keys = list(RUN_KEYS[name])
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).distinct()
+        if self.exists(name):
+            days = typed.select("check_date").distinct()
+            written = self.read(name).join(days, "check_date", "left_semi").select(*keys).distinct()
+            typed = typed.join(written, keys, "left_anti")
+        typed.write.mode("append").partitionBy("check_date").parquet(self.path(name))
+
     def rows_for_run(self, name: str, run_id: str, check_date: str) -> DataFrame:
         return self.read(name).where(
             (F.col("check_date") == F.lit(check_date).cast("date")) & (F.col("run_id") == run_id)

@@ -111,7 +111,7 @@ def send_alerts(
     store.append(OUTBOX, digest.withColumn("check_date", F.to_date("alert_time")))
     alerts.deliver(digest, sender)
     stamp = acked_at or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    store.append(ACKS_LOG, alerts.acknowledgements(pending, as_of, stamp))
+    store.append_frame(ACKS_LOG, alerts.acknowledgements(pending, as_of, stamp))
     return digest
 
 
