@@ -200,7 +200,7 @@ def typed_views(
     return {t: typed_view(df, t) for t, df in read_tables(spark, folder, names).items()}
 
 
-# Reference SQL (DuckDB) for the check queries at the default check time.
+# Expected results as SQL (DuckDB) for the check queries at the default check time.
 _CT = "customer_transactions"
 _CT_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "amount", "category", "location")
 

@@ -140,7 +140,7 @@ def dashboard_refresh(
     )
 
 
-# Reference SQL (DuckDB) for the dashboard queries at the default report time.
+# Expected results as SQL (DuckDB) for the dashboard queries at the default report time.
 TABLES_MONITORED_SQL = """
 SELECT CAST(COUNT(DISTINCT table_name) AS BIGINT) AS total_tables FROM dq_freshness_log
 """

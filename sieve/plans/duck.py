@@ -1,6 +1,6 @@
 """SQL fragments for writing reference queries in DuckDB's dialect.
 
-The reference queries state what a job must return in plain SQL over the
+Expected-result queries state what a job must return in plain SQL over the
 same tables, for tests that compare the Spark job with DuckDB. These helpers
 spell the shared definitions once: null words, strict numbers, strict times.
 """

@@ -234,7 +234,7 @@ def rule_orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the registry and the single-rule queries.
+# Expected results as SQL (DuckDB) for the registry and the single-rule queries.
 RULE_REGISTRY_SQL = """
 WITH seed AS (SELECT * FROM dq_rule_config WHERE updated_at < TIMESTAMP '2024-11-01 00:00:00')
 SELECT rule_id, rule_name, table_name, rule_sql, severity, predicate, updated_at FROM seed

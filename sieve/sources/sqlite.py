@@ -83,14 +83,20 @@ class SQLiteReader(DataSourceReader):
             if self.where:
                 sql += f" AND ({self.where})"
             args = (partition.low, partition.high)
+        import pyarrow as pa
+
         with _connect(self.path) as conn:
             cursor = conn.execute(sql, args)
             while True:
                 batch = cursor.fetchmany(10_000)
                 if not batch:
                     break
-                for row in batch:
-                    yield tuple(_as_text(v) for v in row)
+                # One Arrow batch per fetch: no per-row serialisation to the JVM.
+                columns = list(zip(*batch))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_as_text(v) for v in col], type=pa.string()) for col in columns],
+                    names=self.columns,
+                )
 
 
 class SQLiteDataSource(DataSource):
