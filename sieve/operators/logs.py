@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sieve.config import ALERT_SEVERITIES
 from sieve.functions.schemas import flat_schema
 
 from sieve.session import path_exists
@@ -47,8 +48,8 @@ SCHEMAS = {
         "alert_sent boolean, check_date date"
     ),
     ACKS_LOG: flat_schema(
-        "run_id string, rule_id string, alert_time timestamp_ntz, acked_at timestamp_ntz, "
-        "check_date date"
+        "run_id string, rule_id string, check_time timestamp_ntz, alert_time timestamp_ntz, "
+        "acked_at timestamp_ntz, check_date date"
     ),
     OUTBOX: flat_schema(
         "alert_time timestamp_ntz, message string, payload string, check_date date"
@@ -68,7 +69,7 @@ RUN_KEYS = {
     FRESHNESS_LOG: ("run_id", "table_name", "column_name"),
     COMPLETENESS_LOG: ("run_id", "table_name"),
     VIOLATIONS_LOG: ("run_id", "rule_id"),
-    ACKS_LOG: ("run_id", "rule_id"),
+    ACKS_LOG: ("run_id", "rule_id", "check_time"),
     OUTBOX: ("alert_time",),
     CAST_FAILURES_LOG: ("run_id", "table_name", "column_name"),
     RULE_ERRORS_LOG: ("run_id", "rule_id"),
@@ -170,16 +171,20 @@ class LogStore:
         )
 
     def violations_view(self) -> DataFrame:
-        """The violation log with ``alert_sent`` true for stored or acknowledged rows."""
+        """The violation log with ``alert_sent`` true for stored or acknowledged rows.
+
+        An acknowledgement names a run, a rule and the row's check time, and only
+        applies to rows whose severity alerts, so no row outside a digest is marked.
+        """
         log = self.read(VIOLATIONS_LOG)
         if not self.exists(ACKS_LOG):
             return log
-        acked = (
-            self.read(ACKS_LOG).select("run_id", "rule_id").distinct().withColumn("_acked", F.lit(True))
-        )
+        keys = list(RUN_KEYS[ACKS_LOG])
+        acked = self.read(ACKS_LOG).select(*keys).distinct().withColumn("_acked", F.lit(True))
+        delivered = F.coalesce(F.col("_acked"), F.lit(False)) & F.col("severity").isin(list(ALERT_SEVERITIES))
         return (
-            log.join(acked, ["run_id", "rule_id"], "left")
-            .withColumn("alert_sent", F.col("alert_sent") | F.coalesce(F.col("_acked"), F.lit(False)))
+            log.join(acked, keys, "left")
+            .withColumn("alert_sent", F.col("alert_sent") | delivered)
             .select(*SCHEMAS[VIOLATIONS_LOG].fieldNames())
         )
 

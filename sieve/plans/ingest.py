@@ -59,9 +59,12 @@ def load_then_check(
     counts = [(t, staging.stage(read_csv(spark, p), t, CSV_NULL_WORDS)) for t, p in csv_sources.items()]
     loaded = db_ingest_all(spark, db_path, staging)
     counts += [(r["table_name"], r["row_count"]) for r in loaded.collect()]
+    report = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    staging.record_loads(report, as_of)
+    # Checks start only now, after every load has committed.
     staged = staging.read_all([t for t in SOURCE_TABLES if t in staging.tables()])
     outcome = quality_run_outcome(spark, staged, config, store, as_of, run_id, sender)
-    return outcome.rules.drop("error"), spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return outcome.rules.drop("error"), report
 
 
 def stage_overwrite(spark: SparkSession, folder: str, staging_root: str | None = None) -> DataFrame:

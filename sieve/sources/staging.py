@@ -32,9 +32,6 @@ class StagingArea:
         base = os.path.join(self.root, table)
         return [n for n in self._loads(table) if path_exists(self.spark, os.path.join(base, f"load={n}", "_SUCCESS"))]
 
-    def tables(self) -> list[str]:
-        return sorted(t for t in list_subdirs(self.spark, self.root) if self._committed(t))
-
     def stage(self, df: DataFrame, table: str, null_words=("",)) -> int:
         """Write ``df`` as the new load of ``table``: all text, null words made null.
 
@@ -47,6 +44,20 @@ class StagingArea:
         staged.write.mode("errorifexists").parquet(target)
         return int(rows.get["rows"])
 
+    def record_loads(self, counts: DataFrame, loaded_at: str) -> None:
+        """Append (table_name, row_count, loaded_at) rows to the load report ``_loads``."""
+        (
+            counts.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp_ntz"))
+            .coalesce(1)
+            .write.mode("append")
+            .parquet(os.path.join(self.root, "_loads"))
+        )
+
+    def tables(self) -> list[str]:
+        return sorted(
+            t for t in list_subdirs(self.spark, self.root) if not t.startswith("_") and self._committed(t)
+        )
+
     def read(self, table: str) -> DataFrame:
         committed = self._committed(table)
         if not committed:

@@ -88,3 +88,15 @@ def test_failed_send_leaves_rows_pending(spark, scratch):
     assert not store.exists(ACKS_LOG)
     pending = store.violations_view().where(~F.col("alert_sent") & F.col("severity").isin("high", "critical"))
     assert pending.count() == 3
+
+
+def test_acknowledgement_marks_only_the_digested_row_of_a_run_and_rule(spark, scratch):
+    t1, t2 = dt.datetime(2024, 12, 31, 12), dt.datetime(2024, 12, 31, 13)
+    rows = [
+        ("run-a", "R1", "rule", "orders", None, "high", 1, t1, False, t1.date()),
+        ("run-a", "R1", "rule", "orders", None, "HIGH", 1, t2, False, t2.date()),
+    ]
+    store = LogStore(spark, scratch, history={VIOLATIONS_LOG: spark.createDataFrame(rows, SCHEMAS[VIOLATIONS_LOG])})
+    send_alerts(store, AS_OF, acked_at=AS_OF)
+    got = {(r.severity, r.alert_sent) for r in store.violations_view().collect()}
+    assert got == {("high", True), ("HIGH", False)}
