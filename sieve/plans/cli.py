@@ -1,6 +1,6 @@
 """Command-line entry for scheduled jobs, for use with ``spark-submit``.
 
-    spark-submit --py-files sieve.zip -m sieve.plans.cli quality_run \\
+    spark-submit --py-files sieve.zip sieve/plans/cli.py quality_run \\
         --folder s3://bucket/staging --state-dir s3://bucket/dq-state \\
         --as-of "2025-01-01 00:00:00" --output s3://bucket/dq-results/run=2025010100
 

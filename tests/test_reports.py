@@ -65,3 +65,18 @@ def test_top_k_tie_break_and_latest_per_table(spark):
     )
     latest = {r.table_name: (r.row_count, r.status) for r in reports.latest_completeness(log).collect()}
     assert latest == {"t": (7, "FAIL"), "u": (1, "PASS")}
+
+
+def test_lookback_prunes_day_partitions_of_a_stored_log(spark, scratch):
+    from sieve.operators.logs import LogStore
+
+    store = LogStore(spark, scratch)
+    rows = [
+        ("old", "t", "high", 1, dt.datetime(2024, 11, 1, 5), False),
+        ("new", "t", "high", 2, dt.datetime(2024, 12, 30, 5), False),
+    ]
+    store.append(VIOLATIONS_LOG, _violations(spark, rows))
+    recent = reports.lookback_filter(store.read(VIOLATIONS_LOG), AS_OF, 7)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(check_date" in plan and ">= 2024-12-24" in plan
+    assert [r.rule_name for r in recent.collect()] == ["new"]
