@@ -16,7 +16,6 @@ messages is a log too.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,6 +191,3 @@ class LogStore:
 def check_date_of(as_of: str) -> str:
     return as_of[:10]
 
-
-def log_names() -> Sequence[str]:
-    return (FRESHNESS_LOG, COMPLETENESS_LOG, VIOLATIONS_LOG)

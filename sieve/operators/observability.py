@@ -111,8 +111,3 @@ def completeness_results(
         ts_literal(as_of).alias("check_time"),
         status.alias("status"),
     )
-
-
-def streaming_freshness_state(stream: DataFrame, column: str) -> DataFrame:
-    """The running latest valid time of ``column`` (one-row streaming aggregate)."""
-    return stream.agg(F.max(parse_timestamp(F.col(column))).alias("last_updated"))

@@ -50,7 +50,6 @@ def schema_cast(df: DataFrame, numeric_columns: Iterable[str]) -> DataFrame:
     )
 
 
-
 def typed_view(
     df: DataFrame,
     table: str,

@@ -103,10 +103,6 @@ def run_checks(
     )
 
 
-def _sources(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    return read_tables(spark, folder, names)
-
-
 def _freshness_tables() -> list[str]:
     return sorted({s.table for s in FRESHNESS_SPECS})
 
@@ -114,7 +110,7 @@ def _freshness_tables() -> list[str]:
 def last_updated(spark: SparkSession, folder: str) -> DataFrame:
     """Latest valid time of each monitored time column; unparsable text is ignored."""
     out = run_checks(
-        spark, _sources(spark, folder, _freshness_tables()), count_rows=False,
+        spark, read_tables(spark, folder, _freshness_tables()), count_rows=False,
         count_cast_failures=False, completeness_specs=(),
     )
     return out.freshness.select("table_name", "column_name", "last_updated")
@@ -123,7 +119,7 @@ def last_updated(spark: SparkSession, folder: str) -> DataFrame:
 def freshness_delay(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Fractional minutes from each monitored table's latest valid time to ``as_of``."""
     out = run_checks(
-        spark, _sources(spark, folder, _freshness_tables()), as_of=as_of, count_rows=False,
+        spark, read_tables(spark, folder, _freshness_tables()), as_of=as_of, count_rows=False,
         count_cast_failures=False, completeness_specs=(),
     )
     return out.freshness.select("table_name", "column_name", "delay_minutes")
@@ -132,7 +128,7 @@ def freshness_delay(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
 def freshness_check(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """PASS, FAIL or SKIPPED per monitored table against its SLA and expected start."""
     out = run_checks(
-        spark, _sources(spark, folder, _freshness_tables()), as_of=as_of, count_rows=False,
+        spark, read_tables(spark, folder, _freshness_tables()), as_of=as_of, count_rows=False,
         count_cast_failures=False, completeness_specs=(),
     )
     return out.freshness
@@ -141,7 +137,7 @@ def freshness_check(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Exact row count of every source table, repeats and all-null rows included."""
     out = run_checks(
-        spark, _sources(spark, folder, SOURCE_TABLES), freshness_specs=(),
+        spark, read_tables(spark, folder, SOURCE_TABLES), freshness_specs=(),
         completeness_specs=(), count_cast_failures=False,
     )
     return out.row_counts
@@ -151,7 +147,7 @@ def completeness_check(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS
     """PASS when each monitored table holds at least its minimum row count."""
     tables = sorted({s.table for s in COMPLETENESS_SPECS})
     out = run_checks(
-        spark, _sources(spark, folder, tables), as_of=as_of, freshness_specs=(),
+        spark, read_tables(spark, folder, tables), as_of=as_of, freshness_specs=(),
         count_rows=False, count_cast_failures=False,
     )
     return out.completeness
@@ -161,7 +157,7 @@ def cast_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Per overlay numeric column: present values that are not numbers."""
     tables = [t for t in SOURCE_TABLES if NUMERIC_OVERLAY.get(t)]
     out = run_checks(
-        spark, _sources(spark, folder, tables), freshness_specs=(), completeness_specs=(),
+        spark, read_tables(spark, folder, tables), freshness_specs=(), completeness_specs=(),
         count_rows=False,
     )
     return out.cast_failures

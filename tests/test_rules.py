@@ -101,7 +101,7 @@ def test_one_scan_per_table_for_all_its_measures(spark, scratch):
     spark.createDataFrame([("1", "a"), (None, "b")], "amount string, customer_id string").write.parquet(path)
     raw = {"customer_transactions": spark.read.parquet(path)}
     rules = [r for r in SHIPPED_RULES if r.table_name == "customer_transactions"]
-    from sieve.operators.observability import last_updated_measure, row_count_measure
+    from sieve.operators.observability import row_count_measure
     from sieve.operators.scan import _long_form
     from sieve.operators.typing import scan_view
     scan = scan_view(raw["customer_transactions"], "customer_transactions")
