@@ -118,6 +118,7 @@ class LogStore:
         keys = list(RUN_KEYS[name])
         if not self.exists(name):
             return set()
+        # Only this run's keys come back: at most one per spec or rule.
         found = (
             self.read(name)
             .where(F.col("check_date").isin(days) & F.col(keys[0]).isin(runs))

@@ -138,3 +138,50 @@ def outstanding_violations(violations: DataFrame) -> DataFrame:
             F.asc_nulls_first("rule_name"),
         )
     )
+
+
+def violation_trend_by_rule(violations: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Violating rows per day and rule id: a renamed rule stays one series."""
+    recent = lookback_filter(violations, as_of, days)
+    return (
+        recent.groupBy(F.to_date("check_time").alias("day"), "rule_id")
+        .agg(F.sum("violation_count").cast("long").alias("total"))
+        .orderBy("day", F.asc_nulls_first("rule_id"))
+    )
+
+
+def _newest(log: DataFrame, value: str, alias: str) -> DataFrame:
+    """Per table, ``value`` and check time of its newest row (ties: larger value)."""
+    newest = log.groupBy("table_name").agg(F.max(F.struct("check_time", value)).alias("_n"))
+    return newest.select(
+        "table_name", F.col(f"_n.{value}").alias(alias), F.col("_n.check_time").alias(f"{alias}_at")
+    )
+
+
+def table_health(
+    freshness_log: DataFrame, completeness_log: DataFrame, violations: DataFrame
+) -> DataFrame:
+    """One row per table seen in any log: newest freshness and completeness status
+    with their check times, and the number of unsent high and critical violations.
+
+    Each input is first folded to one row per table (partial aggregation), so the
+    joins only move one row per table.
+    """
+    fresh = _newest(freshness_log, "status", "freshness_status")
+    complete = _newest(completeness_log, "status", "completeness_status")
+    open_alerts = violations.groupBy("table_name").agg(
+        F.count_if(_alerting(violations) & ~F.col("alert_sent")).cast("long").alias("open_alerts")
+    )
+    return (
+        fresh.join(complete, "table_name", "full")
+        .join(open_alerts, "table_name", "full")
+        .select(
+            "table_name",
+            "freshness_status",
+            "freshness_status_at",
+            "completeness_status",
+            "completeness_status_at",
+            F.coalesce("open_alerts", F.lit(0)).cast("long").alias("open_alerts"),
+        )
+        .orderBy(F.asc_nulls_first("table_name"))
+    )

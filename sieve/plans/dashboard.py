@@ -77,6 +77,20 @@ def outstanding_violations(spark: SparkSession, folder: str) -> DataFrame:
     return reports.outstanding_violations(_log(spark, folder, "dq_violations"))
 
 
+def violation_trend_by_rule(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Violating rows per day and rule id over the last thirty days."""
+    return reports.violation_trend_by_rule(_log(spark, folder, "dq_violations"), as_of)
+
+
+def table_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: newest freshness and completeness status and open high-severity alerts."""
+    return reports.table_health(
+        _log(spark, folder, "dq_freshness_log"),
+        _log(spark, folder, "dq_completeness_log"),
+        _log(spark, folder, "dq_violations"),
+    )
+
+
 def lookback_filter(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Violation log rows of the last seven days before ``as_of`` (no upper bound)."""
     return reports.lookback_filter(_log(spark, folder, "dq_violations"), as_of, 7)
@@ -212,3 +226,28 @@ ORDER BY check_time DESC
 LOOKBACK_FILTER_SQL = """
 SELECT * FROM dq_violations WHERE check_time >= TIMESTAMP '2024-12-25 00:00:00'
 """
+
+VIOLATION_TREND_BY_RULE_SQL = """
+SELECT CAST(check_time AS DATE) AS day, rule_id, CAST(SUM(violation_count) AS BIGINT) AS total
+FROM dq_violations WHERE check_time >= TIMESTAMP '2024-12-02 00:00:00'
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+TABLE_HEALTH_SQL = """
+WITH f AS (
+    SELECT table_name, arg_max(status, (check_time, status)) AS freshness_status,
+        MAX(check_time) AS freshness_status_at
+    FROM dq_freshness_log GROUP BY table_name),
+c AS (
+    SELECT table_name, arg_max(status, (check_time, status)) AS completeness_status,
+        MAX(check_time) AS completeness_status_at
+    FROM dq_completeness_log GROUP BY table_name),
+v AS (
+    SELECT table_name, COUNT(*) FILTER (WHERE severity IN ('high', 'critical') AND NOT alert_sent) AS open_alerts
+    FROM dq_violations GROUP BY table_name),
+t AS (SELECT table_name FROM f UNION SELECT table_name FROM c UNION SELECT table_name FROM v)
+SELECT t.table_name, f.freshness_status, f.freshness_status_at, c.completeness_status,
+    c.completeness_status_at, CAST(COALESCE(v.open_alerts, 0) AS BIGINT) AS open_alerts
+FROM t LEFT JOIN f USING (table_name) LEFT JOIN c USING (table_name) LEFT JOIN v USING (table_name)
+ORDER BY t.table_name NULLS FIRST
+"""

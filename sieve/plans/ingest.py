@@ -58,7 +58,7 @@ def load_then_check(
     """
     counts = [(t, staging.stage(read_csv(spark, p), t, CSV_NULL_WORDS)) for t, p in csv_sources.items()]
     loaded = db_ingest_all(spark, db_path, staging)
-    counts += [(r["table_name"], r["row_count"]) for r in loaded.collect()]
+    counts += [(r["table_name"], r["row_count"]) for r in loaded.collect()]  # one row per table
     report = spark.createDataFrame(counts, "table_name string, row_count bigint")
     staging.record_loads(report, as_of)
     # Checks start only now, after every load has committed.
