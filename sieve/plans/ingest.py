@@ -8,6 +8,7 @@ rows never pass through the driver. Row counts are observed while writing.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,10 +35,13 @@ def db_ingest_all(
 
     Returns (table_name, row_count) per staged table.
     """
-    counts = [
-        (table, staging.stage(read_db_table(spark, db_path, table, slices=slices), table, DB_NULL_WORDS))
-        for table in list_tables(db_path)
-    ]
+    def load(table: str) -> tuple[str, int]:
+        return table, staging.stage(read_db_table(spark, db_path, table, slices=slices), table, DB_NULL_WORDS)
+
+    tables = list_tables(db_path)
+    # Tables load independently: stage them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(tables)))) as pool:
+        counts = list(pool.map(load, tables))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -56,8 +60,10 @@ def load_then_check(
 
     Returns the run's rule results and the (table_name, row_count) of each load.
     """
-    counts = [(t, staging.stage(read_csv(spark, p), t, CSV_NULL_WORDS)) for t, p in csv_sources.items()]
-    loaded = db_ingest_all(spark, db_path, staging)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        from_db = pool.submit(db_ingest_all, spark, db_path, staging)
+        counts = [(t, staging.stage(read_csv(spark, p), t, CSV_NULL_WORDS)) for t, p in csv_sources.items()]
+        loaded = from_db.result()
     counts += [(r["table_name"], r["row_count"]) for r in loaded.collect()]  # one row per table
     report = spark.createDataFrame(counts, "table_name string, row_count bigint")
     staging.record_loads(report, as_of)
