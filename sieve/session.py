@@ -74,3 +74,40 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Code that runs in Python workers (the SQLite data source, alert senders)
+    imports ``sieve``. An installed package needs nothing; a source checkout
+    is zipped into the session's scratch space and added with ``addPyFile``,
+    which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" not in package_dir:
+        import zipfile
+
+        # addPyFile reads the archive on the driver and serves it to executors,
+        # so it must be a driver path: the scratch folder when that is local.
+        scratch = scratch_dir(spark, "pyfiles")
+        if "://" in scratch and not scratch.startswith("file:"):
+            scratch = tempfile.mkdtemp(prefix="sieve-pyfiles-")
+        local = os.path.join(scratch.split("file:", 1)[-1], "sieve.zip")
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as archive:
+            root = os.path.dirname(package_dir)
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        path = os.path.join(folder, name)
+                        archive.write(path, os.path.relpath(path, root))
+        sc.addPyFile(local)
+    _SHIPPED.add(app)
