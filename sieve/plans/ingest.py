@@ -22,9 +22,15 @@ from sieve.sources.staging import StagingArea
 from sieve.sources.tables import read_table
 
 
-def csv_ingest(spark: SparkSession, csv_path: str, staging: StagingArea, table: str) -> DataFrame:
-    """Stage a CSV export as ``table`` (CSV null words made null); returns the staged rows."""
-    staging.stage(read_csv(spark, csv_path), table, CSV_NULL_WORDS)
+def csv_ingest(
+    spark: SparkSession, csv_path: str, staging: StagingArea, table: str, multi_line: bool | None = None
+) -> DataFrame:
+    """Stage a CSV export as ``table`` (CSV null words made null); returns the staged rows.
+
+    ``multi_line`` None checks the file for quoted line breaks first (one extra
+    pass); pass False for exports known to have none, to skip that pass.
+    """
+    staging.stage(read_csv(spark, csv_path, multi_line), table, CSV_NULL_WORDS)
     return staging.read(table)
 
 
@@ -55,6 +61,7 @@ def load_then_check(
     as_of: str = DEFAULT_AS_OF,
     run_id: str | None = None,
     sender: Callable[[str], None] | None = None,
+    multi_line: bool | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Stage all sources, then run the quality run on the fresh staging tables.
 
@@ -62,7 +69,9 @@ def load_then_check(
     """
     with ThreadPoolExecutor(max_workers=2) as pool:
         from_db = pool.submit(db_ingest_all, spark, db_path, staging)
-        counts = [(t, staging.stage(read_csv(spark, p), t, CSV_NULL_WORDS)) for t, p in csv_sources.items()]
+        counts = [
+            (t, staging.stage(read_csv(spark, p, multi_line), t, CSV_NULL_WORDS)) for t, p in csv_sources.items()
+        ]
         loaded = from_db.result()
     counts += [(r["table_name"], r["row_count"]) for r in loaded.collect()]  # one row per table
     report = spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -41,3 +41,12 @@ def read_jdbc_table(
         numPartitions=max(1, slices), properties=properties,
     )
     return stage_as_text(df)
+
+
+def stage_to_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Replace an external staging table with ``df`` as text columns.
+
+    The writer recreates the table, so a reload replaces both its columns and
+    its rows; executors write their partitions in parallel.
+    """
+    stage_as_text(df).write.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))

@@ -88,3 +88,16 @@ def test_jdbc_table_in_slices_as_text(spark, scratch):
     assert len(rows) == 100 and rows[0] == (1, "n1", "1.5") and rows[9] == (10, None, "15.0")
     single = read_jdbc_table(spark, url, "src", properties=props)
     assert single.count() == 100
+
+
+def test_jdbc_staging_target_is_replaced(spark, scratch):
+    from sieve.sources.jdbc import read_jdbc_table, stage_to_jdbc
+
+    url = f"jdbc:derby:{scratch}/derby-target;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "n bigint, s string")
+    second = spark.createDataFrame([("x",)], "only string")
+    stage_to_jdbc(first, url, "stage_target", props)
+    stage_to_jdbc(second, url, "stage_target", props)
+    back = read_jdbc_table(spark, url, "stage_target", properties=props)
+    assert back.columns == ["only"] and [tuple(r) for r in back.collect()] == [("x",)]
