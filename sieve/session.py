@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,7 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -88,9 +90,13 @@ def ship_package(spark: SparkSession) -> None:
     which Spark distributes to every executor.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
+    with _SHIP_LOCK:
+        if sc.applicationId not in _SHIPPED:
+            _ship(sc, spark)
+            _SHIPPED.add(sc.applicationId)
+
+
+def _ship(sc, spark: SparkSession) -> None:
     package_dir = os.path.dirname(os.path.abspath(__file__))
     if "site-packages" not in package_dir:
         import zipfile
@@ -110,4 +116,3 @@ def ship_package(spark: SparkSession) -> None:
                         path = os.path.join(folder, name)
                         archive.write(path, os.path.relpath(path, root))
         sc.addPyFile(local)
-    _SHIPPED.add(app)
