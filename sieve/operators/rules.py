@@ -70,7 +70,8 @@ def rules_from_registry(registry: DataFrame) -> list[Rule]:
     """The registry's rules, collected: it holds one row per rule, a bounded set."""
     cols = ["rule_id", "rule_name", "table_name", "rule_sql", "severity", "predicate"]
     present = [c if c in registry.columns else F.lit(None).cast("string").alias(c) for c in cols]
-    return [Rule(*r) for r in registry.select(*present).orderBy("rule_id").collect()]
+    rows = registry.select(*present).collect()
+    return sorted((Rule(*r) for r in rows), key=lambda r: (r.rule_id is None, r.rule_id or ""))
 
 
 def _message(exc: Exception) -> str:
@@ -89,6 +90,15 @@ def predicate_measure(rule: Rule, typed: DataFrame):
     return Measure(rule.table_name, RULE, rule.rule_id, F.count_if(F.expr(rule.predicate))), None
 
 
+def _all_boolean(typed: DataFrame, rules: list[Rule]) -> bool:
+    """Whether every predicate analyses as a boolean over ``typed`` (one analysis)."""
+    try:
+        probe = typed.select(*[F.expr(r.predicate).alias(f"p{i}") for i, r in enumerate(rules)])
+        return all(isinstance(f.dataType, BooleanType) for f in probe.schema.fields)
+    except Exception:
+        return False
+
+
 def count_where(typed: DataFrame, predicate: str) -> DataFrame:
     """One row, ``violation_count``: rows of ``typed`` where ``predicate`` is true."""
     return typed.agg(F.count_if(F.expr(predicate)).cast("long").alias("violation_count"))
@@ -182,6 +192,7 @@ def evaluate_rules(
     measures = list(extra)
     predicate_rules: list[Rule] = []
     query_rules: list[Rule] = []
+    by_table: dict[str, list[Rule]] = {}
     for rule in rules:
         if rule.predicate is None:
             query_rules.append(rule)
@@ -190,7 +201,15 @@ def evaluate_rules(
                 rule, None, f"table or view not found: {rule.table_name}"
             )
         else:
-            measure, error = predicate_measure(rule, typed[rule.table_name])
+            by_table.setdefault(rule.table_name, []).append(rule)
+    for table, table_rules in by_table.items():
+        if _all_boolean(typed[table], table_rules):
+            for rule in table_rules:
+                measures.append(Measure(table, RULE, rule.rule_id, F.count_if(F.expr(rule.predicate))))
+                predicate_rules.append(rule)
+            continue
+        for rule in table_rules:
+            measure, error = predicate_measure(rule, typed[table])
             if error is not None:
                 results[rule.rule_id] = RuleResult(rule, None, error)
             else:
