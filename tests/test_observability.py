@@ -9,6 +9,7 @@ AS_OF = "2025-01-01 00:00:00"
 
 
 def _fresh(spark, values, start="2024-01-01"):
+    # A made-up table with one time column for these tests.
     raw = spark.createDataFrame([(v,) for v in values], "ts string")
     spec = FreshnessSpec("events_t", "ts", 60, start)
     out = run_checks(spark, {"events_t": raw}, as_of=AS_OF, freshness_specs=[spec], completeness_specs=())

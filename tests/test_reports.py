@@ -9,6 +9,7 @@ AS_OF = "2025-01-01 00:00:00"
 
 
 def _violations(spark, rows):
+    # Made-up violation log rows for these tests.
     full = [
         ("run", f"R{i}", name, table, None, sev, count, t, sent, t.date())
         for i, (name, table, sev, count, t, sent) in enumerate(rows)

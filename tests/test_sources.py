@@ -9,6 +9,7 @@ from sieve.sources.staging import StagingArea
 
 
 def test_csv_keeps_text_exactly(spark, scratch):
+    # A made-up CSV export for this test.
     path = os.path.join(scratch, "t.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write('id,name,amount\n007,"a, b",+1.50\n8,"say ""hi""", 2\n9,,\n10,São Paulo,-0\n')

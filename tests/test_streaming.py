@@ -13,6 +13,7 @@ TABLE = "customer_transactions"
 
 
 def _input(spark):
+    # Made-up transactions for this test, with null words, bad numbers and bad dates.
     rows = []
     for i in range(300):
         amount = ["12.5", "-3", "NA", "abc", "0", None][i % 6]
