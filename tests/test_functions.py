@@ -83,3 +83,18 @@ def test_stage_as_text_formats(spark):
     row = stage_as_text(df).first()
     assert tuple(row) == ("-5", "2024-10-01 10:03:54.40574", "2024-10-01", None)
     assert stage_as_text(df).columns == ["n", "t", "d", "s"]
+
+
+def test_distributed_positions_match_a_global_row_number(spark):
+    from pyspark.sql import Window
+
+    from sieve.functions.ordering import with_position
+
+    df = spark.range(5000).selectExpr(
+        "IF(id % 97 = 0, NULL, CAST(id % 13 AS STRING)) AS k", "id * 7919 % 5003 AS v", "id"
+    ).repartition(11)
+    order = [F.asc_nulls_first("k"), F.desc("v"), F.asc("id")]
+    got = {r.id: r.position for r in with_position(df, order).collect()}
+    want = {r.id: r.p for r in df.withColumn("p", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
+    assert sorted(got.values()) == list(range(1, 5001))
