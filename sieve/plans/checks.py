@@ -271,3 +271,12 @@ COMPLETENESS_CHECK_SQL = "\nUNION ALL\n".join(
     f"CASE WHEN COUNT(*) >= {int(s.min_rows)} THEN 'PASS' ELSE 'FAIL' END AS status FROM {s.table}"
     for s in COMPLETENESS_SPECS
 )
+
+STAGE_AS_TEXT_SQL = """
+SELECT run_id, table_name, CAST(row_count AS VARCHAR) AS row_count,
+    CAST(expected_min_rows AS VARCHAR) AS expected_min_rows,
+    CASE WHEN microsecond(check_time) % 1000000 = 0 THEN strftime(check_time, '%Y-%m-%d %H:%M:%S')
+         ELSE rtrim(strftime(check_time, '%Y-%m-%d %H:%M:%S.%f'), '0') END AS check_time,
+    status, strftime(check_date, '%Y-%m-%d') AS check_date
+FROM dq_completeness_log
+"""

@@ -37,7 +37,7 @@ from sieve.operators.logs import (
 )
 from sieve.operators.registry import current_registry
 from sieve.operators.rules import ERROR, FAIL, rules_from_registry
-from sieve.plans.checks import CheckOutcome, run_checks
+from sieve.plans.checks import COMPLETENESS_CHECK_SQL, FRESHNESS_CHECK_SQL, CheckOutcome, run_checks
 from sieve.session import checkpoint, ensure_utc, scratch_dir
 from sieve.sources.tables import read_table, read_tables
 
@@ -267,3 +267,33 @@ def completeness_log_append(
     )
     store.append(COMPLETENESS_LOG, _stamp(outcome.completeness, run_id_for(as_of), as_of))
     return store.read(COMPLETENESS_LOG)
+
+
+# Expected results as SQL (DuckDB) for the run jobs at the default run time.
+_RUN = "'run-2025-01-01 00:00:00'"
+
+FRESHNESS_LOG_APPEND_SQL = f"""
+SELECT run_id, table_name, column_name, last_updated, check_time, status, delay_minutes, check_date
+FROM dq_freshness_log
+UNION ALL
+SELECT {_RUN}, n.table_name, n.column_name, n.last_updated, n.check_time, n.status, n.delay_minutes,
+    DATE '2025-01-01'
+FROM ({FRESHNESS_CHECK_SQL}) n
+WHERE NOT EXISTS (SELECT 1 FROM dq_freshness_log l WHERE l.run_id = {_RUN}
+    AND l.table_name = n.table_name AND l.column_name = n.column_name)
+"""
+
+COMPLETENESS_LOG_APPEND_SQL = f"""
+SELECT run_id, table_name, row_count, expected_min_rows, check_time, status, check_date
+FROM dq_completeness_log
+UNION ALL
+SELECT {_RUN}, n.table_name, n.row_count, n.expected_min_rows, n.check_time, n.status, DATE '2025-01-01'
+FROM ({COMPLETENESS_CHECK_SQL}) n
+WHERE NOT EXISTS (SELECT 1 FROM dq_completeness_log l WHERE l.run_id = {_RUN} AND l.table_name = n.table_name)
+"""
+
+OBSERVABILITY_RUN_SQL = f"""
+SELECT 'freshness' AS check_kind, table_name, status, delay_minutes AS measure FROM ({FRESHNESS_CHECK_SQL})
+UNION ALL
+SELECT 'completeness', table_name, status, CAST(row_count AS DOUBLE) FROM ({COMPLETENESS_CHECK_SQL})
+"""
