@@ -93,7 +93,8 @@ class LogStore:
         }
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        """Logs use the same layout as any table folder: ``<root>/<name>.parquet``."""
+        return os.path.join(self.root, f"{name}.parquet")
 
     def exists(self, name: str) -> bool:
         return name in self.history or self._written(name)
