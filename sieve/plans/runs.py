@@ -51,8 +51,8 @@ class RunInterrupted(RuntimeError):
 def open_store(
     spark: SparkSession, folder: str | None, state_dir: str | None, logs: Iterable[str] = HISTORY_LOGS
 ) -> LogStore:
-    """The state folder, with ``folder``'s log tables as the read-only history of each log."""
-    history = {name: read_table(spark, folder, name) for name in logs} if folder is not None else {}
+    """The state folder, with ``folder``'s log tables (where present) as read-only history."""
+    history = read_tables(spark, folder, logs, required=False) if folder is not None else {}
     return LogStore(spark, state_dir or scratch_dir(spark, "state"), history)
 
 

@@ -37,3 +37,22 @@ def test_restart_after_any_step(spark, scratch, stop):
     assert store.read(OUTBOX).count() == 1
     pending = store.violations_view().where("severity IN ('high', 'critical') AND NOT alert_sent")
     assert pending.count() == 0
+
+
+def test_first_run_without_earlier_logs(spark, scratch):
+    import os
+    import shutil
+
+    source = data_dir("sf0.001")
+    folder = os.path.join(scratch, "sources")
+    os.makedirs(folder)
+    for name in (*SOURCE_TABLES, "dq_rule_config"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
+    store = open_store(spark, folder, os.path.join(scratch, "state"))
+    outcome = quality_run_outcome(
+        spark, read_tables(spark, folder, SOURCE_TABLES), read_table(spark, folder, "dq_rule_config"), store, AS_OF, RUN
+    )
+    failed = sum(1 for r in outcome.rule_results.values() if r.status == "FAIL")
+    assert store.read(FRESHNESS_LOG).count() == 3
+    assert store.read(VIOLATIONS_LOG).count() == failed
+    assert store.read(OUTBOX).count() == 1
