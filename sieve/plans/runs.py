@@ -51,9 +51,14 @@ class RunInterrupted(RuntimeError):
 def open_store(
     spark: SparkSession, folder: str | None, state_dir: str | None, logs: Iterable[str] = HISTORY_LOGS
 ) -> LogStore:
-    """The state folder, with ``folder``'s log tables (where present) as read-only history."""
-    history = read_tables(spark, folder, logs, required=False) if folder is not None else {}
-    return LogStore(spark, state_dir or scratch_dir(spark, "state"), history)
+    """The state folder, with ``folder``'s log tables (where present) as read-only history.
+
+    When ``folder`` is the state folder itself its logs are the store's own, not history.
+    """
+    root = state_dir or scratch_dir(spark, "state")
+    same = folder is not None and folder.rstrip("/") == root.rstrip("/")
+    history = read_tables(spark, folder, logs, required=False) if folder is not None and not same else {}
+    return LogStore(spark, root, history)
 
 
 def _stamp(df: DataFrame, run_id: str, as_of: str) -> DataFrame:

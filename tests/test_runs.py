@@ -56,3 +56,20 @@ def test_first_run_without_earlier_logs(spark, scratch):
     assert store.read(FRESHNESS_LOG).count() == 3
     assert store.read(VIOLATIONS_LOG).count() == failed
     assert store.read(OUTBOX).count() == 1
+
+
+def test_state_folder_as_input_is_not_read_twice(spark, scratch):
+    import os
+    import shutil
+
+    source = data_dir("sf0.001")
+    folder = os.path.join(scratch, "state")
+    os.makedirs(folder)
+    for name in (*SOURCE_TABLES, "dq_rule_config"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
+    raw, config = read_tables(spark, folder, SOURCE_TABLES), read_table(spark, folder, "dq_rule_config")
+    quality_run_outcome(spark, raw, config, open_store(spark, folder, folder), AS_OF, RUN)
+    again = open_store(spark, folder, folder)
+    assert again.read(FRESHNESS_LOG).count() == 3
+    quality_run_outcome(spark, raw, config, again, AS_OF, RUN)
+    assert open_store(spark, folder, folder).read(FRESHNESS_LOG).count() == 3
