@@ -60,3 +60,32 @@ def test_parse_timestamp_matches_reference(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(parse_timestamp("v")).collect()]
     assert got == [time_reference(v) for v in values]
+
+
+CT_VALUE = st.one_of(st.none(), st.sampled_from(["", "NA", "null", " ", "-3", "0", "2.5", "1e2", "abc", "C1", "-0.5"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(CT_VALUE, CT_VALUE, CT_VALUE), min_size=0, max_size=60))
+def test_fused_rule_counts_equal_python_brute_force(spark, rows):
+    from sieve.config import CSV_NULL_WORDS
+    from sieve.operators.rulepack import COALESCED_AMOUNT_RULE, SHIPPED_RULES
+    from sieve.operators.rules import evaluate_rules
+    from sieve.operators.typing import scan_view
+
+    table = "customer_transactions"
+    df = spark.createDataFrame(rows, "customer_id string, transaction_date string, amount string")
+    rules = [r for r in SHIPPED_RULES if r.table_name == table] + [COALESCED_AMOUNT_RULE]
+    results, _ = evaluate_rules(spark, {table: scan_view(df, table)}, rules)
+
+    def norm(v):
+        return None if v is None or v in CSV_NULL_WORDS else v
+
+    amounts = [number_reference(norm(a)) for _, _, a in rows]
+    want = {
+        "R001": sum(norm(c) is None for c, _, _ in rows),
+        "R003": sum(norm(d) is None for _, d, _ in rows),
+        "R002": sum(a is not None and a < 0 for a in amounts),
+        "R018": sum((a if a is not None else 0) < 0 for a in amounts),
+    }
+    assert {k: results[k].violation_count for k in want} == want
