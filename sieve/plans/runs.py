@@ -35,7 +35,7 @@ from sieve.operators.logs import (
     LogStore,
     check_date_of,
 )
-from sieve.operators.registry import current_registry
+from sieve.operators.registry import RegistryStore, current_registry, registry_path
 from sieve.operators.rules import ERROR, FAIL, rules_from_registry
 from sieve.plans.checks import COMPLETENESS_CHECK_SQL, FRESHNESS_CHECK_SQL, CheckOutcome, run_checks
 from sieve.session import checkpoint, ensure_utc, scratch_dir
@@ -130,11 +130,16 @@ def quality_run_outcome(
     sender: Callable[[str], None] | None = None,
     stop_after: str | None = None,
     cutoff: str = REGISTRY_SEED_CUTOFF,
+    registry: DataFrame | None = None,
 ) -> CheckOutcome:
-    """One hourly run over staged tables ``raw`` with the rule history ``config``."""
+    """One hourly run over staged tables ``raw``.
+
+    The rules are ``registry`` (for example a stored registry version) when
+    given, else the current registry derived from the rule history ``config``.
+    """
     ensure_utc(spark)
     run_id = run_id or run_id_for(as_of)
-    rules = rules_from_registry(current_registry(config, cutoff))
+    rules = rules_from_registry(registry if registry is not None else current_registry(config, cutoff))
     outcome = run_checks(spark, raw, rules, as_of=as_of)
     steps = [
         (FRESHNESS_LOG, lambda: _stamp(outcome.freshness, run_id, as_of)),
@@ -165,12 +170,18 @@ def quality_run(
     run_id: str | None = None,
     state_dir: str | None = None,
     sender: Callable[[str], None] | None = None,
+    registry_dir: str | None = None,
 ) -> DataFrame:
-    """One hourly quality run over the tables of ``folder``; one row per current rule."""
+    """One hourly quality run over the tables of ``folder``; one row per current rule.
+
+    With ``registry_dir`` the rules are the latest stored registry version
+    there; otherwise they come from ``folder``'s rule history.
+    """
     store = open_store(spark, folder, state_dir)
     raw = read_tables(spark, folder, SOURCE_TABLES)
-    config = read_table(spark, folder, "dq_rule_config")
-    outcome = quality_run_outcome(spark, raw, config, store, as_of, run_id, sender)
+    registry = RegistryStore(spark, registry_path(registry_dir)).read() if registry_dir else None
+    config = None if registry is not None else read_table(spark, folder, "dq_rule_config")
+    outcome = quality_run_outcome(spark, raw, config, store, as_of, run_id, sender, registry=registry)
     return outcome.rules.drop("error")
 
 

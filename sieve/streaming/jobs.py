@@ -34,26 +34,29 @@ def transaction_rule_counts(
     folder: str,
     rules_folder: str | None = None,
     state_dir: str | None = None,
-    file_glob: str = f"{TABLE}.parquet",
+    file_glob: str | None = None,
     files_per_batch: int | None = None,
+    table: str = TABLE,
 ) -> DataFrame:
     """Run (or resume) the streaming rule counts and return (rule_id, violation_count).
 
-    ``folder`` receives the transaction files; the rule registry is read from
+    ``folder`` receives the files of ``table`` (matching ``file_glob``, by
+    default ``<table>.parquet``); the rule registry is read from
     ``rules_folder`` (default: ``folder``). Resuming with the same
     ``state_dir`` continues from the last committed micro-batch.
     """
+    file_glob = file_glob or f"{table}.parquet"
     ensure_utc(spark)
     state_dir = state_dir or scratch_dir(spark, "stream-rules")
     config = read_table(spark, rules_folder or folder, "dq_rule_config")
     rules = [
         r
         for r in rules_from_registry(current_registry(config, REGISTRY_SEED_CUTOFF))
-        if r.predicate is not None and r.table_name == TABLE
+        if r.predicate is not None and r.table_name == table
     ]
     stream = source_stream(spark, folder, _schema(spark, folder, file_glob), file_glob, files_per_batch)
     result = os.path.join(state_dir, "result")
-    run_to_completion(rule_count_stream(stream, TABLE, rules), os.path.join(state_dir, "checkpoint"), result)
+    run_to_completion(rule_count_stream(stream, table, rules), os.path.join(state_dir, "checkpoint"), result)
     return rule_counts_long(latest_result(spark, result), [r.rule_id for r in rules])
 
 
@@ -67,17 +70,19 @@ def transaction_freshness(
     folder: str,
     as_of: str = DEFAULT_AS_OF,
     state_dir: str | None = None,
-    file_glob: str = f"{TABLE}.parquet",
+    file_glob: str | None = None,
     files_per_batch: int | None = None,
+    table: str = TABLE,
 ) -> DataFrame:
-    """Run (or resume) the streaming latest-time monitor and judge its freshness."""
+    """Run (or resume) the streaming latest-time monitor of ``table`` and judge its freshness."""
     ensure_utc(spark)
+    file_glob = file_glob or f"{table}.parquet"
     state_dir = state_dir or scratch_dir(spark, "stream-fresh")
-    spec = next(s for s in FRESHNESS_SPECS if s.table == TABLE)
+    spec = next(s for s in FRESHNESS_SPECS if s.table == table)
     stream = source_stream(spark, folder, _schema(spark, folder, file_glob), file_glob, files_per_batch)
     result = os.path.join(state_dir, "result")
     run_to_completion(
-        latest_time_stream(stream, TABLE, spec.column), os.path.join(state_dir, "checkpoint"), result
+        latest_time_stream(stream, table, spec.column), os.path.join(state_dir, "checkpoint"), result
     )
     return freshness_from_latest(latest_result(spark, result), spec, as_of)
 

@@ -73,3 +73,16 @@ def test_state_folder_as_input_is_not_read_twice(spark, scratch):
     assert again.read(FRESHNESS_LOG).count() == 3
     quality_run_outcome(spark, raw, config, again, AS_OF, RUN)
     assert open_store(spark, folder, folder).read(FRESHNESS_LOG).count() == 3
+
+
+def test_quality_run_can_use_a_stored_registry_version(spark, scratch):
+    import os
+
+    from sieve.plans.rules import rule_upsert
+    from sieve.plans.runs import quality_run
+
+    folder = data_dir("sf0.001")
+    registry_root = os.path.join(scratch, "registry")
+    stored = {r.rule_id for r in rule_upsert(spark, folder, state_dir=registry_root).collect()}
+    results = quality_run(spark, folder, state_dir=os.path.join(scratch, "state"), registry_dir=registry_root)
+    assert {r.rule_id for r in results.collect()} == stored
