@@ -166,6 +166,30 @@ class LogStore:
             typed = typed.join(written, keys, "left_anti")
         typed.write.mode("append").partitionBy("check_date").parquet(self.path(name))
 
+    def compacted(self, new_root: str, partitions: int | None = None) -> LogStore:
+        """Rewrite every log (history and appends) into a new state folder.
+
+        Hourly appends leave one small file per log and run; this writes each
+        log range-partitioned on (check_date, its time column), so each day
+        becomes a few large files and a heavy day is still split across
+        tasks. The old folder is left as it is for a retention policy to
+        remove; point readers at the returned store.
+        """
+        for name, schema in SCHEMAS.items():
+            if not self.exists(name):
+                continue
+            time_column = "check_time" if "check_time" in schema.fieldNames() else "alert_time"
+            rows = self.read(name)
+            ordered = (
+                rows.repartitionByRange(partitions, "check_date", time_column)
+                if partitions
+                else rows.repartitionByRange("check_date", time_column)
+            )
+            ordered.write.mode("errorifexists").partitionBy("check_date").parquet(
+                os.path.join(new_root, f"{name}.parquet")
+            )
+        return LogStore(self.spark, new_root)
+
     def rows_for_run(self, name: str, run_id: str, check_date: str) -> DataFrame:
         return self.read(name).where(
             (F.col("check_date") == F.lit(check_date).cast("date")) & (F.col("run_id") == run_id)

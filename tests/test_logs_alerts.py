@@ -100,3 +100,18 @@ def test_acknowledgement_marks_only_the_digested_row_of_a_run_and_rule(spark, sc
     send_alerts(store, AS_OF, acked_at=AS_OF)
     got = {(r.severity, r.alert_sent) for r in store.violations_view().collect()}
     assert got == {("high", True), ("HIGH", False)}
+
+
+def test_compaction_keeps_every_row_and_state(spark, scratch):
+    import glob
+    import os
+
+    store = LogStore(spark, os.path.join(scratch, "a"), history={VIOLATIONS_LOG: _rows(spark, ITEMS)})
+    for run in ("run-b", "run-c", "run-d"):
+        store.append(VIOLATIONS_LOG, _rows(spark, ITEMS[:2], run=run))
+    send_alerts(store, AS_OF, acked_at=AS_OF)
+    before = sorted(tuple(r) for r in store.violations_view().collect())
+    compact = store.compacted(os.path.join(scratch, "b"), partitions=2)
+    assert sorted(tuple(r) for r in compact.violations_view().collect()) == before
+    files = glob.glob(os.path.join(scratch, "b", f"{VIOLATIONS_LOG}.parquet", "*", "*.parquet"))
+    assert len(files) <= 2
