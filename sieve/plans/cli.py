@@ -31,12 +31,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--folder", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--state-dir", help="folder of the logs, outbox and acknowledgements")
     parser.add_argument("--as-of", default=DEFAULT_AS_OF, help="run time, 'yyyy-MM-dd HH:mm:ss' UTC")
+    parser.add_argument("--registry-dir", help="quality_run: use the latest registry version stored here")
     parser.add_argument("--output", help="write the job's result here as Parquet")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"sieve-{args.job}").getOrCreate()
     ensure_utc(spark)
     if args.job == "dashboard_refresh":
         result = dashboard.dashboard_refresh(spark, args.folder, as_of=args.as_of, out_dir=args.state_dir)
+    elif args.job == "quality_run":
+        result = runs.quality_run(
+            spark, args.folder, as_of=args.as_of, state_dir=args.state_dir, registry_dir=args.registry_dir
+        )
     else:
         result = JOBS[args.job](spark, args.folder, as_of=args.as_of, state_dir=args.state_dir)
     if args.output:
