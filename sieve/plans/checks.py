@@ -24,6 +24,7 @@ from sieve.config import (
     CompletenessSpec,
     FreshnessSpec,
 )
+from sieve.functions.text import null_if_word
 from sieve.functions.times import parse_timestamp
 from sieve.plans import duck
 from sieve.operators.observability import (
@@ -177,11 +178,14 @@ def schema_cast_order_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_transaction_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each transaction's date text and its parsed timestamp (null when malformed)."""
-    df = null_normalize_transactions(spark, folder)
-    return df.select(
-        "transaction_id", "transaction_date", parse_timestamp(F.col("transaction_date")).alias("parsed")
-    )
+    """Each transaction's date text as stored and its parsed timestamp (null when malformed).
+
+    The parse reads the value after null words are made null, so a null word
+    never parses.
+    """
+    df = read_table(spark, folder, "customer_transactions")
+    normalized = null_if_word("transaction_date", null_words_for("customer_transactions", CSV_TABLES))
+    return df.select("transaction_id", "transaction_date", parse_timestamp(normalized).alias("parsed"))
 
 
 def completeness_log_as_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,8 +217,7 @@ FROM order_items
 """
 
 PARSE_TIMESTAMP_SQL = f"""
-SELECT transaction_id, {duck.csv_null('transaction_date')} AS transaction_date,
-    {duck.ts(duck.csv_null('transaction_date'))} AS parsed
+SELECT transaction_id, transaction_date, {duck.ts(duck.csv_null('transaction_date'))} AS parsed
 FROM {_CT}
 """
 
