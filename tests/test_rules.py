@@ -128,3 +128,14 @@ def test_run_checks_reports_cast_failures_per_column(spark):
     out = run_checks(spark, {"order_items": raw}, freshness_specs=(), completeness_specs=())
     got = {(r.column_name, r.bad_count) for r in out.cast_failures.collect()}
     assert got == {("price", 1), ("freight_value", 1)}
+
+
+def test_referential_count_aggregates_the_child_before_joining(spark):
+    child = spark.createDataFrame([("k1",), ("k1",), ("k2",), (None,)], "id string")
+    parent = spark.createDataFrame([("k1",)], "id string")
+    plan = orphan_count(child, parent, "id")._jdf.queryExecution().optimizedPlan().toString()
+    # The join sits above the child's per-key aggregate, never below it.
+    join_at = plan.index("Join LeftOuter")
+    assert "Aggregate [_k" in plan[join_at:]
+    assert "LeftAnti" not in plan
+    assert orphan_count(child, parent, "id").first()[0] == 2
