@@ -16,7 +16,6 @@ stops the others.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -116,16 +115,7 @@ def _query_frame(spark: SparkSession, rule: Rule) -> DataFrame:
             raise ValueError(f"not a query ({first} statement); only queries are evaluated, never run") from exc
         raise
     positional = query.toDF(*[f"c{i}" for i in range(len(query.columns))])
-    return positional.limit(1).select(
-        F.lit(rule.rule_id).alias("rule_id"),
-        F.col("c0").try_cast("long").alias("violation_count"),
-        F.lit(1).alias("has_row"),
-    )
-
-
-def _query_counts(frames: dict[str, DataFrame]) -> dict[str, int | None]:
-    union = functools.reduce(DataFrame.unionByName, frames.values())
-    return {r["rule_id"]: r["violation_count"] for r in union.collect()}
+    return positional.limit(1).select(F.col("c0").try_cast("long").alias("violation_count"))
 
 
 def evaluate_query_rules(spark: SparkSession, rules: Iterable[Rule]) -> dict[str, RuleResult]:
@@ -147,9 +137,10 @@ def evaluate_query_rules(spark: SparkSession, rules: Iterable[Rule]) -> dict[str
     def run(item):
         rule_id, frame = item
         try:
-            return rule_id, _query_counts({rule_id: frame}), None
+            # Zero or one row: the first cell of the query's first row.
+            return rule_id, [r["violation_count"] for r in frame.collect()], None
         except Exception as exc:
-            return rule_id, {}, _message(exc)
+            return rule_id, [], _message(exc)
 
     outcomes = []
     if frames:
@@ -159,12 +150,12 @@ def evaluate_query_rules(spark: SparkSession, rules: Iterable[Rule]) -> dict[str
         rule = by_id[rule_id]
         if error is not None:
             results[rule_id] = RuleResult(rule, None, error)
-        elif rule_id not in counts:
+        elif not counts:
             results[rule_id] = RuleResult(rule, None, "query returned no row")
-        elif counts[rule_id] is None:
+        elif counts[0] is None:
             results[rule_id] = RuleResult(rule, None, "query returned a null or non-numeric count")
         else:
-            results[rule_id] = RuleResult(rule, counts[rule_id], None)
+            results[rule_id] = RuleResult(rule, counts[0], None)
     return results
 
 
