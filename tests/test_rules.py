@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from sieve.operators.integrity import orphan_count, surplus_count
 from sieve.operators.rulepack import SHIPPED_RULES, shipped_rule
-from sieve.operators.rules import ERROR, FAIL, PASS, Rule, count_where, evaluate_rules
+from sieve.operators.rules import ERROR, FAIL, PASS, Rule, count_where, evaluate_query_rules, evaluate_rules
 from sieve.operators.typing import typed_view
 from sieve.plans.checks import run_checks
 
@@ -82,6 +82,26 @@ def test_broken_rules_are_errors_and_never_hide_good_ones(spark):
     assert spark.table("t").count() == 3
 
 
+def test_query_rules_report_why_they_have_no_count(spark):
+    spark.createDataFrame([("a",), (None,)], "v string").createOrReplaceTempView("t")
+    # Invented rules for this test: each answers its query in a different shape.
+    rules = [
+        Rule("Q1", "no row", "t", "SELECT 1 FROM t WHERE 1 = 0", "low"),
+        Rule("Q2", "null count", "t", "SELECT MAX(CAST(NULL AS BIGINT)) FROM t", "low"),
+        Rule("Q3", "non-numeric count", "t", "SELECT 'many' FROM t LIMIT 1", "low"),
+        Rule("Q4", "count as text", "t", "SELECT CAST(COUNT(*) AS STRING), 'extra' FROM t", "low"),
+        Rule("Q5", "not a query", "t", "DELETE FROM t", "low"),
+        Rule("Q6", "trailing semicolon", "t", "SELECT COUNT(*) FROM t WHERE v IS NULL;", "low"),
+    ]
+    results = evaluate_query_rules(spark, rules)
+    assert results["Q1"].error == "query returned no row"
+    assert results["Q2"].error == "query returned a null or non-numeric count"
+    assert results["Q3"].error == "query returned a null or non-numeric count"
+    assert results["Q4"].status == FAIL and results["Q4"].violation_count == 2
+    assert results["Q5"].status == ERROR and "not a query" in results["Q5"].error
+    assert results["Q6"].status == FAIL and results["Q6"].violation_count == 1
+
+
 def test_fused_counts_equal_one_by_one_counts(spark):
     rows = [(str(i), str(i % 7 - 2) if i % 5 else None, None if i % 11 == 0 else "2024-01-01 00:00:00")
             for i in range(200)]
