@@ -17,6 +17,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from sieve.llm.store import keep
 from sieve.llm.text import words
@@ -120,7 +121,7 @@ def repeated_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     def cut(text: str | None, numbers) -> str | None:
         if numbers is None or text is None:

@@ -87,7 +87,7 @@ def default_rules(text: str = "text") -> dict[str, Column]:
     share = lambda pattern, limit: F.regexp_count(body, F.lit(pattern)) > limit * F.col("word_chars")
     return {
         "symbols": F.col("n_symbols") > 0.25 * F.col("n_words"),
-        "word_length": ~(F.col("word_chars") / F.col("n_words")).between(2, 20),
+        "word_length": ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words")),
         "copied_lines": F.col("n_dup_lines") > 0.5 * F.col("n_lines"),
         "capitals": share(r"\p{Lu}", 0.5),
         "few_letters": share(r"[^\p{L}\p{M}\x20\x09-\x0D]", 0.4),
