@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # 'yyyy-MM-dd HH:mm:ss' with an optional 1 to 6 digit fraction, all fields
 # zero-padded, one space between date and time, nothing else.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,6})?\z"
 
 
 def parse_timestamp(col: Column | str) -> Column:

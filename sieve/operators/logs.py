@@ -23,6 +23,7 @@ from sieve.config import ALERT_SEVERITIES
 from sieve.functions.schemas import flat_schema
 
 from sieve.session import path_exists
+from sieve.sources.tables import read_table
 
 FRESHNESS_LOG = "dq_freshness_log"
 COMPLETENESS_LOG = "dq_completeness_log"
@@ -69,7 +70,7 @@ RUN_KEYS = {
     COMPLETENESS_LOG: ("run_id", "table_name"),
     VIOLATIONS_LOG: ("run_id", "rule_id"),
     ACKS_LOG: ("run_id", "rule_id", "check_time"),
-    OUTBOX: ("alert_time",),
+    OUTBOX: ("alert_time", "message"),
     CAST_FAILURES_LOG: ("run_id", "table_name", "column_name"),
     RULE_ERRORS_LOG: ("run_id", "rule_id"),
 }
@@ -214,6 +215,12 @@ class LogStore:
         )
 
 
+def violation_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The violations of ``folder``; rows with an acknowledgement there count as sent."""
+    store = LogStore(spark, folder)
+    return store.violations_view() if store.exists(ACKS_LOG) else read_table(spark, folder, VIOLATIONS_LOG)
+
+
 def check_date_of(as_of: str) -> str:
     return as_of[:10]
 

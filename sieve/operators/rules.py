@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from sieve.operators.scan import RULE, Measure, MeasureValue, measure_tables
+from sieve.operators.scan import RULE, Measure, MeasureValue, error_text, measure_tables
 
 PASS, FAIL, ERROR = "PASS", "FAIL", "ERROR"
 
@@ -73,19 +73,15 @@ def rules_from_registry(registry: DataFrame) -> list[Rule]:
     return sorted((Rule(*r) for r in rows), key=lambda r: (r.rule_id is None, r.rule_id or ""))
 
 
-def _message(exc: Exception) -> str:
-    text = str(exc).strip()
-    return text.splitlines()[0][:500] if text else type(exc).__name__
-
-
 def predicate_measure(rule: Rule, typed: DataFrame):
     """A counting measure for a predicate rule, or the error that makes it unusable."""
     try:
         probe = typed.select(F.expr(rule.predicate).alias("p"))
         if not isinstance(probe.schema["p"].dataType, BooleanType):
             return None, f"predicate is not a boolean expression: {rule.predicate}"
+        count_where(typed, rule.predicate)  # not every expression may stand inside a count
     except Exception as exc:
-        return None, _message(exc)
+        return None, error_text(exc)
     return Measure(rule.table_name, RULE, rule.rule_id, F.count_if(F.expr(rule.predicate))), None
 
 
@@ -93,6 +89,7 @@ def _all_boolean(typed: DataFrame, rules: list[Rule]) -> bool:
     """Whether every predicate analyses as a boolean over ``typed`` (one analysis)."""
     try:
         probe = typed.select(*[F.expr(r.predicate).alias(f"p{i}") for i, r in enumerate(rules)])
+        typed.agg(*[F.count_if(F.expr(r.predicate)) for r in rules])
         return all(isinstance(f.dataType, BooleanType) for f in probe.schema.fields)
     except Exception:
         return False
@@ -131,7 +128,7 @@ def evaluate_query_rules(spark: SparkSession, rules: Iterable[Rule]) -> dict[str
         try:
             frames[rule.rule_id] = _query_frame(spark, rule)
         except Exception as exc:
-            results[rule.rule_id] = RuleResult(rule, None, _message(exc))
+            results[rule.rule_id] = RuleResult(rule, None, error_text(exc))
     by_id = {r.rule_id: r for r in rules}
 
     def run(item):
@@ -140,7 +137,7 @@ def evaluate_query_rules(spark: SparkSession, rules: Iterable[Rule]) -> dict[str
             # Zero or one row: the first cell of the query's first row.
             return rule_id, [r["violation_count"] for r in frame.collect()], None
         except Exception as exc:
-            return rule_id, [], _message(exc)
+            return rule_id, [], error_text(exc)
 
     outcomes = []
     if frames:
@@ -159,10 +156,20 @@ def evaluate_query_rules(spark: SparkSession, rules: Iterable[Rule]) -> dict[str
     return results
 
 
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Expose typed tables to query rules under their own names."""
+_VIEWS: set[str] = set()
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Expose typed tables to rules under their own names.
+
+    Views that an earlier run made and this one does not are dropped, so no
+    rule is answered from a table that is absent now.
+    """
+    for name in _VIEWS - set(tables):
+        spark.catalog.dropTempView(name)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
+    _VIEWS.update(tables)
 
 
 def evaluate_rules(
@@ -179,6 +186,7 @@ def evaluate_rules(
     by rule id and the values of all measures.
     """
     rules = list(rules)
+    register_views(spark, views if views is not None else typed)
     results: dict[str, RuleResult] = {}
     measures = list(extra)
     predicate_rules: list[Rule] = []
@@ -211,7 +219,6 @@ def evaluate_rules(
         scanned = pool.submit(measure_tables, typed, measures)
         queried = None
         if query_rules:
-            register_views(views if views is not None else typed)
             queried = pool.submit(evaluate_query_rules, spark, query_rules)
         values = scanned.result()
         if queried is not None:

@@ -3,20 +3,18 @@
 Row counts, latest valid times, cast-failure counts and the violation counts
 of all predicate rules of a table are aggregates over the same rows, so they
 are fused into a single ``agg`` per table. Each aggregate yields one row,
-which ``inline`` turns into long form; the per-table results are unioned
-into one action. Spark computes partial aggregates on every partition and
+which ``inline`` turns into long form. Spark computes partial aggregates on every partition and
 merges one row per partition, so the scan is fully parallel and the driver
 receives one small row per measure.
 
-A measure that fails at run time (for example a division by zero inside a
-rule) would fail the whole action. The scan then retries table by table and,
-inside a failing table, measure by measure, so that one broken measure is
-reported as an error and never hides the others.
+A measure that fails (for example a division by zero inside a rule) fails its
+table's scan. Only that table is scanned again, with half of the measures each
+time, until the broken measure is found; it is reported as an error and never
+hides the others.
 """
 
 from __future__ import annotations
 
-import functools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -65,51 +63,36 @@ def _long_form(df: DataFrame, measures: list[Measure]) -> DataFrame:
     return one_row.select(F.inline(F.array(*items)))
 
 
-def _collect(frames: list[DataFrame]) -> dict[tuple[str, str, str], MeasureValue]:
-    union = functools.reduce(DataFrame.unionByName, frames)
-    out = {}
-    for row in union.collect():
-        value = row["ts"] if row["kind"] == LAST_UPDATED else row["n"]
-        out[(row["table_name"], row["kind"], row["key"])] = MeasureValue(value)
-    return out
+def error_text(exc: Exception) -> str:
+    """The whole message of an error, or its kind when it has none."""
+    return str(exc).strip() or type(exc).__name__
 
 
-def _message(exc: Exception) -> str:
-    text = str(exc).strip()
-    return text.splitlines()[0][:500] if text else type(exc).__name__
+def _measured(df: DataFrame, measures: list[Measure]) -> dict[tuple[str, str, str], MeasureValue]:
+    """The values of all ``measures``; halves them after a failure until the broken one stands alone."""
+    try:
+        rows = _long_form(df, measures).collect()
+    except Exception as exc:
+        if len(measures) == 1:
+            m = measures[0]
+            return {(m.table, m.kind, m.key): MeasureValue(None, error_text(exc))}
+        middle = len(measures) // 2
+        return _measured(df, measures[:middle]) | _measured(df, measures[middle:])
+    return {
+        (r["table_name"], r["kind"], r["key"]): MeasureValue(r["ts"] if r["kind"] == LAST_UPDATED else r["n"])
+        for r in rows
+    }
 
 
 def measure_tables(
     tables: dict[str, DataFrame], measures: list[Measure]
 ) -> dict[tuple[str, str, str], MeasureValue]:
-    """Compute all measures, one aggregate per table, in as few actions as possible."""
+    """Compute all measures, one aggregate per table, the tables as concurrent jobs."""
     by_table: dict[str, list[Measure]] = {}
     for m in measures:
         by_table.setdefault(m.table, []).append(m)
-    if not by_table:
-        return {}
-    frames = {t: _long_form(tables[t], ms) for t, ms in by_table.items()}
-    try:
-        return _collect(list(frames.values()))
-    except Exception:  # a run-time failure somewhere: isolate it
-        pass
     results: dict[tuple[str, str, str], MeasureValue] = {}
-
-    def isolate(table: str) -> dict[tuple[str, str, str], MeasureValue]:
-        try:
-            return _collect([frames[table]])
-        except Exception:
-            pass
-        found = {}
-        for m in by_table[table]:
-            try:
-                found.update(_collect([_long_form(tables[table], [m])]))
-            except Exception as exc:
-                found[(m.table, m.kind, m.key)] = MeasureValue(None, _message(exc))
-        return found
-
-    # Tables are retried as concurrent Spark jobs; measures inside a failing table one by one.
-    with ThreadPoolExecutor(max_workers=min(8, len(by_table))) as pool:
-        for found in pool.map(isolate, list(by_table)):
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for found in pool.map(lambda table: _measured(tables[table], by_table[table]), by_table):
             results.update(found)
     return results

@@ -13,7 +13,6 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from sieve.config import DEFAULT_AS_OF
 from sieve.plans import alerting, dashboard, runs
 from sieve.session import ensure_utc
 
@@ -29,8 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sieve")
     parser.add_argument("job", choices=sorted([*JOBS, "dashboard_refresh"]))
     parser.add_argument("--folder", required=True, help="folder of <table>.parquet inputs")
-    parser.add_argument("--state-dir", help="folder of the logs, outbox and acknowledgements")
-    parser.add_argument("--as-of", default=DEFAULT_AS_OF, help="run time, 'yyyy-MM-dd HH:mm:ss' UTC")
+    parser.add_argument("--state-dir", required=True, help="folder of the logs, outbox and acknowledgements")
+    parser.add_argument("--as-of", required=True, help="run time, 'yyyy-MM-dd HH:mm:ss' UTC")
     parser.add_argument("--registry-dir", help="quality_run: use the latest registry version stored here")
     parser.add_argument("--output", help="write the job's result here as Parquet")
     args = parser.parse_args(argv)

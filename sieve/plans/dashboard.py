@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sieve.config import DEFAULT_AS_OF, REGISTRY_SEED_CUTOFF
 from sieve.operators import reports
+from sieve.operators.logs import VIOLATIONS_LOG, violation_log
 from sieve.operators.registry import current_registry
 from sieve.plans.duck import current_registry as registry_sql
 from sieve.session import scratch_dir
@@ -18,7 +19,7 @@ from sieve.sources.tables import read_table
 
 
 def _log(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
+    return violation_log(spark, folder) if name == VIOLATIONS_LOG else read_table(spark, folder, name)
 
 
 def tables_monitored(spark: SparkSession, folder: str) -> DataFrame:

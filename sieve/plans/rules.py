@@ -109,7 +109,7 @@ def rule_errors(spark: SparkSession, folder: str) -> DataFrame:
 def sql_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Free-form rule queries: the first cell of each query's first row is its count."""
     rules = [r for r in rules_from_registry(registry_rules(spark, folder)) if r.predicate is None]
-    register_views(typed_views(spark, folder, SOURCE_TABLES))
+    register_views(spark, typed_views(spark, folder, SOURCE_TABLES))
     results = evaluate_query_rules(spark, rules)
     rows = [(rid, r.violation_count if r.status != ERROR else None, r.status) for rid, r in sorted(results.items())]
     return spark.createDataFrame(rows, "rule_id string, violation_count bigint, status string")

@@ -45,10 +45,19 @@ def _as_text(value):
     if value is None or isinstance(value, str):
         return value
     if isinstance(value, bytes):
-        return value.decode("utf-8", errors="replace")
+        return value.decode("utf-8")
     return str(value)
 
 
+def _has_rowid(conn, table: str) -> bool:
+    """False for a table made WITHOUT ROWID, which is read as one slice."""
+    try:
+        conn.execute(f"SELECT rowid FROM {_quote(table)} LIMIT 0")
+    except sqlite3.OperationalError:
+        return False
+    return True
+
+
 @dataclass
 class RowidRange(InputPartition):
     low: int
@@ -70,6 +79,8 @@ class SQLiteReader(DataSourceReader):
         if self.query is not None:
             return [RowidRange(0, -1)]
         with _connect(self.path) as conn:
+            if not _has_rowid(conn, self.table):
+                return [RowidRange(None, None)]
             low, high = conn.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
         if low is None:
             return [RowidRange(0, -1)]
@@ -81,10 +92,11 @@ class SQLiteReader(DataSourceReader):
         if self.query is not None:
             sql, args = f"SELECT {cols} FROM ({self.query})", ()
         else:
-            sql = f"SELECT {cols} FROM {_quote(self.table)} WHERE rowid BETWEEN ? AND ?"
+            whole = partition.low is None
+            sql = f"SELECT {cols} FROM {_quote(self.table)} WHERE {'true' if whole else 'rowid BETWEEN ? AND ?'}"
             if self.where:
                 sql += f" AND ({self.where})"
-            args = (partition.low, partition.high)
+            args = () if whole else (partition.low, partition.high)
         import pyarrow as pa
 
         with _connect(self.path) as conn:

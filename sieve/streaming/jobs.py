@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from sieve.config import DEFAULT_AS_OF, FRESHNESS_SPECS, REGISTRY_SEED_CUTOFF
 from sieve.operators.registry import current_registry
@@ -20,13 +19,19 @@ from sieve.streaming.monitors import (
     rule_counts_long,
     run_to_completion,
     source_stream,
+    table_stream,
 )
 
 TABLE = "customer_transactions"
 
 
-def _schema(spark: SparkSession, folder: str, file_glob: str) -> StructType:
-    return spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+def _arriving(
+    spark: SparkSession, folder: str, table: str, file_glob: str | None, files_per_batch: int | None
+) -> DataFrame:
+    if file_glob is None:
+        return table_stream(spark, folder, table, files_per_batch)
+    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    return source_stream(spark, folder, schema, file_glob, files_per_batch)
 
 
 def transaction_rule_counts(
@@ -40,12 +45,11 @@ def transaction_rule_counts(
 ) -> DataFrame:
     """Run (or resume) the streaming rule counts and return (rule_id, violation_count).
 
-    ``folder`` receives the files of ``table`` (matching ``file_glob``, by
-    default ``<table>.parquet``); the rule registry is read from
+    ``folder`` holds ``table`` as ``<table>.parquet``, a file or a folder that
+    receives files, or receives its files matching ``file_glob``; the rule registry is read from
     ``rules_folder`` (default: ``folder``). Resuming with the same
     ``state_dir`` continues from the last committed micro-batch.
     """
-    file_glob = file_glob or f"{table}.parquet"
     ensure_utc(spark)
     state_dir = state_dir or scratch_dir(spark, "stream-rules")
     config = read_table(spark, rules_folder or folder, "dq_rule_config")
@@ -54,7 +58,7 @@ def transaction_rule_counts(
         for r in rules_from_registry(current_registry(config, REGISTRY_SEED_CUTOFF))
         if r.predicate is not None and r.table_name == table
     ]
-    stream = source_stream(spark, folder, _schema(spark, folder, file_glob), file_glob, files_per_batch)
+    stream = _arriving(spark, folder, table, file_glob, files_per_batch)
     result = os.path.join(state_dir, "result")
     run_to_completion(rule_count_stream(stream, table, rules), os.path.join(state_dir, "checkpoint"), result)
     return rule_counts_long(latest_result(spark, result), [r.rule_id for r in rules])
@@ -76,10 +80,9 @@ def transaction_freshness(
 ) -> DataFrame:
     """Run (or resume) the streaming latest-time monitor of ``table`` and judge its freshness."""
     ensure_utc(spark)
-    file_glob = file_glob or f"{table}.parquet"
     state_dir = state_dir or scratch_dir(spark, "stream-fresh")
     spec = next(s for s in FRESHNESS_SPECS if s.table == table)
-    stream = source_stream(spark, folder, _schema(spark, folder, file_glob), file_glob, files_per_batch)
+    stream = _arriving(spark, folder, table, file_glob, files_per_batch)
     result = os.path.join(state_dir, "result")
     run_to_completion(
         latest_time_stream(stream, table, spec.column), os.path.join(state_dir, "checkpoint"), result

@@ -25,6 +25,7 @@ from sieve.operators.rules import Rule
 from sieve.operators.typing import typed_view
 from sieve.functions.times import parse_timestamp
 from sieve.session import list_subdirs
+from sieve.sources.tables import table_path
 
 
 def rule_count_stream(stream: DataFrame, table: str, rules: Iterable[Rule]) -> DataFrame:
@@ -87,6 +88,16 @@ def freshness_from_latest(latest: DataFrame, spec: FreshnessSpec, as_of: str = D
     )
 
 
+def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table of ``folder`` read as a stream, be it one Parquet file or a folder of them."""
+    path = table_path(folder, table)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes folders and patterns only; this pattern matches the one path.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def source_stream(
     spark: SparkSession,
     folder: str,
