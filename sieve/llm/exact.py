@@ -35,6 +35,8 @@ def digest_state(
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    # Many small stores would each reserve disk for logs they never fill.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     changes = os.path.join(state_dir, "changes")
     # As a pattern, the path may name one file as well as a folder of files.
     pattern = f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
