@@ -8,7 +8,6 @@ deployment can pass its own; the defaults are the shipped configuration.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 # The source tables a quality run stages and checks, in load order.
@@ -82,19 +81,6 @@ NUMERIC_OVERLAY: dict[str, tuple[str, ...]] = {
 }
 
 
-def load_overlay(path: str) -> dict[str, tuple[str, ...]]:
-    """Read an overlay file of the form {table: {column: TEXT|INTEGER|REAL}}.
-
-    Only INTEGER and REAL columns are kept; they are the ones read as numbers.
-    """
-    with open(path, encoding="utf-8") as handle:
-        declared = json.load(handle)
-    return {
-        table: tuple(c for c, t in columns.items() if str(t).upper() in ("INTEGER", "REAL"))
-        for table, columns in declared.items()
-    }
-
-
 @dataclass(frozen=True)
 class FreshnessSpec:
     """A table's time column must be at most ``sla_minutes`` old.

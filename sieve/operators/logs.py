@@ -80,7 +80,7 @@ class LogStore:
     """The engine's state folder: the three logs, acknowledgements and the outbox.
 
     A log may also have a read-only *history*: rows an earlier system (or an
-    earlier store) recorded. Logs are append-only, so the log is exactly the
+    earlier store) recorded; columns it lacks are null. Logs are append-only, so the log is exactly the
     history followed by the rows appended here; reads union the two and
     nothing is ever copied or rewritten.
     """
@@ -89,7 +89,12 @@ class LogStore:
         self.spark = spark
         self.root = root
         self.history = {
-            name: df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+            name: df.select(
+                *[
+                    (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in SCHEMAS[name].fields
+                ]
+            )
             for name, df in (history or {}).items()
         }
 
@@ -123,7 +128,7 @@ class LogStore:
         # Only this run's keys come back: at most one per spec or rule.
         found = (
             self.read(name)
-            .where(F.col("check_date").isin(days) & F.col(keys[0]).isin(runs))
+            .where((F.col("check_date").isin(days) | F.col("check_date").isNull()) & F.col(keys[0]).isin(runs))
             .select(*keys)
             .distinct()
             .collect()

@@ -18,6 +18,7 @@ from sieve.session import ensure_utc
 
 JOBS = {
     "quality_run": runs.quality_run,
+    "configured_quality_run": runs.configured_quality_run,
     "observability_run": runs.observability_run,
     "rule_run": runs.rule_run,
     "alert_run": alerting.alert_run,
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--state-dir", required=True, help="folder of the logs, outbox and acknowledgements")
     parser.add_argument("--as-of", required=True, help="run time, 'yyyy-MM-dd HH:mm:ss' UTC")
     parser.add_argument("--registry-dir", help="quality_run: use the latest registry version stored here")
+    parser.add_argument("--settings", help="configured_quality_run: settings file (default: the shipped one)")
     parser.add_argument("--output", help="write the job's result here as Parquet")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"sieve-{args.job}").getOrCreate()
@@ -42,7 +44,8 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.folder, as_of=args.as_of, state_dir=args.state_dir, registry_dir=args.registry_dir
         )
     else:
-        result = JOBS[args.job](spark, args.folder, as_of=args.as_of, state_dir=args.state_dir)
+        chosen = {"settings_path": args.settings} if args.settings and args.job == "configured_quality_run" else {}
+        result = JOBS[args.job](spark, args.folder, as_of=args.as_of, state_dir=args.state_dir, **chosen)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

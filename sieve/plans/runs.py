@@ -38,6 +38,7 @@ from sieve.operators.logs import (
 from sieve.operators.registry import RegistryStore, current_registry, registry_path
 from sieve.operators.rules import ERROR, FAIL, rules_from_registry
 from sieve.plans.checks import COMPLETENESS_CHECK_SQL, FRESHNESS_CHECK_SQL, CheckOutcome, run_checks
+from sieve.plans.settings import SHIPPED_SETTINGS, Settings, load_settings
 from sieve.session import checkpoint, ensure_utc, scratch_dir
 from sieve.sources.tables import read_table, read_tables
 
@@ -131,8 +132,9 @@ def quality_run_outcome(
     stop_after: str | None = None,
     cutoff: str = REGISTRY_SEED_CUTOFF,
     registry: DataFrame | None = None,
+    settings: Settings | None = None,
 ) -> CheckOutcome:
-    """One hourly run over staged tables ``raw``.
+    """One hourly run over staged tables ``raw``, with the shipped specs or those of ``settings``.
 
     The rules are ``registry`` (for example a stored registry version) when
     given, else the current registry derived from the rule history ``config``.
@@ -140,7 +142,7 @@ def quality_run_outcome(
     ensure_utc(spark)
     run_id = run_id or run_id_for(as_of)
     rules = rules_from_registry(registry if registry is not None else current_registry(config, cutoff))
-    outcome = run_checks(spark, raw, rules, as_of=as_of)
+    outcome = run_checks(spark, raw, rules, as_of=as_of, **(settings.checks() if settings else {}))
     steps = [
         (FRESHNESS_LOG, lambda: _stamp(outcome.freshness, run_id, as_of)),
         (COMPLETENESS_LOG, lambda: _stamp(outcome.completeness, run_id, as_of)),
@@ -185,6 +187,21 @@ def quality_run(
     return outcome.rules.drop("error")
 
 
+def configured_quality_run(
+    spark: SparkSession,
+    folder: str,
+    settings_path: str = SHIPPED_SETTINGS,
+    as_of: str = DEFAULT_AS_OF,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """A quality run over the tables, number columns and specs that a settings file names."""
+    settings = load_settings(spark, settings_path)
+    store = open_store(spark, folder, state_dir)
+    config = read_table(spark, folder, "dq_rule_config")
+    outcome = quality_run_outcome(spark, settings.read(spark, folder), config, store, as_of, settings=settings)
+    return outcome.rules.drop("error")
+
+
 def quality_run_replay(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, state_dir: str | None = None
 ) -> DataFrame:
@@ -257,6 +274,15 @@ def violation_log_append(
     return store.read(VIOLATIONS_LOG)
 
 
+def rule_error_log(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, state_dir: str | None = None
+) -> DataFrame:
+    """The rule error log after appending one run's rules that cannot be evaluated."""
+    store = open_store(spark, folder, state_dir, logs=(RULE_ERRORS_LOG,))
+    _rule_run(spark, folder, store, as_of)
+    return store.read(RULE_ERRORS_LOG).select("run_id", "rule_id", "table_name", "error")
+
+
 def freshness_log_append(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, state_dir: str | None = None
 ) -> DataFrame:

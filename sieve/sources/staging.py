@@ -37,11 +37,14 @@ class StagingArea:
 
         Returns the number of rows staged, counted while writing.
         """
+        return self.write(null_normalize(stage_as_text(df), null_words), table)
+
+    def write(self, df: DataFrame, table: str) -> int:
+        """Write ``df`` unchanged as the new load of ``table``; returns the number of rows."""
         loads = self._loads(table)
         target = os.path.join(self.root, table, f"load={(loads[-1] + 1) if loads else 1}")
         rows = Observation(f"stage_{table}_{uuid.uuid4().hex[:8]}")
-        staged = null_normalize(stage_as_text(df), null_words).observe(rows, F.count(F.lit(1)).alias("rows"))
-        staged.write.mode("errorifexists").parquet(target)
+        df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         return int(rows.get["rows"])
 
     def record_loads(self, counts: DataFrame, loaded_at: str) -> None:

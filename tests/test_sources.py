@@ -3,6 +3,8 @@
 import os
 import sqlite3
 
+import pytest
+
 from sieve.sources.csv import has_quoted_line_breaks, read_csv
 from sieve.sources.sqlite import list_tables, read_db_query, read_db_table
 from sieve.sources.staging import StagingArea
@@ -102,3 +104,16 @@ def test_jdbc_staging_target_is_replaced(spark, scratch):
     stage_to_jdbc(second, url, "stage_target", props)
     back = read_jdbc_table(spark, url, "stage_target", properties=props)
     assert back.columns == ["only"] and [tuple(r) for r in back.collect()] == [("x",)]
+
+
+def test_csv_row_with_surplus_fields_is_an_error(spark, scratch):
+    # A made-up CSV export for this test.
+    path = f"{scratch}/long.csv"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write('a,b\n1,"x,""y"", z"\n2\n')
+    assert [tuple(r) for r in read_csv(spark, path).collect()] == [("1", 'x,"y", z'), ("2", None)]
+    assert read_csv(spark, path).count() == 2
+    with open(path, "a", encoding="utf-8") as handle:
+        handle.write("3,4,5\n")
+    with pytest.raises(Exception, match="more than 2 fields"):
+        read_csv(spark, path).select("b").collect()
