@@ -2,10 +2,12 @@
 
 Lines go down a tree of fixed depth: first by their number of words, then by
 their leading words, where a word with a digit counts as a variable field. In
-each leaf, words that many documents have at the same place are fixed and all
-others are variable; the fixed words make the line's template. A template that
-recurs across documents is boilerplate: the document with the smallest id
-keeps its lines, all others lose theirs.
+each leaf, the words of a line that most documents have at the same place are
+fixed and its rarest ones are variable; the fixed words make the line's
+template. Only the order of a line's own words counts, so a template is found
+alike in few and in many documents. A template that recurs across documents is
+boilerplate: the document with the smallest id keeps its lines, all others lose
+theirs.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from sieve.sources.tables import read_table
 DEPTH = 3
 #: Documents in which a word must stand at a place, and a template must occur.
 MIN_DOCS = 3
-#: Share of a line's words that must be fixed for it to have a template.
+#: Share of a line's words that are fixed; words as frequent as the last of them are fixed too.
 MIN_FIXED = 0.8
 
 DIGIT = re.compile(rb"\d")
@@ -95,15 +97,24 @@ def repeated_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
         "line-words",
     )
     fixed = at_place.groupBy("leaf", "word").agg(F.sum("docs").alias("n")).where(F.col("n") >= MIN_DOCS)
-    template = (
+    ranked = (
         at_place.join(fixed, ["leaf", "word"], "left")
         .groupBy("leaf", "body")
         .agg(
-            F.bit_xor(F.when(F.col("n").isNotNull(), F.col("word"))).alias("template"),
-            (F.count("n") >= MIN_FIXED * F.count("*")).alias("known"),
+            F.sort_array(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("n", "word"))), asc=False).alias("ranked"),
+            F.ceil(MIN_FIXED * F.count("*")).cast("int").alias("needed"),
         )
-        .where("known")
-        .select("leaf", "body", "template")
+        .where(F.size("ranked") >= F.col("needed"))
+        .withColumn("least", F.element_at("ranked", F.col("needed"))["n"])
+    )
+    template = ranked.select(
+        "leaf",
+        "body",
+        F.aggregate(
+            "ranked",
+            F.lit(0).cast("long"),
+            lambda mixed, x: F.when(x["n"] >= F.col("least"), mixed.bitwiseXOR(x["word"])).otherwise(mixed),
+        ).alias("template"),
     )
     found = keep(shared.join(template, ["leaf", "body"]).select(*KEY, "line_no", "leaf", "template"), "line-templates")
     recurring = (

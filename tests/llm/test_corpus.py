@@ -130,6 +130,22 @@ def test_shared_lines_stay_once(docs, empty):
     assert kept[10] == texts[10] and kept[texts.index(None)] is None
 
 
+@pytest.mark.parametrize("size", [100, 10_000])
+def test_varying_words_do_not_hide_a_template(spark, size):
+    rng = random.Random(5)
+    rows = [
+        (i, f"This story was sent to us by name{_letters(rng)} from city{_letters(rng)} for all our readers")
+        for i in range(size)
+    ]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("lines_dropped = 1").count() == size - 1
+
+
+def _letters(rng):
+    """One of 1,000 words without a digit."""
+    return "".join(rng.choice("abcdefghij") for _ in range(3))
+
+
 def test_passages_equal_brute_force(docs, empty):
     assert substrings.drop_repeated_passages(empty).count() == 0
     seen, wanted = {}, {}
