@@ -1,7 +1,8 @@
 """Dropping lines that repeat across documents, found as log templates.
 
 Lines go down a tree of fixed depth: first by their number of words, then by
-their leading words, where a word with a digit counts as a variable field. In
+their leading words, where a word with a digit counts as a variable field. A
+line with too many such fields to have a template recurs only as a whole. In
 each leaf, the words of a line that most documents have at the same place are
 fixed and its rarest ones are variable; the fixed words make the line's
 template. Only the order of a line's own words counts, so a template is found
@@ -34,14 +35,16 @@ MIN_DOCS = 3
 MIN_FIXED = 0.8
 
 DIGIT = re.compile(rb"\d")
+MASK = b"<*>"
 KEY = ["doc_id", "text_hash"]
 
 
 def _lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     """(doc_id, text_hash, line_no, leaf, body, line) of every line with at least DEPTH words.
 
-    ``line`` has its variable fields masked; ``leaf`` and ``body`` are hashes
-    of its way through the tree and of all its words.
+    ``line`` has its variable fields masked, unless they are too many for a
+    template: then the line has a leaf of its own. ``leaf`` and ``body`` are
+    hashes of its way through the tree and of all its words.
     """
     slim = docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).cast("binary").alias("text")
@@ -55,10 +58,15 @@ def _lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
                     found = line.split()
                     if len(found) < DEPTH:
                         continue
+                    lead = found[:DEPTH]
                     if DIGIT.search(line):
-                        found = [b"<*>" if DIGIT.search(word) else word for word in found]
+                        masked = [MASK if DIGIT.search(word) else word for word in found]
+                        if len(found) - masked.count(MASK) >= MIN_FIXED * len(found):
+                            found, lead = masked, masked[:DEPTH]
+                        else:
+                            lead = found
                     line = b" ".join(found)
-                    lead = b"%d %b" % (len(found), b" ".join(found[:DEPTH]))
+                    lead = b"%d %b" % (len(found), b" ".join(lead))
                     hashes = (xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in (lead, line))
                     rows.append((key, text_hash, number, *hashes, line))
             yield pd.DataFrame(rows, columns=[*KEY, "line_no", "leaf", "body", "line"])
@@ -91,9 +99,10 @@ def repeated_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     # One row for each different line of a shared leaf.
     kinds = lines.join(leaves, "leaf").select("leaf", "body", "line").distinct().join(copies, ["leaf", "body"])
     at_place = keep(
-        kinds.select("leaf", "body", "docs", F.posexplode(words(F.col("line"))).alias("place", "word")).withColumn(
-            "word", F.xxhash64("place", "word")
-        ),
+        kinds.withColumn("found", words(F.col("line")))
+        .select("leaf", "body", "docs", F.size("found").alias("size"), F.posexplode("found").alias("place", "word"))
+        .where(F.col("word") != MASK.decode())
+        .select("leaf", "body", "docs", "size", F.xxhash64("place", "word").alias("word")),
         "line-words",
     )
     fixed = at_place.groupBy("leaf", "word").agg(F.sum("docs").alias("n")).where(F.col("n") >= MIN_DOCS)
@@ -102,7 +111,7 @@ def repeated_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
         .groupBy("leaf", "body")
         .agg(
             F.sort_array(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("n", "word"))), asc=False).alias("ranked"),
-            F.ceil(MIN_FIXED * F.count("*")).cast("int").alias("needed"),
+            F.ceil(MIN_FIXED * F.first("size")).cast("int").alias("needed"),
         )
         .where(F.size("ranked") >= F.col("needed"))
         .withColumn("least", F.element_at("ranked", F.col("needed"))["n"])

@@ -141,6 +141,12 @@ def test_varying_words_do_not_hide_a_template(spark, size):
     assert found.where("lines_dropped = 1").count() == size - 1
 
 
+def test_rows_of_numbers_go_only_as_copies(spark):
+    rows = [(i, f"{i} {i * 7} {i * i}") for i in range(50)] + [(100 + i, "12 ounces 13 14") for i in range(4)]
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("lines_dropped > 0").collect()} == {101, 102, 103}
+
+
 def _letters(rng):
     """One of 1,000 words without a digit."""
     return "".join(rng.choice("abcdefghij") for _ in range(3))
