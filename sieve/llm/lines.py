@@ -7,8 +7,8 @@ each leaf, the words of a line that most documents have at the same place are
 fixed and its rarest ones are variable; the fixed words make the line's
 template. Only the order of a line's own words counts, so a template is found
 alike in few and in many documents. A template that recurs across documents is
-boilerplate: the document with the smallest id keeps its lines, all others lose
-theirs.
+boilerplate, and so is a line that two documents have word for word: the
+document with the smallest id keeps its lines, all others lose theirs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -29,8 +29,9 @@ from sieve.sources.tables import read_table
 
 #: Leading words that lead to a leaf.
 DEPTH = 3
-#: Documents in which a word must stand at a place, and a template must occur.
+#: Documents that must share a template whose words vary; two are enough for a line of LONG words.
 MIN_DOCS = 3
+LONG = 50
 #: Share of a line's words that are fixed; words as frequent as the last of them are fixed too.
 MIN_FIXED = 0.8
 
@@ -40,11 +41,12 @@ KEY = ["doc_id", "text_hash"]
 
 
 def _lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """(doc_id, text_hash, line_no, leaf, body, line) of every line with at least DEPTH words.
+    """(doc_id, text_hash, line_no, size, own, leaf, body, line) of every line with at least DEPTH words.
 
     ``line`` has its variable fields masked, unless they are too many for a
-    template: then the line has a leaf of its own. ``leaf`` and ``body`` are
-    hashes of its way through the tree and of all its words.
+    template: then the line has a leaf of its own. ``own`` is a hash of its
+    ``size`` words as they are, ``leaf`` and ``body`` are hashes of its way
+    through the tree and of all its words, masked.
     """
     slim = docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"), F.col(text).cast("binary").alias("text")
@@ -58,6 +60,7 @@ def _lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
                     found = line.split()
                     if len(found) < DEPTH:
                         continue
+                    own = b" ".join(found)
                     lead = found[:DEPTH]
                     if DIGIT.search(line):
                         masked = [MASK if DIGIT.search(word) else word for word in found]
@@ -67,19 +70,28 @@ def _lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
                             lead = found
                     line = b" ".join(found)
                     lead = b"%d %b" % (len(found), b" ".join(lead))
-                    hashes = (xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in (lead, line))
-                    rows.append((key, text_hash, number, *hashes, line))
-            yield pd.DataFrame(rows, columns=[*KEY, "line_no", "leaf", "body", "line"])
+                    hashes = (xxhash.xxh3_64_intdigest(x) - (1 << 63) for x in (own, lead, line))
+                    rows.append((key, text_hash, number, len(found), *hashes, line))
+            yield pd.DataFrame(rows, columns=[*KEY, "line_no", "size", "own", "leaf", "body", "line"])
 
     id_type = slim.schema["doc_id"].dataType.simpleString()
     return slim.mapInPandas(
-        split, f"doc_id {id_type}, text_hash long, line_no int, leaf long, body long, line binary"
+        split, f"doc_id {id_type}, text_hash long, line_no int, size int, own long, leaf long, body long, line binary"
     ).withColumn("line", F.col("line").cast("string"))
 
 
-def _spread(rows: DataFrame, by: list[str]) -> DataFrame:
-    """``by`` for the groups that at least MIN_DOCS documents share, with their number."""
-    return rows.distinct().groupBy(*by).agg(F.count("*").alias("docs")).where(F.col("docs") >= MIN_DOCS)
+def _enough(docs: str) -> Column:
+    """Whether so many documents make a template of ``size`` words recur."""
+    return F.col(docs) >= F.when(F.col("size") >= LONG, 2).otherwise(MIN_DOCS)
+
+
+def _copied_lines(places: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, line_no) of the lines that a document with a smaller id has word for word."""
+    # Counted first, since most lines come once and need no comparison of ids.
+    often = places.groupBy("own").agg(F.count("*").alias("n")).where("n > 1").select("own")
+    hits = keep(places.join(often, "own").select(*KEY, "line_no", "own"), "line-copies")
+    first = hits.groupBy("own").agg(F.min(F.struct(*KEY)).alias("first"))
+    return hits.join(first, "own").where(F.struct(*KEY) != F.col("first")).select(*KEY, "line_no")
 
 
 def repeated_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -89,8 +101,9 @@ def repeated_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     words are looked at in those leaves alone, and once for equal lines.
     """
     lines = _lines(docs, text, doc_id)
-    places = keep(lines.select(*KEY, "line_no", "leaf", "body"), "lines")
-    leaves = keep(_spread(places.select("leaf", *KEY), ["leaf"]).select("leaf"), "line-leaves")
+    places = keep(lines.select(*KEY, "line_no", "size", "own", "leaf", "body"), "lines")
+    reached = places.select("leaf", "size", *KEY).distinct().groupBy("leaf", "size").agg(F.count("*").alias("docs"))
+    leaves = keep(reached.where(_enough("docs")).select("leaf"), "line-leaves")
     shared = places.join(leaves, "leaf")
     copies = keep(
         shared.select("leaf", "body", *KEY).distinct().groupBy("leaf", "body").agg(F.count("*").alias("docs")),
@@ -105,7 +118,7 @@ def repeated_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
         .select("leaf", "body", "docs", "size", F.xxhash64("place", "word").alias("word")),
         "line-words",
     )
-    fixed = at_place.groupBy("leaf", "word").agg(F.sum("docs").alias("n")).where(F.col("n") >= MIN_DOCS)
+    fixed = at_place.groupBy("leaf", "size", "word").agg(F.sum("docs").alias("n")).where(_enough("n")).drop("size")
     ranked = (
         at_place.join(fixed, ["leaf", "word"], "left")
         .groupBy("leaf", "body")
@@ -125,20 +138,18 @@ def repeated_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
             lambda mixed, x: F.when(x["n"] >= F.col("least"), mixed.bitwiseXOR(x["word"])).otherwise(mixed),
         ).alias("template"),
     )
-    found = keep(shared.join(template, ["leaf", "body"]).select(*KEY, "line_no", "leaf", "template"), "line-templates")
+    found = keep(shared.join(template, ["leaf", "body"]).select(*KEY, "line_no", "size", "leaf", "template"), "line-templates")
     recurring = (
-        found.select("leaf", "template", *KEY)
+        found.select("leaf", "size", "template", *KEY)
         .distinct()
-        .groupBy("leaf", "template")
+        .groupBy("leaf", "size", "template")
         .agg(F.count("*").alias("docs"), F.min(F.struct(*KEY)).alias("first"))
-        .where(F.col("docs") >= MIN_DOCS)
-    )
-    return (
-        found.join(recurring, ["leaf", "template"])
-        .where(F.struct(*KEY) != F.col("first"))
-        .groupBy(*KEY)
-        .agg(F.collect_list("line_no").alias("lines"))
+        .where(_enough("docs"))
+        .drop("size")
     )
+    repeated = found.join(recurring, ["leaf", "template"]).where(F.struct(*KEY) != F.col("first")).select(*KEY, "line_no")
+    # Equal lines share their template, so the document that keeps it keeps one of them.
+    return repeated.union(_copied_lines(places)).groupBy(*KEY).agg(F.collect_set("line_no").alias("lines"))
 
 
 @F.pandas_udf(StringType())

@@ -147,6 +147,18 @@ def test_rows_of_numbers_go_only_as_copies(spark):
     assert {r.doc_id for r in found.where("lines_dropped > 0").collect()} == {101, 102, 103}
 
 
+def test_two_documents_share_equal_or_long_lines(spark):
+    rng = random.Random(6)
+    long = [_letters(rng) for _ in range(60)]
+    texts = [
+        "one short line", "one  short line", "one short word",  # equal but for white space; another
+        " ".join(long), " ".join([*long[:-1], "end"]),  # long, one word varies
+        "only the last word differs here", "only the last word differs there",
+    ]
+    found = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.where("lines_dropped > 0").collect()} == {1, 4}
+
+
 def _letters(rng):
     """One of 1,000 words without a digit."""
     return "".join(rng.choice("abcdefghij") for _ in range(3))
