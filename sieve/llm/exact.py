@@ -40,7 +40,9 @@ def digest_state(
     changes = os.path.join(state_dir, "changes")
     # As a pattern, the path may name one file as well as a folder of files.
     pattern = f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
-    rows = session.readStream.schema(spark.read.parquet(path).schema).parquet(pattern)
+    # Files may be copied in with old times; without this, those a week older than the newest are skipped.
+    stream = session.readStream.option("maxFileAge", "36500d")
+    rows = stream.schema(spark.read.parquet(path).schema).parquet(pattern)
     groups = (
         rows.select(
             F.sha2(normalized(F.col(text)), 256).alias("digest"),

@@ -121,6 +121,19 @@ def test_exact_copies_and_a_second_load(spark, docs, scratch):
     assert again[3].keep_id == -1 and again[3].group_size == wanted[3][1] + 1
 
 
+def test_a_second_load_reads_files_with_old_times(spark, scratch):
+    path, state = os.path.join(scratch, "docs.parquet"), os.path.join(scratch, "state")
+    rows = lambda *r: spark.createDataFrame(r, "doc_id long, text string").coalesce(1)
+    rows((1, "one text")).write.parquet(path)
+    assert exact.exact_duplicates(spark, path, state).count() == 1
+    before = set(os.listdir(path))
+    rows((2, "one text"), (3, "another text")).write.mode("append").parquet(path)
+    for name in set(os.listdir(path)) - before:
+        os.utime(os.path.join(path, name), (10**9, 10**9))
+    found = {r.doc_id: r.group_size for r in exact.exact_duplicates(spark, path, state).collect()}
+    assert found == {1: 2, 2: 2, 3: 1}
+
+
 def test_shared_lines_stay_once(docs, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
     texts = _texts()
