@@ -1,12 +1,14 @@
-"""Scoring texts with a word-pair model kept in Elias-Fano coded levels.
-
-The first level of the trie holds all words, the second the words that follow
-each word. Both are rising sequences of keys: a word's hash, and for pairs the
-hash of the first word followed by that of the second, so the followers of a
-word lie side by side. Elias-Fano coding stores each key in a few bits and
-still finds one in place: its upper bits name a bucket, in which the lower bits
-are searched. Spark sorts the counts by key, every partition writes one
-part of a level, and scoring tasks map the parts into memory.
+"""Scoring texts with a model of word sequences kept in Elias-Fano coded levels.
+
+The first level holds all words, each further one the sequences that are one
+word longer. A level is a rising sequence of 64-bit keys. Elias-Fano coding
+stores each key in a few bits and still finds one in place: its upper bits name
+a bucket, in which the lower bits are searched. Spark sorts the counts by key,
+and every partition writes one part of a level.
+
+Each key carries the log probability it adds to a text, so a text's score is
+the sum over its keys. The keys of the texts are dealt out by part: a task opens
+the parts it needs, never the whole model, and Spark adds up the sums.
 """
 
 from __future__ import annotations
@@ -28,10 +30,14 @@ from sieve.session import scratch_dir, ship_package
 from sieve.sources.tables import read_table
 
 END = xxhash.xxh3_64_intdigest(b"\n")  # no word holds a line feed
-#: Pairs seen less often are scored by their second word alone.
-LEAST_PAIRS = 2
-#: What each kept pair gives up to words not seen after its first word.
+#: Words of the longest sequences.
+ORDER = 2
+#: Longer sequences seen less often are left out.
+LEAST = 2
+#: What each sequence gives up to words not seen after its first ones.
 DISCOUNT = 0.75
+#: What is added up for each text.
+SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
 #: Bits of the upper part between two stored places.
 BLOCK = 64
 #: Bytes of text whose tokens are looked up together.
@@ -44,9 +50,37 @@ def tokens(text: bytes | None) -> np.ndarray:
     return np.array([*found, END], dtype=np.uint64)
 
 
-def pairs(found: np.ndarray) -> np.ndarray:
-    """Keys of neighbouring tokens: 32 bits of the first, then 32 of the second."""
-    return found[:-1] >> np.uint64(32) << np.uint64(32) | found[1:] >> np.uint64(32)
+def grams(texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(length, row, key, before, after) of all word sequences, one length after the other.
+
+    ``before`` and ``after`` are the keys without the last and the first word.
+    """
+    found = [tokens(text) for text in texts]
+    row = np.repeat(np.arange(len(found)), [len(t) for t in found])
+    key = last = np.concatenate(found)
+    yield 1, row, key, key, key
+    for length in range(2, ORDER + 1):
+        same = row[1:] == row[:-1]
+        before, after, last, row = key[:-1][same], key[1:][same], last[1:][same], row[1:][same]
+        key = before * np.uint64(0x9E3779B97F4A7C15) + last
+        key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        key ^= key >> np.uint64(32)
+        yield length, row, key, before, after
+
+
+def _signed(keys: np.ndarray) -> np.ndarray:
+    """Longs in the order of the unsigned ``keys``."""
+    return (keys ^ np.uint64(1 << 63)).view(np.int64)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,7 +158,9 @@ class EliasFano:
 
 
 def write_level(rows: DataFrame, values: list[str], folder: str) -> DataFrame:
-    """Write (key, values) as parts of one level; return (first, path) of each part.
+    """Write (key, values) as parts of one level; return (first, path, n) of each part.
+
+    ``n`` is how many places in the training texts a part stands for.
 
     Keys are signed longs that stand for unsigned ones with the top bit turned,
     so both have the same order.
@@ -141,12 +177,12 @@ def write_level(rows: DataFrame, values: list[str], folder: str) -> DataFrame:
                 storage.create_dir(os.path.dirname(root), recursive=True)
                 with storage.open_output_stream(root) as out:
                     np.save(out, array)
-            yield pd.DataFrame({"first": [part["key"].iloc[0]], "path": [path]})
+            yield pd.DataFrame({"first": [part["key"].iloc[0]], "path": [path], "n": [part["n"].sum()]})
 
-    return rows.repartitionByRange("key").sortWithinPartitions("key").mapInPandas(write, "first long, path string")
+    return rows.repartitionByRange("key").sortWithinPartitions("key").mapInPandas(write, "first long, path string, n long")
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=4)
 def _part(path: str, values: tuple[str, ...]) -> tuple[EliasFano, dict[str, np.ndarray]]:
     def load(name: str) -> np.ndarray:
         from pyarrow import fs
@@ -161,37 +197,69 @@ def _part(path: str, values: tuple[str, ...]) -> tuple[EliasFano, dict[str, np.n
 
 
 class Level:
-    """One level of the trie: its parts by their first key."""
-
-    def __init__(self, parts: list[tuple[int, str]], values: tuple[str, ...]):
-        self.parts, self.values = sorted(parts), values
-        self.firsts = np.array([first for first, _ in self.parts], dtype=np.int64).view(np.uint64) ^ np.uint64(1 << 63)
-
-    def look_up(self, keys: np.ndarray) -> dict[str, np.ndarray]:
-        """The values of each of the rising ``keys``, 0 where the level has no such key."""
-        found = {v: np.zeros(len(keys)) for v in self.values}
-        edges = np.r_[np.searchsorted(keys, self.firsts), len(keys)]
-        for (_, path), low, high in zip(self.parts, edges, edges[1:], strict=False):
-            if low < high:
-                sequence, values = _part(path, self.values)
-                at = sequence.find(keys[low:high])
-                for v in self.values:
-                    found[v][low:high] = np.where(at < 0, 0, values[v][at])
-        return found
+    """One level of the model: its parts by their first key, and how many tasks share each."""
+
+    def __init__(self, parts: list[tuple[int, str, int]], values: tuple[str, ...], tasks: int):
+        self.values = values
+        parts = sorted(parts)
+        self.paths = [path for _, path, _ in parts]
+        self.firsts = np.array([first for first, _, _ in parts], dtype=np.int64).view(np.uint64) ^ np.uint64(1 << 63)
+        every = sum(n for _, _, n in parts)
+        self.shares = [-(-n * tasks // every) for _, _, n in parts] or [1]
+
+    def look_up(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Which ``keys`` the part has, and their values, 0 for others."""
+        if not self.paths:
+            return np.zeros(len(keys), dtype=bool), {v: np.zeros(len(keys)) for v in self.values}
+        sequence, values = _part(self.paths[part], self.values)
+        at = sequence.find(keys)
+        return at >= 0, {v: np.where(at < 0, 0, values[v][at].astype(float)) for v in self.values}
 
 
 def count_keys(docs: DataFrame, text: Column) -> DataFrame:
-    """(pair, key, n): how often each token and each pair of tokens occurs."""
+    """(length, key, before, after, n): how often each word and each longer sequence occurs."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _chunks(batches):
-            found = [tokens(t) for t in batch["text"]]
-            for pair, keys in ((False, found), (True, [pairs(t) for t in found])):
-                keys, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pd.DataFrame({"pair": pair, "key": (keys ^ np.uint64(1 << 63)).view(np.int64), "n": n})
+            for length, _, keys, before, after in grams(batch["text"]):
+                keys, at, n = np.unique(keys, return_index=True, return_counts=True)
+                rest = {"before": _signed(before[at]), "after": _signed(after[at])}
+                yield pd.DataFrame({"length": length, "key": _signed(keys), **rest, "n": n})
+
+    kinds = "length int, key long, before long, after long, n long"
+    counts = docs.select(text.cast("binary").alias("text")).mapInPandas(count, kinds)
+    return counts.groupBy("length", "key").agg(F.min("before").alias("before"), F.min("after").alias("after"), F.sum("n").alias("n"))
+
 
-    counts = docs.select(text.cast("binary").alias("text")).mapInPandas(count, "pair boolean, key long, n long")
-    return counts.groupBy("pair", "key").agg(F.sum("n").alias("n"))
+def _levels(counts: DataFrame, known: Column, base: Column) -> Iterator[DataFrame]:
+    """(key, n, chance, left, value, base) of each level.
+
+    ``chance`` is the probability of a sequence's last word after the others,
+    ``left`` the share that the words seen after the sequence leave to others.
+    ``value`` is what the sequence adds to the log probability of a text: it
+    takes back what its shorter forms have added.
+    """
+    of = lambda length: counts.where((F.col("length") == length) & ((F.col("length") == 1) | (F.col("n") >= LEAST)))
+    below = None
+    for length in range(1, ORDER + 1):
+        if below is None:
+            rows = of(length).select("key", "n", known.alias("chance"), F.log10(known).alias("gain"))
+        else:
+            context = below.select(F.col("key").alias("before"), F.col("n").alias("places"), "left")
+            lower = F.col("left") * F.col("lower")
+            rows = (
+                of(length)
+                .join(context, "before")
+                .join(below.select(F.col("key").alias("after"), F.col("chance").alias("lower")), "after")
+                .withColumn("chance", (F.col("n") - DISCOUNT) / F.col("places") + lower)
+                .select("key", "n", "chance", (F.log10("chance") - F.log10(lower)).alias("gain"))
+            )
+        held = of(length + 1).groupBy(F.col("before").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("held"))
+        left = (F.col("n") - F.coalesce("held", F.lit(0.0))) / F.col("n")
+        rows = rows.join(held, "key", "left").withColumn("left", left)
+        value = (F.col("gain") + F.log10("left")).alias("value")
+        below = keep(rows.select("key", "n", "chance", "left", value, base.alias("base")), f"model-{length}")
+        yield below
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -199,61 +267,87 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", doc_id: s
 
     The model learns from the rows where ``training`` holds. ``base_score`` is
     the log10 probability under single words with one added to each count.
-    ``score`` is that of the pair model: a kept pair's discounted share, plus
-    what its first word gives up, spread by single words. All words never seen
-    count as one, with the share that words seen once have. A null text is
-    empty and has its end as its only token; without training rows the model
-    knows no word.
+    ``score`` is that of the whole model: a sequence's discounted share, plus
+    what its first words give up, spread by the sequence without the first word.
+    All words never seen count as one, with the share that words seen once have.
+    A null text is empty and has its end as its only token; without training
+    rows the model knows no word.
     """
     spark = docs.sparkSession
     ship_package(spark)
     counts = keep(count_keys(docs.where(training), F.coalesce(F.col(text), F.lit(""))), "word-counts")
-    single = counts.where("NOT pair")
-    total, distinct, once = single.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    total, distinct, once = counts.where("length = 1").agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
     total = total or 0
-    kept = counts.where(F.col("pair") & (F.col("n") >= LEAST_PAIRS)).select("key", "n")
-    # What a word's kept pairs hold, so that the rest goes to other followers.
-    held = kept.groupBy(F.shiftright("key", 32).alias("first")).agg(F.sum(F.col("n") - DISCOUNT).alias("held"))
-    words = single.select("key", "n", F.shiftright("key", 32).alias("first")).join(held, "first", "left")
-    folder = scratch_dir(spark, "trie")
-    words = words.select("key", "n", F.coalesce("held", F.lit(0.0)).alias("held"))
-    word_parts = [tuple(r) for r in keep(write_level(words, ["n", "held"], f"{folder}/words"), "trie-words").collect()]
-    pair_parts = [tuple(r) for r in keep(write_level(kept, ["n"], f"{folder}/pairs"), "trie-pairs").collect()]
     unseen = max(once, 1) / max(total + 1, 2)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word_level, pair_level = Level(word_parts, ("n", "held")), Level(pair_parts, ("n",))
+    known = F.col("n") / max(total, 1) * (1 - unseen)
+    base = F.log10((F.col("n") + 1) / (total + distinct + 1))
+    folder = scratch_dir(spark, "model")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    levels = []
+    for number, rows in enumerate(_levels(counts, known, base)):
+        values = ("value",) if number else ("value", "base")
+        parts = keep(write_level(rows.select("key", "n", *values), list(values), f"{folder}/{number}"), "model-parts")
+        levels.append(Level([tuple(r) for r in parts.collect()], values, tasks))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _chunks(batches):
-            found = [tokens(t) for t in batch["text"]]
-            sizes = np.array([len(t) for t in found])
-            ends = np.cumsum(sizes)
-            every = np.concatenate(found)
-            keys, back = np.unique(every, return_inverse=True)
-            known = word_level.look_up(keys)
-            n, held = known["n"][back], known["held"][back]
-            both, pair_back = np.unique(pairs(every), return_inverse=True)
-            seen = np.r_[0, pair_level.look_up(both)["n"][pair_back]]
-            single = np.where(n > 0, n / max(total, 1) * (1 - unseen), unseen)
-            before, held = np.r_[0, n[:-1]], np.r_[0, held[:-1]]
-            before[ends[:-1]] = 0  # the first token of a text follows nothing
-            share = np.maximum(seen - DISCOUNT, 0) + np.maximum(before - held, 0) * single
-            chance = np.where(before > 0, share / np.maximum(before, 1), single)
-            starts = ends - sizes
-            add = lambda x: np.add.reduceat(x, starts)
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": sizes,
-                    "n_known": add((n > 0).astype(np.int64)),
-                    "train_tokens": total,
-                    "base_score": add(np.log10((n + 1) / (total + distinct + 1))),
-                    "score": add(np.log10(np.maximum(chance, 1e-12))),
-                }
-            )
-
-    slim = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    kinds = f"doc_id {slim.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long"
-    return slim.mapInPandas(score, f"{kinds}, base_score double, score double")
+            ids = batch[["row", "twin"]].to_numpy().tobytes()
+            for length, row, key, _, _ in grams(batch["text"]):
+                order = np.argsort(key)
+                key, row, level = key[order], row[order].astype(np.uint32), levels[length - 1]
+                edges = np.r_[0, np.searchsorted(key, level.firsts[1:]), len(key)]
+                blocks = [
+                    (length, part, int(batch["row"][0]) % level.shares[part], ids, _pack(row[a:b]), _pack(np.diff(key[a:b], prepend=np.uint64(0))))
+                    for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
+                    if a < b
+                ]
+                yield pd.DataFrame(blocks, columns=["length", "part", "share", "ids", "rows", "keys"])
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in batch.itertuples():
+                ids = np.frombuffer(block.ids, dtype=np.int64).reshape(-1, 2)
+                row, every = _unpack(block.rows, np.uint32), np.cumsum(_unpack(block.keys, np.uint64), dtype=np.uint64)
+                keys, back = np.unique(every, return_inverse=True)
+                found, values = levels[block.length - 1].look_up(block.part, keys)
+                sums = {"score": values["value"]}
+                if block.length == 1:
+                    sums = {
+                        "copies": keys == END,
+                        "n_tokens": np.ones(len(keys)),
+                        "n_known": found,
+                        "base_score": np.where(found, values["base"], -np.log10(total + distinct + 1)),
+                        "score": np.where(found, values["value"], np.log10(unseen)),
+                    }
+                sums = {k: np.bincount(row, v[back], len(ids)) for k, v in sums.items()}
+                rows = pd.DataFrame({"row": ids[:, 0], "twin": ids[:, 1]} | dict.fromkeys(SUMS, 0.0) | sums)
+                yield rows[np.bincount(row, minlength=len(ids)) > 0]
+
+    body = F.coalesce(F.col(text), F.lit(""))
+    # Two hashes name a row; rows that repeat both id and text have one sum, shared by their number.
+    names = [F.xxhash64(F.col(doc_id), body).alias("row"), F.xxhash64(body, F.col(doc_id)).alias("twin")]
+    dealt = docs.select(*names, body.cast("binary").alias("text")).mapInPandas(
+        deal, "length int, part int, share int, ids binary, rows binary, keys binary"
+    )
+    sums = (
+        dealt.repartition(tasks, "length", "part", "share")
+        .mapInPandas(add_up, "row long, twin long, " + ", ".join(f"{k} double" for k in SUMS))
+        .groupBy("row", "twin")
+        .agg(*(F.sum(k).alias(k) for k in SUMS))
+    )
+    whole = lambda name: F.round(F.col(name) / F.col("copies")).cast("long").alias(name)
+    return (
+        docs.select(F.col(doc_id).alias("doc_id"), *names)
+        .join(sums, ["row", "twin"])
+        .select(
+            "doc_id",
+            whole("n_tokens"),
+            whole("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"),
+            (F.col("base_score") / F.col("copies")).alias("base_score"),
+            (F.col("score") / F.col("copies")).alias("score"),
+        )
+    )
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -255,6 +255,15 @@ def test_trie_finds_its_keys_only():
     assert (level.find(keys) == np.arange(len(keys))).all() and (level.find(keys + np.uint64(1)) == -1).all()
 
 
+def test_a_part_is_read_without_the_others(scratch):
+    for name, array in (language_model.EliasFano.parts(np.array([5, 9], dtype=np.uint64)) | {"value": np.array([1.0, 2.0])}).items():
+        np.save(f"{scratch}/one-{name}.npy", array)
+    low = -(2**63)
+    level = language_model.Level([(low + 5, f"{scratch}/one", 30), (low + 10, f"{scratch}/missing", 10)], ("value",), 8)
+    found, values = level.look_up(0, np.array([5, 7, 9], dtype=np.uint64))
+    assert found.tolist() == [True, False, True] and values["value"].tolist() == [1, 0, 2] and level.shares == [6, 2]
+
+
 def test_model_counts_and_scores(docs, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
     tokens = lambda text: (text or "").encode().lower().split() + [b"\n"]
