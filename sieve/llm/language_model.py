@@ -31,9 +31,7 @@ from sieve.sources.tables import read_table
 
 END = xxhash.xxh3_64_intdigest(b"\n")  # no word holds a line feed
 #: Words of the longest sequences.
-ORDER = 2
-#: Longer sequences seen less often are left out.
-LEAST = 2
+ORDER = 3
 #: What each sequence gives up to words not seen after its first ones.
 DISCOUNT = 0.75
 #: What is added up for each text.
@@ -239,7 +237,7 @@ def _levels(counts: DataFrame, known: Column, base: Column) -> Iterator[DataFram
     ``value`` is what the sequence adds to the log probability of a text: it
     takes back what its shorter forms have added.
     """
-    of = lambda length: counts.where((F.col("length") == length) & ((F.col("length") == 1) | (F.col("n") >= LEAST)))
+    of = lambda length: counts.where(F.col("length") == length)
     below = None
     for length in range(1, ORDER + 1):
         if below is None:

@@ -275,3 +275,24 @@ def test_model_counts_and_scores(docs, empty):
         base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
         assert (row.n_tokens, row.n_known) == (len(own), sum(w in counts for w in own))
         assert row.train_tokens == total and row.base_score == pytest.approx(base) and row.score <= 0
+
+
+def test_scores_use_every_sequence_up_to_three_words(docs):
+    texts = [(t or "").encode().lower().split() + [b"\n"] for t in _texts()]
+    n = Counter(tuple(t[i : i + k]) for d, t in enumerate(texts) if d % 3 for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    followers = Counter(found[:-1] for found in n)
+    total = sum(v for k, v in n.items() if len(k) == 1)
+    unseen = max(sum(len(k) == 1 and v == 1 for k, v in n.items()), 1) / (total + 1)
+
+    def chance(words):
+        if len(words) == 1:
+            return n[words] / total * (1 - unseen) if n[words] else unseen
+        start, shorter = words[:-1], chance(words[1:])
+        if not n[start]:
+            return shorter
+        return (max(n[words] - 0.75, 0) + 0.75 * followers[start] * shorter) / n[start]
+
+    for row in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect():
+        own = texts[row.doc_id]
+        wanted = sum(np.log10(chance(tuple(own[max(i - 2, 0) : i + 1]))) for i in range(len(own)))
+        assert row.score == pytest.approx(wanted, rel=1e-5)
