@@ -28,10 +28,17 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = keep(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of every group of near duplicates.
+
+    Documents without an id come after all others and are told apart by their texts.
+    """
+    nameless = F.col("doc_id").isNull()
+    docs = docs.where(~nameless).union(docs.where(nameless).dropDuplicates(["text"]))
+    key = F.struct(nameless.alias("nameless"), "doc_id", F.when(nameless, F.xxhash64("text")).alias("text_hash"))
+    keyed = docs.withColumn("key", key)
+    groups = simhash.near_duplicates(keyed, doc_id="key", shingle=3, distance=3)
+    first = keep(groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct(), "kept-documents")
+    return keyed.join(first, "key", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sieve.llm import archives, classifier, exact, language_model, lines, mixing, packing, quality, simhash, substrings
 from sieve.llm.components import components
 
@@ -71,6 +72,15 @@ def test_groups_equal_all_pairs(docs, empty):
     assert simhash.fingerprint(b"A b\tC  d") & (2**64 - 1) == hashes[0] & hashes[1]
 
 
+def test_documents_without_an_id_stay(spark):
+    rng = random.Random(8)
+    one, two, three = (" ".join(_letters(rng) for _ in range(80)) for _ in range(3))
+    rows = [(None, one), (None, one), (None, two), (4, two), (5, three), (6, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(None, one), (4, two), (5, three)], key=str)
+
+
 def test_close_pairs_miss_nothing(spark):
     rng = random.Random(5)
     points = {rng.getrandbits(64) for _ in range(60)}
