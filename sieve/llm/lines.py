@@ -97,13 +97,14 @@ def _copied_lines(places: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     """(doc_id, text_hash, lines): the numbers of the lines each document loses.
 
-    Only leaves that enough documents reach can hold a recurring template, so
-    words are looked at in those leaves alone, and once for equal lines.
+    Only leaves that enough lines reach can hold a recurring template, and only
+    different lines need one, so words are looked at in those leaves alone, and
+    once for equal lines.
     """
     lines = _lines(docs, text, doc_id)
     places = keep(lines.select(*KEY, "line_no", "size", "own", "leaf", "body"), "lines")
-    reached = places.select("leaf", "size", *KEY).distinct().groupBy("leaf", "size").agg(F.count("*").alias("docs"))
-    leaves = keep(reached.where(_enough("docs")).select("leaf"), "line-leaves")
+    reached = places.groupBy("leaf", "size").agg(F.count("*").alias("n"), (F.min("own") != F.max("own")).alias("differ"))
+    leaves = keep(reached.where(_enough("n") & F.col("differ")).select("leaf"), "line-leaves")
     shared = places.join(leaves, "leaf")
     copies = keep(
         shared.select("leaf", "body", *KEY).distinct().groupBy("leaf", "body").agg(F.count("*").alias("docs")),
