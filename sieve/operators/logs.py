@@ -1,28 +1,31 @@
 """Append-only result logs with replay-safe appends.
 
-Three logs record each run: freshness results, completeness results and
-violated rules. They are Parquet folders partitioned by ``check_date``, so
-look-back reports prune whole days. An append first looks up the keys the
-run already wrote (a pruned, pushed-down read of that day's rows for the run
-id) and writes only the missing rows, in one write per log and run, so a
-restarted or repeated run never duplicates a row.
-
-Parquet has no UPDATE. Alert delivery is therefore recorded in a separate
-acknowledgement log, and a violation counts as sent when its stored flag is
-true or an acknowledgement names its run and rule. The outbox of alert
-messages is a log too.
+Each run's freshness results, completeness results and violated rules are
+recorded in logs: Parquet folders partitioned by ``check_date``, so look-back
+reports prune whole days. An append first looks up the keys the run already
+wrote (a pruned, pushed-down read of that day's rows for the run id). The
+missing rows become one file whose name follows from the run id, put in place
+by a rename. So a repeated run never duplicates a row, and of two runs with
+one id that append at the same time, one finds the other's file in its place.
+
+Parquet has no UPDATE. Alert delivery is therefore recorded in separate logs:
+which violations a digest covers is stored before it is sent, the digest
+itself in the outbox, and an acknowledgement of each covered row after it was
+delivered. A violation counts as sent when its stored flag is true or an
+acknowledgement names its run, rule and time.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+
 from sieve.config import ALERT_SEVERITIES
 from sieve.functions.schemas import flat_schema
-
-from sieve.session import path_exists
+from sieve.session import path_exists, publish_file
 from sieve.sources.tables import read_table
 
 FRESHNESS_LOG = "dq_freshness_log"
@@ -30,6 +33,7 @@ COMPLETENESS_LOG = "dq_completeness_log"
 VIOLATIONS_LOG = "dq_violations"
 ACKS_LOG = "alert_acks"
 OUTBOX = "alert_outbox"
+DIGEST_ROWS = "alert_digest_rows"
 CAST_FAILURES_LOG = "dq_cast_failures"
 RULE_ERRORS_LOG = "dq_rule_errors"
 
@@ -52,7 +56,10 @@ SCHEMAS = {
         "acked_at timestamp_ntz, check_date date"
     ),
     OUTBOX: flat_schema(
-        "alert_time timestamp_ntz, message string, payload string, check_date date"
+        "digest_id string, alert_time timestamp_ntz, message string, payload string, check_date date"
+    ),
+    DIGEST_ROWS: flat_schema(
+        "digest_id string, run_id string, rule_id string, check_time timestamp_ntz, check_date date"
     ),
     CAST_FAILURES_LOG: flat_schema(
         "run_id string, table_name string, column_name string, bad_count bigint, "
@@ -70,7 +77,8 @@ RUN_KEYS = {
     COMPLETENESS_LOG: ("run_id", "table_name"),
     VIOLATIONS_LOG: ("run_id", "rule_id"),
     ACKS_LOG: ("run_id", "rule_id", "check_time"),
-    OUTBOX: ("alert_time", "message"),
+    OUTBOX: ("digest_id",),
+    DIGEST_ROWS: ("digest_id", "run_id", "rule_id", "check_time"),
     CAST_FAILURES_LOG: ("run_id", "table_name", "column_name"),
     RULE_ERRORS_LOG: ("run_id", "rule_id"),
 }
@@ -142,19 +150,27 @@ class LogStore:
         so they are collected once to fix them before the single write.
         """
         schema = SCHEMAS[name]
-        keys = list(RUN_KEYS[name])
-        new = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).collect()
-        if not new:
-            return 0
-        days = sorted({r["check_date"] for r in new})
-        runs = sorted({r[keys[0]] for r in new})
-        written = self.written_keys(name, days, runs)
-        fresh = [r for r in new if tuple(r[k] for k in keys) not in written]
-        if not fresh:
-            return 0
-        frame = self.spark.createDataFrame(fresh, schema)
-        frame.coalesce(1).write.mode("append").partitionBy("check_date").parquet(self.path(name))
-        return len(fresh)
+        runs: dict[tuple, list[Row]] = {}
+        for row in rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).collect():
+            runs.setdefault((row[RUN_KEYS[name][0]], row["check_date"]), []).append(row)
+        return sum(self._append_run(name, run, day, found) for (run, day), found in runs.items())
+
+    def _append_run(self, name: str, run: str, day, rows: list[Row]) -> int:
+        keys = RUN_KEYS[name]
+        folder = os.path.join(self.path(name), f"check_date={day or '__HIVE_DEFAULT_PARTITION__'}")
+        stem = hashlib.sha256(str(run).encode()).hexdigest()[:20]
+        while True:
+            written = self.written_keys(name, [day], [run])
+            fresh = [r for r in rows if tuple(r[k] for k in keys) not in written]
+            if not fresh:
+                return 0
+            # The next free name of this run: whoever comes second looks again at what is missing.
+            part = 0
+            while path_exists(self.spark, os.path.join(folder, f"run-{stem}-{part}.parquet")):
+                part += 1
+            frame = self.spark.createDataFrame(fresh, SCHEMAS[name]).drop("check_date")
+            if publish_file(frame, folder, f"run-{stem}-{part}.parquet"):
+                return len(fresh)
 
     def append_frame(self, name: str, rows: DataFrame) -> None:
         """Append rows whose run key is new, without bringing them to the driver.
@@ -184,7 +200,7 @@ class LogStore:
         for name, schema in SCHEMAS.items():
             if not self.exists(name):
                 continue
-            time_column = "check_time" if "check_time" in schema.fieldNames() else "alert_time"
+            time_column = next(c for c in ("check_time", "alert_time") if c in schema.fieldNames())
             rows = self.read(name)
             ordered = (
                 rows.repartitionByRange(partitions, "check_date", time_column)
@@ -219,6 +235,14 @@ class LogStore:
             .select(*SCHEMAS[VIOLATIONS_LOG].fieldNames())
         )
 
+    def open_digests(self) -> DataFrame:
+        """Outbox rows with a violation that was never acknowledged: their delivery was cut off."""
+        if not (self.exists(OUTBOX) and self.exists(DIGEST_ROWS)):
+            return self.spark.createDataFrame([], SCHEMAS[OUTBOX])
+        acked = self.read(ACKS_LOG).select(*RUN_KEYS[ACKS_LOG])
+        left = self.read(DIGEST_ROWS).join(acked, list(RUN_KEYS[ACKS_LOG]), "left_anti").select("digest_id").distinct()
+        return self.read(OUTBOX).join(left, "digest_id", "left_semi")
+
 
 def violation_log(spark: SparkSession, folder: str) -> DataFrame:
     """The violations of ``folder``; rows with an acknowledgement there count as sent."""

@@ -28,6 +28,7 @@ from sieve.operators.logs import (
     ACKS_LOG,
     CAST_FAILURES_LOG,
     COMPLETENESS_LOG,
+    DIGEST_ROWS,
     FRESHNESS_LOG,
     OUTBOX,
     RULE_ERRORS_LOG,
@@ -104,21 +105,36 @@ def send_alerts(
     """Digest every unsent high and critical violation, append it to the outbox,
     hand it to ``sender``, then acknowledge exactly the digested rows.
 
-    Returns the digest row (alert_time, message, payload), or no row.
+    A digest that an earlier run put in the outbox but did not get delivered
+    and acknowledged is sent first, as it was. Returns the digests sent
+    (alert_time, message, payload): mostly one, or none.
     """
+    stamp = acked_at or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
+    unfinished = _fixed(store.open_digests())
+    if not unfinished.isEmpty():
+        _deliver(store, unfinished, sender, stamp)
     # Fix the pending set once; the digest and the acknowledgements both come from it.
     pending = checkpoint(alerts.pending_rows(store.violations_view()))
-    # Zero or one row: fix it on the driver so the outbox, the sender and the
-    # returned result all see the same message.
-    built = alerts.with_payload(alerts.digest_of(pending, as_of))
-    digest = store.spark.createDataFrame(built.collect(), built.schema)
-    if digest.isEmpty():
-        return digest
-    store.append(OUTBOX, digest.withColumn("check_date", F.to_date("alert_time")))
-    alerts.deliver(digest, sender)
-    stamp = acked_at or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    store.append_frame(ACKS_LOG, alerts.acknowledgements(pending, as_of, stamp))
-    return digest
+    built = _fixed(alerts.with_payload(alerts.digest_of(pending, as_of)))
+    if not built.isEmpty():
+        key = alerts.digest_id(pending)
+        built = _fixed(built.withColumn("digest_id", F.lit(key)).withColumn("check_date", F.to_date("alert_time")))
+        # Which rows it covers is on record before anyone can see the digest.
+        store.append_frame(DIGEST_ROWS, alerts.digest_rows(pending, key, as_of))
+        store.append(OUTBOX, built)
+        _deliver(store, built, sender, stamp)
+    columns = ["alert_time", "message", "payload"]
+    return built.select(*columns) if unfinished.isEmpty() else unfinished.select(*columns).unionByName(built.select(*columns))
+
+
+def _fixed(digests: DataFrame) -> DataFrame:
+    """Digests held on the driver, so that every later step sees the same message."""
+    return digests.sparkSession.createDataFrame(digests.collect(), digests.schema)
+
+
+def _deliver(store: LogStore, digests: DataFrame, sender: Callable[[str], None] | None, stamp: str) -> None:
+    alerts.deliver(digests, sender)
+    store.append_frame(ACKS_LOG, alerts.acknowledgements(store.read(DIGEST_ROWS), digests, stamp))
 
 
 def quality_run_outcome(

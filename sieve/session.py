@@ -13,6 +13,7 @@ import tempfile
 import threading
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -77,6 +78,30 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def publish_file(rows: DataFrame, folder: str, name: str) -> bool:
+    """Write a few rows as the Parquet file ``name`` of ``folder``, unless it is there already.
+
+    The file is written under a hidden name and renamed, so readers see all
+    of it or nothing. Returns whether this call put it in place.
+    """
+    spark = rows.sparkSession
+    attempt = os.path.join(folder, f"_attempt-{uuid.uuid4().hex}")
+    rows.coalesce(1).write.parquet(attempt)
+    fs, made = _fs(spark, attempt)
+    if fs.getUri().getScheme() == "file":
+        fs = fs.getRaw()  # checksum files would be renamed one by one
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, name))
+    try:
+        part = next(s.getPath() for s in fs.listStatus(made) if s.getPath().getName().startswith("part-"))
+        return not fs.exists(target) and bool(fs.rename(part, target))
+    except Py4JJavaError as error:
+        if fs.exists(target):  # some stores refuse to rename onto a file instead of returning false
+            return False
+        raise error
+    finally:
+        fs.delete(made, True)
+
+
 _SHIPPED: set[str] = set()
 _SHIP_LOCK = threading.Lock()
 

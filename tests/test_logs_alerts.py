@@ -115,3 +115,48 @@ def test_compaction_keeps_every_row_and_state(spark, scratch):
     assert sorted(tuple(r) for r in compact.violations_view().collect()) == before
     files = glob.glob(os.path.join(scratch, "b", f"{VIOLATIONS_LOG}.parquet", "*", "*.parquet"))
     assert len(files) <= 2
+
+
+def test_two_runs_with_one_id_leave_one_set_of_rows(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    rows = _rows(spark, ITEMS)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(lambda _: LogStore(spark, scratch).append(VIOLATIONS_LOG, rows), range(6)))
+    assert LogStore(spark, scratch).read(VIOLATIONS_LOG).count() == len(ITEMS)
+
+
+def test_a_partly_written_run_gets_only_its_missing_rows(spark, scratch):
+    store = LogStore(spark, scratch)
+    assert [store.append(VIOLATIONS_LOG, _rows(spark, ITEMS[:n])) for n in (2, 5, 6)] == [2, 3, 1]
+    assert sorted(r.rule_id for r in store.read(VIOLATIONS_LOG).collect()) == ["R1", "R2", "R3", "R4", "R5", "R6"]
+
+
+def test_digests_with_equal_text_and_time_both_arrive(spark, scratch):
+    store = LogStore(spark, scratch)
+    for run in ("run-a", "run-b"):
+        store.append(VIOLATIONS_LOG, _rows(spark, ITEMS[:1], run=run))
+        assert send_alerts(store, AS_OF, acked_at=AS_OF).count() == 1
+    sent = store.read(OUTBOX).collect()
+    assert len(sent) == 2 and len({r.message for r in sent}) == 1
+    assert store.violations_view().where("NOT alert_sent").isEmpty()
+
+
+@pytest.mark.parametrize("step", ["append", "append_frame", "deliver"])
+def test_a_crash_at_any_step_loses_no_alert(spark, scratch, monkeypatch, step):
+    store = LogStore(spark, scratch, history={VIOLATIONS_LOG: _rows(spark, ITEMS[:1])})
+
+    def crash(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken:
+        broken.setattr(alerts if step == "deliver" else store, step, crash)
+        with pytest.raises(KeyboardInterrupt):
+            send_alerts(store, AS_OF, acked_at=AS_OF)
+    assert store.violations_view().where("alert_sent").isEmpty()
+    # A newer violation does not change what was already in the outbox.
+    store.append(VIOLATIONS_LOG, _rows(spark, ITEMS[1:2], run="run-b"))
+    sent = [r.message for r in send_alerts(store, AS_OF, acked_at=AS_OF).collect()]
+    assert "".join(sent).count("crit rule") == 1 and "".join(sent).count("high rule") == 1
+    assert store.read(OUTBOX).count() == len(sent) == (2 if step == "deliver" else 1)
+    assert store.violations_view().where("NOT alert_sent").isEmpty()
