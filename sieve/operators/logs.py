@@ -217,6 +217,14 @@ class LogStore:
             (F.col("check_date") == F.lit(check_date).cast("date")) & (F.col("run_id") == run_id)
         )
 
+    def broken_rules(self) -> set[str]:
+        """Ids of the rules that could not be evaluated on the newest day with such rules."""
+        if not self._written(RULE_ERRORS_LOG):
+            return set()
+        errors = self.read(RULE_ERRORS_LOG)
+        newest = errors.agg(F.max("check_date")).first()[0]
+        return {r["rule_id"] for r in errors.where(F.col("check_date") == newest).select("rule_id").distinct().collect()}
+
     def violations_view(self) -> DataFrame:
         """The violation log with ``alert_sent`` true for stored or acknowledged rows.
 

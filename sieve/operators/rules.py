@@ -6,7 +6,8 @@ a *query* (free-form SQL whose first cell is the violation count; it may
 join, group or nest). Predicate rules of a table share one scan with the
 table's other measures. Query rules go to ``spark.sql`` unchanged, wrapped
 as a subquery so that text that is not a query fails to parse and is never
-executed; all of them run as one unioned action.
+executed. All of them are scalar subqueries of one statement, in which Spark
+merges those that aggregate the same table and reuses equal shuffles.
 
 Every rule gets a status: PASS (count 0), FAIL (count above 0) or ERROR
 (missing table or column, unparsable text, a failure while running, no row,
@@ -16,8 +17,10 @@ stops the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import threading
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +85,7 @@ def predicate_measure(rule: Rule, typed: DataFrame):
         count_where(typed, rule.predicate)  # not every expression may stand inside a count
     except Exception as exc:
         return None, error_text(exc)
-    return Measure(rule.table_name, RULE, rule.rule_id, F.count_if(F.expr(rule.predicate))), None
+    return Measure(rule.table_name, RULE, rule.rule_id, F.count_if(F.expr(rule.predicate)), rule.predicate), None
 
 
 def _all_boolean(typed: DataFrame, rules: list[Rule]) -> bool:
@@ -112,64 +115,76 @@ def _query_frame(spark: SparkSession, rule: Rule) -> DataFrame:
             raise ValueError(f"not a query ({first} statement); only queries are evaluated, never run") from exc
         raise
     positional = query.toDF(*[f"c{i}" for i in range(len(query.columns))])
-    return positional.limit(1).select(F.col("c0").try_cast("long").alias("violation_count"))
+    return positional.limit(1).select(F.struct(F.col("c0").try_cast("long").alias("count")))
 
 
-def evaluate_query_rules(spark: SparkSession, rules: Iterable[Rule]) -> dict[str, RuleResult]:
-    """Run query rules against the session's views, each as its own concurrent Spark job.
+def _first_cells(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, tuple[object, str | None]]:
+    """The first cell of each query and what went wrong, if anything.
 
-    Separate jobs keep a rule that fails at run time from discarding the work
-    of the others; running them concurrently lets Spark share the cores.
+    All queries are one statement. If it fails, each half is tried again until
+    the broken query stands alone.
     """
-    rules = list(rules)
+    if not frames:
+        return {}
+    cells = [frame.scalar().alias(f"q{i}") for i, frame in enumerate(frames.values())]
+    try:
+        return {rule_id: (cell, None) for rule_id, cell in zip(frames, spark.range(1).select(*cells).first())}
+    except Exception as exc:
+        if len(frames) == 1:
+            return {next(iter(frames)): (None, error_text(exc))}
+    items = list(frames.items())
+    middle = len(items) // 2
+    return _first_cells(spark, dict(items[:middle])) | _first_cells(spark, dict(items[middle:]))
+
+
+def evaluate_query_rules(
+    spark: SparkSession, rules: Iterable[Rule], suspects: Collection[str] = ()
+) -> dict[str, RuleResult]:
+    """Run query rules against the session's views, those of ``suspects`` (rule ids) each on its own."""
     results: dict[str, RuleResult] = {}
+    by_id: dict[str, Rule] = {}
     frames: dict[str, DataFrame] = {}
     for rule in rules:
+        by_id[rule.rule_id] = rule
         try:
             frames[rule.rule_id] = _query_frame(spark, rule)
         except Exception as exc:
             results[rule.rule_id] = RuleResult(rule, None, error_text(exc))
-    by_id = {r.rule_id: r for r in rules}
-
-    def run(item):
-        rule_id, frame = item
-        try:
-            # Zero or one row: the first cell of the query's first row.
-            return rule_id, [r["violation_count"] for r in frame.collect()], None
-        except Exception as exc:
-            return rule_id, [], error_text(exc)
-
-    outcomes = []
-    if frames:
-        with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
-            outcomes = list(pool.map(run, frames.items()))
-    for rule_id, counts, error in outcomes:
-        rule = by_id[rule_id]
-        if error is not None:
-            results[rule_id] = RuleResult(rule, None, error)
-        elif not counts:
-            results[rule_id] = RuleResult(rule, None, "query returned no row")
-        elif counts[0] is None:
-            results[rule_id] = RuleResult(rule, None, "query returned a null or non-numeric count")
-        else:
-            results[rule_id] = RuleResult(rule, counts[0], None)
+    batches = [{k: f for k, f in frames.items() if k not in suspects}] + [{k: f} for k, f in frames.items() if k in suspects]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for cells in pool.map(lambda batch: _first_cells(spark, batch), batches):
+            for rule_id, (cell, error) in cells.items():
+                if error is None and cell is None:
+                    error = "query returned no row"
+                elif error is None and cell["count"] is None:
+                    error = "query returned a null or non-numeric count"
+                results[rule_id] = RuleResult(by_id[rule_id], None if error else cell["count"], error)
     return results
 
 
-_VIEWS: set[str] = set()
-
+#: Views belong to a session, so evaluations within one process take turns.
+_VIEWS = threading.RLock()
 
-def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
-    """Expose typed tables to rules under their own names.
 
-    Views that an earlier run made and this one does not are dropped, so no
-    rule is answered from a table that is absent now.
-    """
-    for name in _VIEWS - set(tables):
-        spark.catalog.dropTempView(name)
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    _VIEWS.update(tables)
+@contextmanager
+def table_views(spark: SparkSession, tables: dict[str, DataFrame]) -> Iterator[None]:
+    """Show tables to rules under their own names; the caller's views of these names come back afterwards."""
+    with _VIEWS:
+        quoted = {name: "`" + name.replace("`", "``") + "`" for name in tables}
+        hidden = {
+            name: spark.table(key)
+            for name, key in quoted.items()
+            if spark.catalog.tableExists(key) and spark.catalog.getTable(key).isTemporary
+        }
+        try:
+            for name, df in tables.items():
+                df.createOrReplaceTempView(quoted[name])
+            yield
+        finally:
+            for name in tables:
+                spark.catalog.dropTempView(name)
+            for name, df in hidden.items():
+                df.createOrReplaceTempView(quoted[name])
 
 
 def evaluate_rules(
@@ -178,17 +193,27 @@ def evaluate_rules(
     rules: Iterable[Rule],
     extra: Iterable[Measure] = (),
     views: dict[str, DataFrame] | None = None,
+    suspects: Collection[str] = (),
+    measure: Callable[..., dict[tuple[str, str, str], MeasureValue]] = measure_tables,
 ) -> tuple[dict[str, RuleResult], dict[tuple[str, str, str], MeasureValue]]:
     """Evaluate every rule; predicate rules share their table's scan with ``extra`` measures.
 
     ``typed`` holds the frames to scan; ``views`` (default: ``typed``) the
-    frames query rules see under the table names. Returns the rule results
-    by rule id and the values of all measures.
+    frames query rules see under the table names. ``suspects`` are ids of rules
+    that failed before: each is evaluated on its own, so that it cannot fail a
+    scan it shares. ``measure`` computes the measures, by default from the whole
+    tables. Returns the rule results by rule id and the values of all measures.
     """
-    rules = list(rules)
-    register_views(spark, views if views is not None else typed)
+    with table_views(spark, views if views is not None else typed):
+        return _evaluate(spark, typed, list(rules), list(extra), suspects, measure)
+
+
+def _evaluate(
+    spark: SparkSession, typed: dict[str, DataFrame], rules: list[Rule], extra: list[Measure], suspects: Collection[str],
+    measure: Callable[..., dict[tuple[str, str, str], MeasureValue]],
+) -> tuple[dict[str, RuleResult], dict[tuple[str, str, str], MeasureValue]]:
     results: dict[str, RuleResult] = {}
-    measures = list(extra)
+    measures = extra
     predicate_rules: list[Rule] = []
     query_rules: list[Rule] = []
     by_table: dict[str, list[Rule]] = {}
@@ -204,22 +229,24 @@ def evaluate_rules(
     for table, table_rules in by_table.items():
         if _all_boolean(typed[table], table_rules):
             for rule in table_rules:
-                measures.append(Measure(table, RULE, rule.rule_id, F.count_if(F.expr(rule.predicate))))
+                measures.append(Measure(table, RULE, rule.rule_id, F.count_if(F.expr(rule.predicate)), rule.predicate))
                 predicate_rules.append(rule)
             continue
         for rule in table_rules:
-            measure, error = predicate_measure(rule, typed[table])
+            counted, error = predicate_measure(rule, typed[table])
             if error is not None:
                 results[rule.rule_id] = RuleResult(rule, None, error)
             else:
-                measures.append(measure)
+                measures.append(counted)
                 predicate_rules.append(rule)
     # The fused table scans and the query rules are independent: run them concurrently.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        scanned = pool.submit(measure_tables, typed, measures)
+        apart = lambda m: m.kind == RULE and m.key in suspects
+        shared = [m for m in measures if not apart(m)]
+        scanned = pool.submit(measure, typed, shared, [m for m in measures if apart(m)])
         queried = None
         if query_rules:
-            queried = pool.submit(evaluate_query_rules, spark, query_rules)
+            queried = pool.submit(evaluate_query_rules, spark, query_rules, suspects)
         values = scanned.result()
         if queried is not None:
             results.update(queried.result())

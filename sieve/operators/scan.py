@@ -10,7 +10,8 @@ receives one small row per measure.
 A measure that fails (for example a division by zero inside a rule) fails its
 table's scan. Only that table is scanned again, with half of the measures each
 time, until the broken measure is found; it is reported as an error and never
-hides the others.
+hides the others. A measure known to have failed before is computed on its
+own from the start, which costs one scan instead of that search.
 """
 
 from __future__ import annotations
@@ -29,12 +30,16 @@ RULE = "rule"
 
 @dataclass(frozen=True)
 class Measure:
-    """An aggregate over one table. Time measures yield a timestamp, others a count."""
+    """An aggregate over one table. Time measures yield a timestamp, others a count.
+
+    ``text`` is what a rule's measure counts, as written.
+    """
 
     table: str
     kind: str
     key: str
     expr: Column
+    text: str = ""
 
     @property
     def is_time(self) -> bool:
@@ -85,14 +90,17 @@ def _measured(df: DataFrame, measures: list[Measure]) -> dict[tuple[str, str, st
 
 
 def measure_tables(
-    tables: dict[str, DataFrame], measures: list[Measure]
+    tables: dict[str, DataFrame], measures: list[Measure], alone: list[Measure] | None = None
 ) -> dict[tuple[str, str, str], MeasureValue]:
-    """Compute all measures, one aggregate per table, the tables as concurrent jobs."""
+    """Compute all measures, one aggregate per table, the tables as concurrent jobs.
+
+    Each measure of ``alone`` gets a job of its own.
+    """
     by_table: dict[str, list[Measure]] = {}
     for m in measures:
         by_table.setdefault(m.table, []).append(m)
     results: dict[tuple[str, str, str], MeasureValue] = {}
     with ThreadPoolExecutor(max_workers=8) as pool:
-        for found in pool.map(lambda table: _measured(tables[table], by_table[table]), by_table):
+        for found in pool.map(lambda group: _measured(tables[group[0].table], group), [*by_table.values(), *([m] for m in alone or ())]):
             results.update(found)
     return results

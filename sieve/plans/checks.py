@@ -2,13 +2,13 @@
 
 ``run_checks`` reads the source tables once each. Row counts, the latest
 valid time of each freshness column, cast failures per numeric column and
-every valid predicate rule are aggregated together; query rules run next as
-one unioned action. Results come back as small DataFrames.
+every valid predicate rule are aggregated together; query rules run beside
+them as one statement. Results come back as small DataFrames.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,7 @@ from sieve.config import (
 from sieve.functions.text import null_if_word
 from sieve.functions.times import parse_timestamp
 from sieve.plans import duck
+from sieve.operators.increments import FileResults
 from sieve.operators.observability import (
     cast_failure_measures,
     completeness_results,
@@ -35,7 +36,7 @@ from sieve.operators.observability import (
     row_count_measure,
 )
 from sieve.operators.rules import Rule, RuleResult, evaluate_rules, results_frame
-from sieve.operators.scan import BAD_NUMBERS, ROWS, MeasureValue
+from sieve.operators.scan import BAD_NUMBERS, ROWS, MeasureValue, measure_tables
 from sieve.operators.typing import null_normalize, null_words_for, scan_view, schema_cast, stage_as_text, typed_view
 from sieve.session import ensure_utc
 from sieve.sources.tables import read_table, read_tables
@@ -63,8 +64,14 @@ def run_checks(
     csv_tables: Iterable[str] = CSV_TABLES,
     count_rows: bool = True,
     count_cast_failures: bool = True,
+    suspects: Collection[str] = (),
+    file_results: FileResults | None = None,
 ) -> CheckOutcome:
-    """Freshness, completeness, row counts, cast failures and rules over staged tables."""
+    """Freshness, completeness, row counts, cast failures and rules over staged tables.
+
+    Rules whose ids are in ``suspects`` failed lately and are evaluated on their own.
+    With ``file_results``, only files that are new or changed since they were stored are scanned.
+    """
     ensure_utc(spark)
     freshness_specs = [s for s in freshness_specs if s.table in raw]
     completeness_specs = [s for s in completeness_specs if s.table in raw]
@@ -79,7 +86,8 @@ def run_checks(
     if count_cast_failures:
         for t in raw:
             measures += cast_failure_measures(t, scans[t].columns, overlay)
-    results, values = evaluate_rules(spark, scans, rules, measures, views=views)
+    measure = file_results.measure if file_results else measure_tables
+    results, values = evaluate_rules(spark, scans, rules, measures, views=views, suspects=suspects, measure=measure)
     row_counts = spark.createDataFrame(
         [(t, values[(t, ROWS, "")].value) for t in sorted(counted) if (t, ROWS, "") in values],
         "table_name string, row_count bigint",

@@ -12,7 +12,7 @@ from sieve.functions.times import ts_literal
 from sieve.operators import integrity
 from sieve.operators.registry import RegistryStore, batches, current_registry, registry_path, seed, upsert
 from sieve.operators.rulepack import shipped_rule
-from sieve.operators.rules import ERROR, FAIL, count_where, evaluate_query_rules, register_views, rules_from_registry
+from sieve.operators.rules import ERROR, FAIL, count_where, evaluate_query_rules, rules_from_registry, table_views
 from sieve.operators.typing import typed_view
 from sieve.plans import duck
 from sieve.plans.checks import run_checks, typed_views
@@ -109,8 +109,8 @@ def rule_errors(spark: SparkSession, folder: str) -> DataFrame:
 def sql_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Free-form rule queries: the first cell of each query's first row is its count."""
     rules = [r for r in rules_from_registry(registry_rules(spark, folder)) if r.predicate is None]
-    register_views(spark, typed_views(spark, folder, SOURCE_TABLES))
-    results = evaluate_query_rules(spark, rules)
+    with table_views(spark, typed_views(spark, folder, SOURCE_TABLES)):
+        results = evaluate_query_rules(spark, rules)
     rows = [(rid, r.violation_count if r.status != ERROR else None, r.status) for rid, r in sorted(results.items())]
     return spark.createDataFrame(rows, "rule_id string, violation_count bigint, status string")
 

@@ -15,6 +15,7 @@ never stops a later step.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from sieve.config import DEFAULT_AS_OF, REGISTRY_SEED_CUTOFF, SOURCE_TABLES, run_id_for
 from sieve.functions.times import ts_literal
 from sieve.operators import alerts
+from sieve.operators.increments import FileResults
 from sieve.operators.logs import (
     ACKS_LOG,
     CAST_FAILURES_LOG,
@@ -140,7 +142,7 @@ def _deliver(store: LogStore, digests: DataFrame, sender: Callable[[str], None]
 def quality_run_outcome(
     spark: SparkSession,
     raw: dict[str, DataFrame],
-    config: DataFrame,
+    config: DataFrame | None,
     store: LogStore,
     as_of: str = DEFAULT_AS_OF,
     run_id: str | None = None,
@@ -149,6 +151,7 @@ def quality_run_outcome(
     cutoff: str = REGISTRY_SEED_CUTOFF,
     registry: DataFrame | None = None,
     settings: Settings | None = None,
+    file_results: FileResults | None = None,
 ) -> CheckOutcome:
     """One hourly run over staged tables ``raw``, with the shipped specs or those of ``settings``.
 
@@ -158,7 +161,8 @@ def quality_run_outcome(
     ensure_utc(spark)
     run_id = run_id or run_id_for(as_of)
     rules = rules_from_registry(registry if registry is not None else current_registry(config, cutoff))
-    outcome = run_checks(spark, raw, rules, as_of=as_of, **(settings.checks() if settings else {}))
+    known = settings.checks() if settings else {}
+    outcome = run_checks(spark, raw, rules, as_of=as_of, suspects=store.broken_rules(), file_results=file_results, **known)
     steps = [
         (FRESHNESS_LOG, lambda: _stamp(outcome.freshness, run_id, as_of)),
         (COMPLETENESS_LOG, lambda: _stamp(outcome.completeness, run_id, as_of)),
@@ -218,6 +222,28 @@ def configured_quality_run(
     return outcome.rules.drop("error")
 
 
+def incremental_quality_run(
+    spark: SparkSession,
+    sources: dict[str, DataFrame],
+    registry: DataFrame,
+    store: LogStore,
+    settings: Settings,
+    as_of: str = DEFAULT_AS_OF,
+    run_id: str | None = None,
+    sender: Callable[[str], None] | None = None,
+) -> CheckOutcome:
+    """A quality run that scans only files new or changed since the last one with this ``store``.
+
+    The results equal those of a full run. Query rules judge whole tables and
+    are always run.
+    """
+    kept = FileResults(spark, os.path.join(store.root, "file_results"), settings.reading())
+    return quality_run_outcome(
+        spark, settings.views(sources), None, store, as_of, run_id, sender, registry=registry, settings=settings,
+        file_results=kept,
+    )
+
+
 def quality_run_replay(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, state_dir: str | None = None
 ) -> DataFrame:
@@ -274,7 +300,7 @@ def _rule_run(spark: SparkSession, folder: str, store: LogStore, as_of: str) ->
     rules = rules_from_registry(current_registry(read_table(spark, folder, "dq_rule_config"), REGISTRY_SEED_CUTOFF))
     outcome = run_checks(
         spark, read_tables(spark, folder, SOURCE_TABLES), rules, as_of=as_of, freshness_specs=(),
-        completeness_specs=(), count_rows=False, count_cast_failures=False,
+        completeness_specs=(), count_rows=False, count_cast_failures=False, suspects=store.broken_rules(),
     )
     store.append(RULE_ERRORS_LOG, error_rows(outcome, spark, run_id, as_of))
     store.append(VIOLATIONS_LOG, violation_rows(outcome, spark, run_id, as_of))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,18 @@ class Settings:
             "completeness_specs": self.completeness,
         }
 
+    def reading(self) -> dict[str, str]:
+        """Per table, everything that decides how its rows and text are read."""
+        return {
+            name: json.dumps([table, sorted(self.overlay.get(name, ()))], sort_keys=True) for name, table in self.tables.items()
+        }
+
     def read(self, spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         """The configured tables of ``folder``; those whose source is absent are left out."""
-        sources = read_tables(spark, folder, {t.get("from", name) for name, t in self.tables.items()}, required=False)
+        return self.views(read_tables(spark, folder, {t.get("from", name) for name, t in self.tables.items()}, required=False))
+
+    def views(self, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The configured tables, made from the given source tables."""
         found = {}
         for name, table in self.tables.items():
             df = sources.get(table.get("from", name))

@@ -13,10 +13,9 @@ from sieve.session import ensure_utc, scratch_dir
 from sieve.sources.tables import read_table
 from sieve.streaming.monitors import (
     freshness_from_latest,
+    count_rules,
     latest_result,
     latest_time_stream,
-    rule_count_stream,
-    rule_counts_long,
     run_to_completion,
     source_stream,
     table_stream,
@@ -27,11 +26,12 @@ TABLE = "customer_transactions"
 
 def _arriving(
     spark: SparkSession, folder: str, table: str, file_glob: str | None, files_per_batch: int | None
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """The table as a stream, and as it is now."""
     if file_glob is None:
-        return table_stream(spark, folder, table, files_per_batch)
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    return source_stream(spark, folder, schema, file_glob, files_per_batch)
+        return table_stream(spark, folder, table, files_per_batch), read_table(spark, folder, table)
+    whole = spark.read.option("pathGlobFilter", file_glob).parquet(folder)
+    return source_stream(spark, folder, whole.schema, file_glob, files_per_batch), whole
 
 
 def transaction_rule_counts(
@@ -48,20 +48,15 @@ def transaction_rule_counts(
     ``folder`` holds ``table`` as ``<table>.parquet``, a file or a folder that
     receives files, or receives its files matching ``file_glob``; the rule registry is read from
     ``rules_folder`` (default: ``folder``). Resuming with the same
-    ``state_dir`` continues from the last committed micro-batch.
+    ``state_dir`` continues from the last committed micro-batch, also after
+    rules were added or changed.
     """
     ensure_utc(spark)
     state_dir = state_dir or scratch_dir(spark, "stream-rules")
     config = read_table(spark, rules_folder or folder, "dq_rule_config")
-    rules = [
-        r
-        for r in rules_from_registry(current_registry(config, REGISTRY_SEED_CUTOFF))
-        if r.predicate is not None and r.table_name == table
-    ]
-    stream = _arriving(spark, folder, table, file_glob, files_per_batch)
-    result = os.path.join(state_dir, "result")
-    run_to_completion(rule_count_stream(stream, table, rules), os.path.join(state_dir, "checkpoint"), result)
-    return rule_counts_long(latest_result(spark, result), [r.rule_id for r in rules])
+    rules = rules_from_registry(current_registry(config, REGISTRY_SEED_CUTOFF))
+    stream, whole = _arriving(spark, folder, table, file_glob, files_per_batch)
+    return count_rules(stream, whole, table, rules, state_dir)
 
 
 def streaming_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +77,7 @@ def transaction_freshness(
     ensure_utc(spark)
     state_dir = state_dir or scratch_dir(spark, "stream-fresh")
     spec = next(s for s in FRESHNESS_SPECS if s.table == table)
-    stream = _arriving(spark, folder, table, file_glob, files_per_batch)
+    stream, _ = _arriving(spark, folder, table, file_glob, files_per_batch)
     result = os.path.join(state_dir, "result")
     run_to_completion(
         latest_time_stream(stream, table, spec.column), os.path.join(state_dir, "checkpoint"), result

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from sieve.functions.times import parse_timestamp
-from sieve.operators import logs
+from sieve.operators import logs, scan
+from sieve.operators import rules as rules_module
 from sieve.operators.rules import Rule, evaluate_rules
 from sieve.plans.runs import send_alerts
 from sieve.streaming.jobs import transaction_freshness
@@ -53,3 +54,38 @@ def test_streams_a_table_of_many_files(spark, scratch):
     rows.repartition(4).write.parquet(os.path.join(scratch, "customer_transactions.parquet"))
     found = transaction_freshness(spark, scratch, as_of="2024-12-31 10:30:00").first()
     assert found.delay_minutes == 30
+
+
+def test_the_callers_views_come_back(spark):
+    spark.range(3).createOrReplaceTempView("things")
+    results, _ = evaluate_rules(spark, {"things": spark.range(7), "more": spark.range(2)}, [
+        _rule("q", sql="SELECT count(*) FROM things"), _rule("p", "id > (SELECT max(id) FROM more)"),
+    ])
+    assert (results["q"].violation_count, results["p"].violation_count) == (7, 5)
+    assert spark.table("things").count() == 3 and not spark.catalog.tableExists("more")
+    spark.catalog.dropTempView("things")
+
+
+def test_query_rules_of_one_table_share_a_scan(spark, scratch):
+    spark.range(9).write.parquet(os.path.join(scratch, "things"))
+    things = spark.read.parquet(os.path.join(scratch, "things"))
+    with rules_module.table_views(spark, {"things": things}):
+        queries = ["SELECT count(*) - count(DISTINCT id) FROM things", "SELECT sum(id) FROM things", "SELECT max(id), 1 FROM things"]
+        frames = [rules_module._query_frame(spark, _rule(q, sql=q)) for q in queries]
+        plan = spark.range(1).select(*[f.scalar() for f in frames])
+        assert [cell["count"] for cell in plan.collect()[0]] == [0, 36, 8]
+        # The first subquery computes all three cells.
+        assert "ReusedSubquery" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_rule_known_to_fail_is_not_searched_for(spark, monkeypatch):
+    tried = []
+    monkeypatch.setattr(scan, "_long_form", lambda df, ms, form=scan._long_form: tried.append(len(ms)) or form(df, ms))
+    rules = [_rule(f"r{i}", f"n > {i}") for i in range(8)] + [_rule("bad", "1 / (n - n) > 0")]
+    things = {"things": spark.range(10).withColumnRenamed("id", "n")}
+    first, _ = evaluate_rules(spark, things, rules)
+    assert len(tried) > 3 and first["bad"].status == "ERROR"
+    tried.clear()
+    second, _ = evaluate_rules(spark, things, rules, suspects={"bad"})
+    assert sorted(tried) == [1, 8]
+    assert {k: r.violation_count for k, r in first.items()} == {k: r.violation_count for k, r in second.items()}

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sieve.operators.rulepack import COALESCED_AMOUNT_RULE, SHIPPED_RULES
@@ -23,30 +24,51 @@ def _input(spark):
     return spark.createDataFrame(rows, "transaction_id string, customer_id string, transaction_date string, amount string")
 
 
-def test_rule_counts_survive_restarts(spark, scratch):
+def _counts(spark, folder, schema, rules, state):
+    stream = monitors.source_stream(spark, folder, schema, files_per_batch=1)
+    found = monitors.count_rules(stream, spark.read.schema(schema).parquet(folder), TABLE, rules, state)
+    return {r.rule_id: r.violation_count for r in found.collect()}
+
+
+def _batch_counts(spark, folder, rules):
+    everything = typed_view(spark.read.parquet(folder), TABLE)
+    return {r.rule_id: count_where(everything, r.predicate).first()[0] for r in rules}
+
+
+def test_rule_counts_survive_restarts(spark, scratch, monkeypatch):
     data = _input(spark)
-    folder = os.path.join(scratch, "incoming")
+    folder, state = os.path.join(scratch, "incoming"), os.path.join(scratch, "state")
     for part in range(4):
         data.where(F.col("transaction_id").cast("int") % 4 == part).coalesce(1).write.mode("append").parquet(folder)
     rules = [r for r in SHIPPED_RULES if r.table_name == TABLE] + [COALESCED_AMOUNT_RULE]
-    ckpt, result = os.path.join(scratch, "ckpt"), os.path.join(scratch, "result")
-    stream = monitors.source_stream(spark, folder, data.schema, files_per_batch=1)
-    agg = monitors.rule_count_stream(stream, TABLE, rules)
-    query = (agg.writeStream.outputMode("complete").option("checkpointLocation", ckpt)
-             .foreachBatch(monitors._overwrite_sink(result)).trigger(processingTime="0 seconds").start())
-    query.processAllAvailable()
-    query.stop()
+    done = []
+
+    def stops_in_the_third_batch(*args, count=monitors._counts_per_file):
+        done.append(1)
+        if len(done) == 3:
+            raise RuntimeError("stopped")
+        return count(*args)
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(monitors, "_counts_per_file", stops_in_the_third_batch)
+        with pytest.raises(Exception, match="stopped"):
+            _counts(spark, folder, data.schema, rules, state)
     # More data arrives while stopped; the restarted query continues from its checkpoint.
     data.limit(30).coalesce(1).write.mode("append").parquet(folder)
-    monitors.run_to_completion(
-        monitors.rule_count_stream(monitors.source_stream(spark, folder, data.schema, files_per_batch=1), TABLE, rules),
-        ckpt, result,
-    )
-    got = {r.rule_id: r.violation_count for r in monitors.rule_counts_long(
-        monitors.latest_result(spark, result), [r.rule_id for r in rules]).collect()}
-    everything = spark.read.parquet(folder)
-    want = {r.rule_id: count_where(typed_view(everything, TABLE), r.predicate).first()[0] for r in rules}
-    assert got == want and want["R001"] > 0
+    got = _counts(spark, folder, data.schema, rules, state)
+    assert got == _batch_counts(spark, folder, rules) and got["R001"] > 0
+
+
+def test_rules_added_and_old_files_between_restarts(spark, scratch):
+    data = _input(spark)
+    folder, state = os.path.join(scratch, "incoming"), os.path.join(scratch, "state")
+    rules = [r for r in SHIPPED_RULES if r.table_name == TABLE]
+    data.coalesce(1).write.parquet(folder)
+    assert _counts(spark, folder, data.schema, rules[:1], state) == _batch_counts(spark, folder, rules[:1])
+    data.limit(40).coalesce(1).write.mode("append").parquet(folder)
+    newest = max((os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet")), key=os.path.getmtime)
+    os.utime(newest, (1_600_000_000, 1_600_000_000))
+    assert _counts(spark, folder, data.schema, rules, state) == _batch_counts(spark, folder, rules)
 
 
 def test_streamed_freshness_equals_batch(spark, scratch):
