@@ -218,12 +218,12 @@ class LogStore:
         )
 
     def broken_rules(self) -> set[str]:
-        """Ids of the rules that could not be evaluated on the newest day with such rules."""
-        if not self._written(RULE_ERRORS_LOG):
+        """Ids of the rules that the newest run with such rules could not evaluate."""
+        if not self.exists(RULE_ERRORS_LOG):
             return set()
-        errors = self.read(RULE_ERRORS_LOG)
-        newest = errors.agg(F.max("check_date")).first()[0]
-        return {r["rule_id"] for r in errors.where(F.col("check_date") == newest).select("rule_id").distinct().collect()}
+        per_run = self.read(RULE_ERRORS_LOG).groupBy("check_date", "run_id").agg(F.collect_set("rule_id").alias("rules"))
+        newest = per_run.orderBy(F.desc_nulls_last("check_date"), F.desc("run_id")).first()
+        return set(newest["rules"]) if newest else set()
 
     def violations_view(self) -> DataFrame:
         """The violation log with ``alert_sent`` true for stored or acknowledged rows.

@@ -121,8 +121,7 @@ def _query_frame(spark: SparkSession, rule: Rule) -> DataFrame:
 def _first_cells(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str, tuple[object, str | None]]:
     """The first cell of each query and what went wrong, if anything.
 
-    All queries are one statement. If it fails, each half is tried again until
-    the broken query stands alone.
+    All queries are one statement. If it fails, each query is run on its own.
     """
     if not frames:
         return {}
@@ -132,9 +131,11 @@ def _first_cells(spark: SparkSession, frames: dict[str, DataFrame]) -> dict[str,
     except Exception as exc:
         if len(frames) == 1:
             return {next(iter(frames)): (None, error_text(exc))}
-    items = list(frames.items())
-    middle = len(items) // 2
-    return _first_cells(spark, dict(items[:middle])) | _first_cells(spark, dict(items[middle:]))
+    found = {}
+    with ThreadPoolExecutor(max_workers=min(8, len(frames))) as pool:
+        for one in pool.map(lambda item: _first_cells(spark, dict([item])), frames.items()):
+            found |= one
+    return found
 
 
 def evaluate_query_rules(

@@ -121,14 +121,38 @@ def dashboard_results(
     }
 
 
+#: Results that grow with the logs; the others have at most a few rows per table, rule or day.
+UNBOUNDED = ("outstanding_violations",)
+
+
+def write_results(spark: SparkSession, results: dict[str, DataFrame], base: str) -> DataFrame:
+    """Store each result as a table under the new folder ``base``, as concurrent Spark jobs.
+
+    Returns one row per result: its name, row count (observed while writing) and path.
+    """
+
+    def write(item):
+        name, df = item
+        path = os.path.join(base, name)
+        rows = Observation(f"dashboard_{name}_{uuid.uuid4().hex[:8]}")
+        observed = df.observe(rows, F.count(F.lit(1)).alias("n"))
+        (observed if name in UNBOUNDED else observed.coalesce(1)).write.mode("errorifexists").parquet(path)
+        return name, int(rows.get["n"]), path
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = list(pool.map(write, results.items()))
+    return spark.createDataFrame(written, "result_name string, row_count bigint, path string").orderBy(
+        F.col("result_name")
+    )
+
+
 def dashboard_refresh(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Recompute all eleven dashboard results and store each as a table.
 
     The results go to a new folder under ``out_dir`` (one per refresh, so a
-    reader never sees a half-written refresh), written as concurrent Spark
-    jobs with row counts observed while writing. Returns one row per result:
+    reader never sees a half-written refresh). Returns one row per result:
     its name, row count and path.
     """
     base = os.path.join(out_dir, f"refresh-{uuid.uuid4().hex[:12]}") if out_dir else scratch_dir(spark, "dashboard")
@@ -140,19 +164,7 @@ def dashboard_refresh(
         registry,
         as_of,
     )
-
-    def write(item):
-        name, df = item
-        path = os.path.join(base, name)
-        rows = Observation(f"dashboard_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(rows, F.count(F.lit(1)).alias("n")).coalesce(1).write.mode("errorifexists").parquet(path)
-        return name, int(rows.get["n"]), path
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        written = list(pool.map(write, results.items()))
-    return spark.createDataFrame(written, "result_name string, row_count bigint, path string").orderBy(
-        F.col("result_name")
-    )
+    return write_results(spark, results, base)
 
 
 # Expected results as SQL (DuckDB) for the dashboard queries at the default report time.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sieve.config import DEFAULT_AS_OF, REGISTRY_SEED_CUTOFF, SOURCE_TABLES
 from sieve.functions.times import ts_literal
 from sieve.operators import integrity
+from sieve.operators.logs import LogStore
 from sieve.operators.registry import RegistryStore, batches, current_registry, registry_path, seed, upsert
 from sieve.operators.rulepack import shipped_rule
 from sieve.operators.rules import ERROR, FAIL, count_where, evaluate_query_rules, rules_from_registry, table_views
@@ -81,7 +82,7 @@ def evaluate_registry(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
     raw = read_tables(spark, folder, SOURCE_TABLES)
     return run_checks(
         spark, raw, rules, as_of=as_of, freshness_specs=(), completeness_specs=(),
-        count_rows=False, count_cast_failures=False,
+        count_rows=False, count_cast_failures=False, suspects=LogStore(spark, folder).broken_rules(),
     )
 
 
@@ -110,7 +111,7 @@ def sql_rule(spark: SparkSession, folder: str) -> DataFrame:
     """Free-form rule queries: the first cell of each query's first row is its count."""
     rules = [r for r in rules_from_registry(registry_rules(spark, folder)) if r.predicate is None]
     with table_views(spark, typed_views(spark, folder, SOURCE_TABLES)):
-        results = evaluate_query_rules(spark, rules)
+        results = evaluate_query_rules(spark, rules, LogStore(spark, folder).broken_rules())
     rows = [(rid, r.violation_count if r.status != ERROR else None, r.status) for rid, r in sorted(results.items())]
     return spark.createDataFrame(rows, "rule_id string, violation_count bigint, status string")
 

@@ -53,7 +53,7 @@ class RunInterrupted(RuntimeError):
 
 
 def open_store(
-    spark: SparkSession, folder: str | None, state_dir: str | None, logs: Iterable[str] = HISTORY_LOGS
+    spark: SparkSession, folder: str | None, state_dir: str | None, logs: Iterable[str] = (*HISTORY_LOGS, RULE_ERRORS_LOG)
 ) -> LogStore:
     """The state folder, with ``folder``'s log tables (where present) as read-only history.
 
@@ -291,7 +291,7 @@ def rule_run(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, state_dir: str | None = None
 ) -> DataFrame:
     """Evaluate the current registry once; append and return this run's violation rows."""
-    store = open_store(spark, folder, state_dir, logs=(VIOLATIONS_LOG,))
+    store = open_store(spark, folder, state_dir, logs=(VIOLATIONS_LOG, RULE_ERRORS_LOG))
     return _rule_run(spark, folder, store, as_of)
 
 
@@ -311,7 +311,7 @@ def violation_log_append(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, state_dir: str | None = None
 ) -> DataFrame:
     """The violation log after appending one run's violated rules."""
-    store = open_store(spark, folder, state_dir, logs=(VIOLATIONS_LOG,))
+    store = open_store(spark, folder, state_dir, logs=(VIOLATIONS_LOG, RULE_ERRORS_LOG))
     _rule_run(spark, folder, store, as_of)
     return store.read(VIOLATIONS_LOG)
 

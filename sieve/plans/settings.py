@@ -1,10 +1,13 @@
 """A quality deployment described by a settings file.
 
-The file is JSON with four parts. ``tables`` names the tables to check; each
+The file is JSON with these parts. ``tables`` names the tables to check; each
 may say which source table it comes ``from``, which ``columns`` it takes or
 goes ``without``, a ``where`` condition on its rows, and whether it arrived as
 ``csv``. ``types`` declares INTEGER and REAL columns per table, which rules
-read as numbers. ``freshness`` and ``completeness`` list the specs.
+read as numbers. ``freshness`` and ``completeness`` list the specs. Where the
+tables are loaded from files, ``sources`` says which: ``csv`` maps source
+tables to exports, and all others come from the first of ``databases`` that
+has them.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ class Settings:
     overlay: dict[str, tuple[str, ...]]
     freshness: tuple[FreshnessSpec, ...]
     completeness: tuple[CompletenessSpec, ...]
+    csv_files: dict[str, str]
+    databases: tuple[str, ...]
 
     @property
     def csv_tables(self) -> frozenset[str]:
@@ -82,4 +87,6 @@ def load_settings(spark: SparkSession, path: str = SHIPPED_SETTINGS) -> Settings
         numeric,
         tuple(FreshnessSpec(**spec) for spec in declared.get("freshness", ())),
         tuple(CompletenessSpec(**spec) for spec in declared.get("completeness", ())),
+        declared.get("sources", {}).get("csv", {}),
+        tuple(declared.get("sources", {}).get("databases", ())),
     )

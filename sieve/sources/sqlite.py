@@ -2,8 +2,10 @@
 
 A table is split into contiguous ``rowid`` ranges, one Spark partition each,
 so a large table is read by many tasks at once. Every value arrives as text
-(or null). The database file must be on storage that every executor can
-read. A free-form query has no split key and is read as one partition.
+(or null). The path names one database file or a folder of them; a table is
+then the rows of all files that have it. Files must be on storage that every
+executor can read. A free-form query has no split key and is read as one
+partition, from one file.
 
 Usage::
 
@@ -14,6 +16,8 @@ Usage::
 
 from __future__ import annotations
 
+import glob
+import os
 import sqlite3
 from dataclasses import dataclass
 
@@ -32,13 +36,29 @@ def _connect(path: str) -> sqlite3.Connection:
     return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
 
 
+def _files(path: str) -> list[str]:
+    return sorted(glob.glob(os.path.join(glob.escape(path), "*.sqlite"))) if os.path.isdir(path) else [path]
+
+
+def _tables_of(file: str) -> set[str]:
+    with _connect(file) as conn:
+        rows = conn.execute("SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT LIKE 'sqlite_%'").fetchall()
+    return {r[0] for r in rows}
+
+
 def list_tables(path: str) -> list[str]:
     """The database's tables (not views or internal tables), by name."""
-    with _connect(path) as conn:
-        rows = conn.execute(
-            "SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT LIKE 'sqlite_%' ORDER BY name"
-        ).fetchall()
-    return [r[0] for r in rows]
+    return sorted(set().union(*map(_tables_of, _files(path))))
+
+
+def _files_with(path: str, table: str | None) -> list[str]:
+    """The files to read ``table`` (or a free-form query, if None) from."""
+    files = _files(path)
+    if len(files) == 1:
+        return files
+    if table is None:
+        raise ValueError(f"a free-form query needs one database file; {path} has {len(files)}")
+    return [f for f in files if table in _tables_of(f)]
 
 
 def _as_text(value):
@@ -60,8 +80,11 @@ def _has_rowid(conn, table: str) -> bool:
 
 @dataclass
 class RowidRange(InputPartition):
-    low: int
-    high: int
+    """Rows of one file from ``low`` to ``high``; all of them if both are None."""
+
+    file: str
+    low: int | None
+    high: int | None
 
 
 class SQLiteReader(DataSourceReader):
@@ -76,18 +99,25 @@ class SQLiteReader(DataSourceReader):
         self.columns = [f.name for f in schema.fields]
 
     def partitions(self):
+        files = _files_with(self.path, self.table)
         if self.query is not None:
-            return [RowidRange(0, -1)]
-        with _connect(self.path) as conn:
+            return [RowidRange(files[0], None, None)]
+        slices = -(-self.slices // max(1, len(files)))
+        return [part for file in files for part in self._ranges(file, slices)] or [RowidRange("", 0, -1)]
+
+    def _ranges(self, file: str, slices: int) -> list[RowidRange]:
+        with _connect(file) as conn:
             if not _has_rowid(conn, self.table):
-                return [RowidRange(None, None)]
+                return [RowidRange(file, None, None)]
             low, high = conn.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
         if low is None:
-            return [RowidRange(0, -1)]
-        step = max(1, -(-(high - low + 1) // self.slices))
-        return [RowidRange(lo, min(lo + step - 1, high)) for lo in range(low, high + 1, step)]
+            return []
+        step = max(1, -(-(high - low + 1) // slices))
+        return [RowidRange(file, lo, min(lo + step - 1, high)) for lo in range(low, high + 1, step)]
 
     def read(self, partition: RowidRange):
+        if not partition.file:
+            return
         cols = ", ".join(_quote(c) for c in self.columns)
         if self.query is not None:
             sql, args = f"SELECT {cols} FROM ({self.query})", ()
@@ -99,7 +129,7 @@ class SQLiteReader(DataSourceReader):
             args = () if whole else (partition.low, partition.high)
         import pyarrow as pa
 
-        with _connect(self.path) as conn:
+        with _connect(partition.file) as conn:
             cursor = conn.execute(sql, args)
             while True:
                 batch = cursor.fetchmany(10_000)
@@ -121,9 +151,9 @@ class SQLiteDataSource(DataSource):
         return "sqlite"
 
     def schema(self) -> StructType:
-        path = self.options["path"]
+        file = _files_with(self.options["path"], self.options.get("table"))[0]
         source = self.options.get("query") or f"SELECT * FROM {_quote(self.options['table'])}"
-        with _connect(path) as conn:
+        with _connect(file) as conn:
             cursor = conn.execute(f"SELECT * FROM ({source}) LIMIT 0")
             names = [d[0] for d in cursor.description]
         return StructType([StructField(n, StringType(), True) for n in names])
