@@ -15,16 +15,31 @@ from sieve.llm.store import keep
 from sieve.sources.tables import read_table
 
 
+#: Columns that a stage does not work on travel in one struct, so their names cannot clash with the stage's own.
+OTHERS = "_other_columns"
+
+
+def _narrow(docs: DataFrame, *needed: str) -> DataFrame:
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in needed]
+    return docs.select(*needed, F.struct(*(others or [F.lit(0)])).alias(OTHERS))
+
+
+def _whole(rows: DataFrame, docs: DataFrame, *needed: str) -> DataFrame:
+    """``rows`` with the columns of ``docs`` again."""
+    return rows.select(*[F.col(c) if c in needed else F.col(f"{OTHERS}.`{c}`") for c in docs.columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that no quality rule rejects."""
     # Written first: a filter pushed into the measures would compute them again.
-    judged = keep(quality.judge_quality(docs).select(*docs.columns, "kept"), "judged")
-    return judged.where("kept").drop("kept")
+    judged = keep(quality.judge_quality(_narrow(docs, "text")).select("text", OTHERS, "kept"), "judged")
+    return _whole(judged.where("kept"), docs, "text")
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that recur across documents."""
-    return _recounted(lines.drop_repeated_lines(docs).select(*docs.columns))
+    needed = ("doc_id", "text")
+    return _recounted(_whole(lines.drop_repeated_lines(_narrow(docs, *needed)), docs, *needed))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,18 +47,22 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Documents without an id come after all others and are told apart by their texts.
     """
+    needed = ("doc_id", "text")
+    rows = _narrow(docs, *needed)
     nameless = F.col("doc_id").isNull()
-    docs = docs.where(~nameless).union(docs.where(nameless).dropDuplicates(["text"]))
+    rows = rows.where(~nameless).union(rows.where(nameless).dropDuplicates(["text"]))
     key = F.struct(nameless.alias("nameless"), "doc_id", F.when(nameless, F.xxhash64("text")).alias("text_hash"))
-    keyed = docs.withColumn("key", key)
+    keyed = rows.withColumn("key", key)
     groups = simhash.near_duplicates(keyed, doc_id="key", shingle=3, distance=3)
     first = keep(groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct(), "kept-documents")
-    return keyed.join(first, "key", "left_semi").select(*docs.columns)
+    # The ids grow with the documents: the join is the same at every size.
+    return _whole(keyed.join(first.hint("merge"), "key", "left_semi"), docs, *needed)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix of sources: texts come up to twice, or in part, as their source's share needs."""
-    return _recounted(mixing.mixed_texts(docs))
+    needed = ("doc_id", "text", "source")
+    return _recounted(_whole(mixing.mixed_texts(_narrow(docs, *needed)), docs, *needed))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
