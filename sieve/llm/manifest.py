@@ -120,7 +120,7 @@ def write_manifest(docs: DataFrame, path: str, columns: Iterable[str], doc_id: s
 
     blocks, subroots = _forest(entries.select("tree", "at", F.col("leaf").alias("node")))
     ranked = with_position(subroots, [F.col("tree").asc()]).withColumn("at", F.col("position") - 1)
-    top, root = _forest(ranked.select(F.lit("").alias("tree"), "at", "node"))
+    top, root = _forest(keep(ranked.select(F.lit("").alias("tree"), "at", "node"), "manifest-subroots"))
     root = (root.first() or {"node": _digest_of_nothing(spark)})["node"]
     places = F.col("at") % BLOCK
     upper = ranked.select(F.col("tree").alias("of"), F.col("node").alias("subroot"), "at").join(
