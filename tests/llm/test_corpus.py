@@ -306,3 +306,19 @@ def test_scores_use_every_sequence_up_to_three_words(docs):
         own = texts[row.doc_id]
         wanted = sum(np.log10(chance(tuple(own[max(i - 2, 0) : i + 1]))) for i in range(len(own)))
         assert row.score == pytest.approx(wanted, rel=1e-5)
+
+
+def test_stages_keep_columns_with_names_of_their_own(spark):
+    # Made-up documents whose extra columns are named like helpers of the stages.
+    rng = random.Random(4)
+    names = ["kept", "lines", "_id", "key", "shard", "start", "ring", "rounds", "size", "bits", "a.b"]
+    text = lambda: "\n".join(" ".join(_letters(rng) for _ in range(30)) for _ in range(4))
+    rows = [(i, text(), "en", f"s{i % 2}", 0, *[f"{n} {i}" for n in names]) for i in range(12)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns, name
+        docs = spark.createDataFrame(found.collect(), schema)
+        assert docs.count() >= 12, name
+        assert all(r[5 + i] == f"{n} {r.doc_id}" for r in docs.collect() for i, n in enumerate(names)), name
