@@ -1,14 +1,21 @@
-"""Scoring texts with a model of word sequences kept in Elias-Fano coded levels.
-
-The first level holds all words, each further one the sequences that are one
-word longer. A level is a rising sequence of 64-bit keys. Elias-Fano coding
-stores each key in a few bits and still finds one in place: its upper bits name
-a bucket, in which the lower bits are searched. Spark sorts the counts by key,
-and every partition writes one part of a level.
-
-Each key carries the log probability it adds to a text, so a text's score is
-the sum over its keys. The keys of the texts are dealt out by part: a task opens
-the parts it needs, never the whole model, and Spark adds up the sums.
+"""Scoring texts with a trie of word sequences in Elias-Fano coded levels.
+
+The model knows every sequence of one to three words of its training texts.
+
+* Frequent words have small numbers; the vocabulary is limited to WORDS of
+  them, so every task can hold it. All other words share one number within
+  sequences, and their own counts settle how likely each of them is.
+* Only sequences of three are counted, as one long each. What a pair of words
+  was followed by is summed up from them.
+* The trie is cut into parts by its pairs. A part holds the pairs in rising order
+  and, for each, the words seen after it. Elias-Fano coding splits a follower
+  into its pair's place, which becomes the pointer from pair to followers, and
+  its word, which is searched for among the followers of that pair alone.
+* Probabilities are stored in two bytes each.
+
+Texts are scored where the model lies: their sequences are dealt out by part, a
+task opens one part, and only what it does not know goes on to the part of the
+shorter sequence.
 """
 
 from __future__ import annotations
@@ -29,41 +36,32 @@ from sieve.llm.store import keep
 from sieve.session import scratch_dir, ship_package
 from sieve.sources.tables import read_table
 
-END = xxhash.xxh3_64_intdigest(b"\n")  # no word holds a line feed
-#: Words of the longest sequences.
-ORDER = 3
+#: Words with numbers of their own; a number has BITS bits.
+WORDS, BITS = 1 << 20, 21
+MASK = np.uint64((1 << BITS) - 1)
+#: Numbers of a text's end, of the two places before its first word, and of all words without a number.
+END, BEFORE, START, OTHER, FIRST_WORD = range(5)
+END_HASH = xxhash.xxh3_64_intdigest(b"\n")  # no word holds a line feed
 #: What each sequence gives up to words not seen after its first ones.
 DISCOUNT = 0.75
-#: What is added up for each text.
-SUMS = ("copies", "n_tokens", "n_known", "base_score", "score")
+#: Steps in which the logarithm of a probability is stored, per power of ten.
+STEPS = 4096
 #: Bits of the upper part between two stored places.
 BLOCK = 64
-#: Bytes of text whose tokens are looked up together.
+#: Bytes of text that are worked on together.
 CHUNK_BYTES = 4 << 20
+#: Words of training text per part of the model, once there are more of them than shuffle partitions take.
+PART_WORDS = 1 << 24
+#: Sequences of a part that are gathered before equal ones are added up.
+MERGE = 1 << 22
+
+QUERY = "chunk long, place int, part int, length int, rows binary, keys binary, sums binary"
 
 
 def tokens(text: bytes | None) -> np.ndarray:
     """64-bit hashes of a text's words, lower-cased in A-Z, and of its end."""
     found = [xxhash.xxh3_64_intdigest(word) for word in (text or b"").lower().split()]
-    return np.array([*found, END], dtype=np.uint64)
-
-
-def grams(texts: pd.Series) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(length, row, key, before, after) of all word sequences, one length after the other.
-
-    ``before`` and ``after`` are the keys without the last and the first word.
-    """
-    found = [tokens(text) for text in texts]
-    row = np.repeat(np.arange(len(found)), [len(t) for t in found])
-    key = last = np.concatenate(found)
-    yield 1, row, key, key, key
-    for length in range(2, ORDER + 1):
-        same = row[1:] == row[:-1]
-        before, after, last, row = key[:-1][same], key[1:][same], last[1:][same], row[1:][same]
-        key = before * np.uint64(0x9E3779B97F4A7C15) + last
-        key = (key ^ key >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        key ^= key >> np.uint64(32)
-        yield length, row, key, before, after
+    return np.array([*found, END_HASH], dtype=np.uint64)
 
 
 def _signed(keys: np.ndarray) -> np.ndarray:
@@ -71,6 +69,10 @@ def _signed(keys: np.ndarray) -> np.ndarray:
     return (keys ^ np.uint64(1 << 63)).view(np.int64)
 
 
+def _unsigned(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint64) ^ np.uint64(1 << 63)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """All first bytes, then all second ones and so on, which compresses well."""
     return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
@@ -81,6 +83,14 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def _pack_rising(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_rising(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
+
+
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows of ``batches`` in pieces of about CHUNK_BYTES of text, none empty."""
     for batch in batches:
@@ -89,14 +99,22 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield from (rows.reset_index(drop=True) for _, rows in batch.groupby(piece, sort=False))
 
 
+def _runs(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each value of sorted ``groups`` and where it stands."""
+    edges = np.r_[0, np.flatnonzero(np.diff(groups)) + 1, len(groups)]
+    return ((int(groups[a]), slice(a, b)) for a, b in zip(edges, edges[1:], strict=False) if a < b)
+
+
 class EliasFano:
     """A strictly rising sequence of unsigned 64-bit keys, searched in place."""
 
     @staticmethod
-    def parts(keys: np.ndarray) -> dict[str, np.ndarray]:
-        """The arrays that make up the code of ``keys``."""
-        first, n = keys[0], len(keys)
-        low = max(0, (int(keys[-1] - first) // n).bit_length() - 1)
+    def parts(keys: np.ndarray, low: int | None = None) -> dict[str, np.ndarray]:
+        """The arrays that make up the code of ``keys``, whose ``low`` lower bits are stored as they are."""
+        n = len(keys)
+        if low is None:
+            low = max(0, (int(keys[-1] - keys[0]) // n).bit_length() - 1)
+        first = keys[0] >> np.uint64(low) << np.uint64(low)
         upper = ((keys - first) >> np.uint64(low)).astype(np.int64)
         size = -(-(n + int(upper[-1]) + 2) // BLOCK) * BLOCK
         bits = np.zeros(size, dtype=np.uint8)
@@ -154,198 +172,377 @@ class EliasFano:
             found[which[same]] = at[same]
         return found
 
+class Vocabulary:
+    """The numbered words, what is known of each, and which part of the model a pair belongs to."""
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, ends: int, total: int, distinct: int, once: int, parts: int):
+        often = np.lexsort((hashes, -counts))
+        order = np.argsort(hashes[often])
+        self.hashes, self.numbers = hashes[often][order], order + FIRST_WORD
+        # Every training text has one end and one place before its first word.
+        self.counts = np.r_[ends, ends, ends, total - ends - counts.sum(), counts[often]].astype(np.int64)
+        self.unseen = max(once, 1) / max(total + 1, 2)
+        self.seen = (1 - self.unseen) / max(total, 1)
+        self.size = total + distinct + 1
+        chance = self.counts * self.seen
+        chance[OTHER] += self.unseen
+        self.chance = np.log10(np.where(chance > 0, chance, self.unseen))
+        self.base = np.log10((self.counts + 1) / self.size)
+        self.base[OTHER] = -np.log10(self.size)
+        self.left = np.zeros(len(self.counts))
+        self.parts = parts
+        self.share = (self.counts + 1) / (self.counts + 1).sum()
+        self.start = np.cumsum(self.share) - self.share
+
+    def number(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(hashes), OTHER)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.numbers[at], OTHER)
+
+    def part(self, pairs: np.ndarray) -> np.ndarray:
+        """The part of each pair. Were words independent, all parts would have equally many places."""
+        first, second = pairs >> np.uint64(BITS), pairs & MASK
+        spot = self.start[first] + self.share[first] * self.start[second]
+        return np.minimum((spot * self.parts).astype(np.int64), self.parts - 1)
+
+    def rare_part(self, hashes: np.ndarray) -> np.ndarray:
+        """The part that counts a word without a number."""
+        return ((hashes >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)).astype(np.int64)
+
+    def sequences(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(row, hash, number, key) of every word and end; the key joins it to the two words before."""
+        found = [tokens(text) for text in texts]
+        sizes = np.array([len(t) for t in found])
+        starts = np.cumsum(sizes) - sizes
+        hashes = np.concatenate(found)
+        last = self.number(hashes).astype(np.uint64)
+        last[starts + sizes - 1] = END
+        middle = np.roll(last, 1)
+        middle[starts] = START
+        first = np.roll(middle, 1)
+        first[starts] = BEFORE
+        key = (first << np.uint64(BITS) | middle) << np.uint64(BITS) | last
+        return np.repeat(np.arange(len(found)), sizes), hashes, last, key
+
+
+def _save(path: str, arrays: dict[str, np.ndarray]) -> None:
+    for name, array in arrays.items():
+        storage, root = _storage(f"{path}-{name}.npy")
+        storage.create_dir(os.path.dirname(root), recursive=True)
+        with storage.open_output_stream(root) as out:
+            np.save(out, array)
 
-def write_level(rows: DataFrame, values: list[str], folder: str) -> DataFrame:
-    """Write (key, values) as parts of one level; return (first, path, n) of each part.
 
-    ``n`` is how many places in the training texts a part stands for.
+def _load(path: str, name: str) -> np.ndarray:
+    from pyarrow import fs
 
-    Keys are signed longs that stand for unsigned ones with the top bit turned,
-    so both have the same order.
+    storage, root = _storage(f"{path}-{name}.npy")
+    if isinstance(storage, fs.LocalFileSystem):
+        return np.load(root, mmap_mode="r")
+    with storage.open_input_file(root) as file:
+        return np.load(file)
+
+
+def _code(chance: np.ndarray) -> np.ndarray:
+    return np.minimum(np.rint(-np.log10(chance) * STEPS), 65535).astype(np.uint16)
+
+
+def write_part(path: str, keys: np.ndarray, n: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Write the pairs and followers of rising ``keys``, seen ``n`` times each; return the pairs.
+
+    ``counts`` tells how often each numbered word occurs.
     """
+    pairs, first, own = np.unique(keys >> np.uint64(BITS), return_index=True, return_inverse=True)
+    places, followers = np.add.reduceat(n, first), np.diff(np.r_[first, len(keys)])
+    under = own.astype(np.uint64) << np.uint64(BITS) | keys & MASK
+    _save(f"{path}-pairs", EliasFano.parts(pairs))
+    _save(f"{path}-followers", EliasFano.parts(under, BITS))
+    values = {
+        "third": _code((n - DISCOUNT) / places[own]),
+        "second": _code((places - DISCOUNT) / counts[pairs >> np.uint64(BITS)]),
+        "left": _code(DISCOUNT * followers / places),
+    }
+    _save(path, values)
+    return pairs
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = pd.concat([batch for batch in batches if len(batch)] or [pd.DataFrame()])
-        if len(part):
-            keys = part["key"].to_numpy().view(np.uint64) ^ np.uint64(1 << 63)
-            path = f"{folder}/{TaskContext.get().partitionId():06d}-{TaskContext.get().taskAttemptId()}"
-            arrays = EliasFano.parts(keys) | {v: part[v].to_numpy(dtype=np.float32) for v in values}
-            for name, array in arrays.items():
-                storage, root = _storage(f"{path}-{name}.npy")
-                storage.create_dir(os.path.dirname(root), recursive=True)
-                with storage.open_output_stream(root) as out:
-                    np.save(out, array)
-            yield pd.DataFrame({"first": [part["key"].iloc[0]], "path": [path], "n": [part["n"].sum()]})
-
-    return rows.repartitionByRange("key").sortWithinPartitions("key").mapInPandas(write, "first long, path string, n long")
-
-
-@lru_cache(maxsize=4)
-def _part(path: str, values: tuple[str, ...]) -> tuple[EliasFano, dict[str, np.ndarray]]:
-    def load(name: str) -> np.ndarray:
-        from pyarrow import fs
 
-        storage, root = _storage(f"{path}-{name}.npy")
-        if isinstance(storage, fs.LocalFileSystem):
-            return np.load(root, mmap_mode="r")
-        with storage.open_input_file(root) as file:
-            return np.load(file)
+class Part:
+    """One part of the trie, opened in place."""
+
+    def __init__(self, path: str):
+        self.pairs, self.followers = _sequence(f"{path}-pairs"), _sequence(f"{path}-followers")
+        self.third, self.second, self.left = (_load(path, name) for name in ("third", "second", "left"))
 
-    return EliasFano({n: load(n) for n in ("head", "upper", "zeros", "lower")}), {v: load(v) for v in values}
+    def after_two(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which sequences are known, and the logarithm of their chance or of what their pair leaves to others."""
+        pair = self.pairs.find(keys >> np.uint64(BITS))
+        at = np.full(len(keys), -1)
+        known = np.flatnonzero(pair >= 0)
+        at[known] = self.followers.find(pair[known].astype(np.uint64) << np.uint64(BITS) | keys[known] & MASK)
+        value = np.zeros(len(keys))
+        value[known] = self.left[pair[known]]
+        value[at >= 0] = self.third[at[at >= 0]]
+        return at >= 0, value / -STEPS
 
+    def after_one(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which pairs are known, and the logarithm of their chance."""
+        at = self.pairs.find(pairs)
+        return at >= 0, np.where(at >= 0, self.second[at], 0) / -STEPS
 
-class Level:
-    """One level of the model: its parts by their first key, and how many tasks share each."""
 
-    def __init__(self, parts: list[tuple[int, str, int]], values: tuple[str, ...], tasks: int):
-        self.values = values
-        parts = sorted(parts)
-        self.paths = [path for _, path, _ in parts]
-        self.firsts = np.array([first for first, _, _ in parts], dtype=np.int64).view(np.uint64) ^ np.uint64(1 << 63)
-        every = sum(n for _, _, n in parts)
-        self.shares = [-(-n * tasks // every) for _, _, n in parts] or [1]
+def _sequence(path: str) -> EliasFano:
+    return EliasFano({name: _load(path, name) for name in ("head", "upper", "zeros", "lower")})
 
-    def look_up(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """Which ``keys`` the part has, and their values, 0 for others."""
-        if not self.paths:
-            return np.zeros(len(keys), dtype=bool), {v: np.zeros(len(keys)) for v in self.values}
-        sequence, values = _part(self.paths[part], self.values)
-        at = sequence.find(keys)
-        return at >= 0, {v: np.where(at < 0, 0, values[v][at].astype(float)) for v in self.values}
 
+@lru_cache(maxsize=2)
+def _part(path: str) -> Part:
+    return Part(path)
 
-def count_keys(docs: DataFrame, text: Column) -> DataFrame:
-    """(length, key, before, after, n): how often each word and each longer sequence occurs."""
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """(key, n): how often each word, and the end of a text, occurs."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _chunks(batches):
-            for length, _, keys, before, after in grams(batch["text"]):
-                keys, at, n = np.unique(keys, return_index=True, return_counts=True)
-                rest = {"before": _signed(before[at]), "after": _signed(after[at])}
-                yield pd.DataFrame({"length": length, "key": _signed(keys), **rest, "n": n})
+            keys, n = np.unique(np.concatenate([tokens(text) for text in batch["text"]]), return_counts=True)
+            yield pd.DataFrame({"key": _signed(keys), "n": n})
 
-    kinds = "length int, key long, before long, after long, n long"
-    counts = docs.select(text.cast("binary").alias("text")).mapInPandas(count, kinds)
-    return counts.groupBy("length", "key").agg(F.min("before").alias("before"), F.min("after").alias("after"), F.sum("n").alias("n"))
+    return docs.select("text").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _levels(counts: DataFrame, known: Column, base: Column) -> Iterator[DataFrame]:
-    """(key, n, chance, left, value, base) of each level.
+def number_words(words: DataFrame, parts: int | None = None, limit: int = WORDS) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of at most ``limit`` frequent words, and the counts of all others.
 
-    ``chance`` is the probability of a sequence's last word after the others,
-    ``left`` the share that the words seen after the sequence leave to others.
-    ``value`` is what the sequence adds to the log probability of a text: it
-    takes back what its shorter forms have added.
+    Words are taken by powers of two of their count, so those as frequent as each other stay together.
     """
-    of = lambda length: counts.where(F.col("length") == length)
-    below = None
-    for length in range(1, ORDER + 1):
-        if below is None:
-            rows = of(length).select("key", "n", known.alias("chance"), F.log10(known).alias("gain"))
-        else:
-            context = below.select(F.col("key").alias("before"), F.col("n").alias("places"), "left")
-            lower = F.col("left") * F.col("lower")
-            rows = (
-                of(length)
-                .join(context, "before")
-                .join(below.select(F.col("key").alias("after"), F.col("chance").alias("lower")), "after")
-                .withColumn("chance", (F.col("n") - DISCOUNT) / F.col("places") + lower)
-                .select("key", "n", "chance", (F.log10("chance") - F.log10(lower)).alias("gain"))
-            )
-        held = of(length + 1).groupBy(F.col("before").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("held"))
-        left = (F.col("n") - F.coalesce("held", F.lit(0.0))) / F.col("n")
-        rows = rows.join(held, "key", "left").withColumn("left", left)
-        value = (F.col("gain") + F.log10("left")).alias("value")
-        below = keep(rows.select("key", "n", "chance", "left", value, base.alias("base")), f"model-{length}")
-        yield below
-
-
-def score_texts(docs: DataFrame, training: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    end = F.col("key") == int(_signed(np.array([END_HASH], dtype=np.uint64))[0])
+    one = words.groupBy(end.alias("end"), F.length(F.bin("n")).alias("power"))
+    sizes = one.agg(F.count("*").alias("words"), F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once")).toPandas()
+    held = sizes[~sizes["end"]].sort_values("power", ascending=False)
+    fits = held["power"][held["words"].cumsum() <= limit]
+    least = 1 << int(fits.min() - 1) if len(fits) else 1 << 62
+    frequent = words.where(~end & (F.col("n") >= least)).toPandas()
+    total = int(sizes["n"].sum())
+    parts = parts or max(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // PART_WORDS)
+    vocabulary = Vocabulary(
+        _unsigned(frequent["key"].to_numpy(np.int64)),
+        frequent["n"].to_numpy(np.int64),
+        int(sizes["n"][sizes["end"]].sum()),
+        total,
+        int(sizes["words"].sum()),
+        int(sizes["once"].sum()),
+        parts,
+    )
+    return vocabulary, words.where(~end & (F.col("n") < least))
+
+
+def build_trie(docs: DataFrame, shared, folder: str) -> DataFrame:
+    """Write the trie of all texts; return (part, path, n) of its parts and (word, followers) within each.
+
+    ``shared`` is the broadcast vocabulary. A task adds up the sequences of one
+    part as they come, so it holds different ones only.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vocabulary = shared.value
+        for batch in _chunks(batches):
+            row, _, last, keys = vocabulary.sequences(batch["text"])
+            # The end follows itself once, so the last pair of a text is counted like all others.
+            after_end = (keys[last == END] & MASK << np.uint64(BITS) | np.uint64(END)) << np.uint64(BITS) | np.uint64(END)
+            keys, n = np.unique(np.r_[keys, after_end], return_counts=True)
+            part = vocabulary.part(keys >> np.uint64(BITS))
+            order = np.argsort(part, kind="stable")
+            part, keys, n = part[order], keys[order], n[order].astype(np.uint32)
+            blocks = [(p, _pack_rising(keys[at]), _pack(n[at])) for p, at in _runs(part)]
+            yield pd.DataFrame(blocks, columns=["part", "keys", "n"])
+
+    def merge(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(arrays) for arrays in zip(*found, strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        return keys[first], np.add.reduceat(n[order], first)
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found, waiting, part = [], 0, None
+        for batch in batches:
+            for block in batch.itertuples():
+                part = block.part
+                found.append((_unpack_rising(block.keys), _unpack(block.n, np.uint32).astype(np.int64)))
+                waiting += len(found[-1][0])
+                if waiting > max(MERGE, len(found[0][0])):
+                    found, waiting = [merge(found)], 0
+        if found:
+            keys, n = merge(found)
+            path = f"{folder}/{part:06d}-{TaskContext.get().taskAttemptId()}"
+            word, followers = np.unique(write_part(path, keys, n, shared.value.counts) >> np.uint64(BITS), return_counts=True)
+            yield pd.DataFrame({"part": [part], "path": [path], "n": [n.sum()], "word": [None], "followers": [None]})
+            yield pd.DataFrame({"part": part, "path": None, "n": None, "word": word.astype(np.int64), "followers": followers})
+
+    return (
+        docs.select("text")
+        .mapInPandas(count, "part int, keys binary, n binary")
+        .repartitionById(shared.value.parts, "part")
+        .mapInPandas(write, "part int, path string, n long, word long, followers long")
+    )
+
+
+def write_rare(rare: DataFrame, shared, folder: str) -> DataFrame:
+    """Write how often each word without a number occurs; return (part, path)."""
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(part=shared.value.rare_part(_unsigned(batch["key"].to_numpy(np.int64))))
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [batch for batch in batches if len(batch)]
+        if found:
+            rows = pd.concat(found).sort_values("key")
+            path = f"{folder}/rare-{rows['part'].iloc[0]:06d}-{TaskContext.get().taskAttemptId()}"
+            _save(path, EliasFano.parts(_unsigned(rows["key"].to_numpy(np.int64))) | {"n": rows["n"].to_numpy(np.int64)})
+            yield pd.DataFrame({"part": [rows["part"].iloc[0]], "path": [path]})
+
+    placed = rare.select("key", "n").mapInPandas(place, "key long, n long, part int")
+    return placed.repartitionById(shared.value.parts, "part").mapInPandas(write, "part int, path string")
+
+
+class Scorer:
+    """Deals texts out to the parts of the model and answers for each part."""
+
+    def __init__(self, shared, parts: dict[int, tuple[str, int]], rare: dict[int, str]):
+        self.shared, self.rare = shared, rare
+        self.paths = {part: path for part, (path, _) in parts.items()}
+        every = sum(n for _, n in parts.values())
+        # A part with many places, such as that of a very frequent pair, is shared by several tasks.
+        count = shared.value.parts
+        self.shares = np.array([max(1, -(-parts[p][1] * count // every)) if p in parts else 1 for p in range(count)])
+        self.first = np.cumsum(self.shares) - self.shares
+        self.places = int(self.shares.sum())
+
+    def _blocks(self, chunk: int, length: int, part: np.ndarray, row: np.ndarray, keys: np.ndarray, texts: int) -> list[tuple]:
+        order = np.lexsort((keys, part))
+        part, row, keys = part[order], row[order].astype(np.uint32), keys[order]
+        size = np.array([texts]).tobytes()
+        return [
+            (chunk, int(self.first[p] + chunk % self.shares[p]), p, length, _pack(row[at]), _pack_rising(keys[at]), size)
+            for p, at in _runs(part)
+        ]
+
+    def deal(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each chunk's ids with what the vocabulary tells, and its sequences by part."""
+        vocabulary, columns = self.shared.value, [c.split()[0] for c in QUERY.split(", ")]
+        unseen = np.log10(vocabulary.unseen) - vocabulary.chance[OTHER]
+        for number, batch in enumerate(_chunks(batches)):
+            chunk, size = (TaskContext.get().partitionId() << 32) + number, len(batch)
+            row, hashes, last, keys = vocabulary.sequences(batch["text"])
+            other = last == OTHER
+            known = ~other & (vocabulary.counts[last] > 0)
+            weights = (None, known, vocabulary.base[last], other * unseen)
+            sums = np.concatenate([np.bincount(row, w, size).astype(np.float64) for w in weights])
+            blocks = self._blocks(chunk, 3, vocabulary.part(keys >> np.uint64(BITS)), row, keys, size)
+            if self.rare:
+                blocks += self._blocks(chunk, 1, vocabulary.rare_part(hashes[other]), row[other], hashes[other], size)
+            home = pd.DataFrame([(chunk, chunk % self.places, 0, 0, None, None, sums.tobytes())], columns=columns)
+            home["ids"] = [batch["doc_id"].tolist()]
+            yield home
+            yield pd.DataFrame(blocks, columns=columns).assign(ids=None)
+
+    def answer(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sums per text for each block, and blocks of shorter sequences where longer ones are unknown."""
+        vocabulary = self.shared.value
+        for batch in batches:
+            done = batch["length"] == 0
+            yield batch[done]
+            rows = []
+            for block in batch[~done].itertuples():
+                size = int(np.frombuffer(block.sums, dtype=np.int64)[0])
+                row, every = _unpack(block.rows, np.uint32), _unpack_rising(block.keys)
+                keys, back = np.unique(every, return_inverse=True)
+                if block.length == 1:
+                    sums = self._rare(block.part, keys)
+                elif block.length == 3:
+                    known, value = _part(self.paths[block.part]).after_two(keys) if block.part in self.paths else _nothing(keys)
+                    sums, missed = [value], ~known[back]
+                    pairs = every[missed] & np.uint64((1 << 2 * BITS) - 1)
+                    rows += self._blocks(block.chunk, 2, vocabulary.part(pairs), row[missed], pairs, size)
+                else:
+                    known, value = _part(self.paths[block.part]).after_one(keys) if block.part in self.paths else _nothing(keys)
+                    single = vocabulary.left[keys >> np.uint64(BITS)] + vocabulary.chance[keys & MASK]
+                    sums = [np.where(known, value, single)]
+                sums = np.concatenate([np.bincount(row, s[back], size) for s in sums]).astype(np.float32)
+                rows.append((block.chunk, block.chunk % self.places, 0, 0, None, None, sums.tobytes()))
+            yield pd.DataFrame(rows, columns=[c for c in batch.columns if c != "ids"]).assign(ids=None)
+
+    def _rare(self, part: int, keys: np.ndarray) -> list[np.ndarray]:
+        """What to add for words without a number that training texts have: known words, base score and score."""
+        if part not in self.rare:
+            return [np.zeros(len(keys))] * 3
+        at = _sequence(self.rare[part]).find(keys)
+        n = np.where(at >= 0, _load(self.rare[part], "n")[at], 0)
+        score = np.log10(np.maximum(n, 1) * self.shared.value.seen / self.shared.value.unseen)
+        return [n > 0, np.log10(n + 1), np.where(n > 0, score, 0)]
+
+
+def _nothing(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.zeros(len(keys), dtype=bool), np.zeros(len(keys))
+
+
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """The sums of one chunk's texts from all parts."""
+    home = rows[rows["ids"].notna()].iloc[0]
+    size = len(home["ids"])
+    sums = np.frombuffer(home["sums"], dtype=np.float64).reshape(4, size).copy()
+    for found in rows["sums"][rows["ids"].isna()]:
+        found = np.frombuffer(found, dtype=np.float32).reshape(-1, size)
+        sums[4 - len(found) :] += found
+    whole = np.rint(sums[:2]).astype(np.int64)
+    return pd.DataFrame(
+        {"doc_id": home["ids"], "n_tokens": whole[0], "n_known": whole[1], "base_score": sums[2], "score": sums[3]}
+    )
+
+
+def score_texts(docs: DataFrame, training: Column, text: str = "text", doc_id: str = "doc_id", limit: int = WORDS) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) of every text.
 
     The model learns from the rows where ``training`` holds. ``base_score`` is
     the log10 probability under single words with one added to each count.
-    ``score`` is that of the whole model: a sequence's discounted share, plus
-    what its first words give up, spread by the sequence without the first word.
-    All words never seen count as one, with the share that words seen once have.
+    ``score`` is that of the whole model: a word has its discounted share after
+    the two words before it; if it was never seen there, what these leave to
+    others times its chance after one word, and so on. Chances after a sequence
+    add up to one at most. All words never seen count as one, with the share that
+    words seen once have. ``limit`` words at most have numbers of their own.
+
     A null text is empty and has its end as its only token; without training
-    rows the model knows no word.
+    rows the model knows no word. Rows that repeat an id each have their result.
+    ``docs`` must come in the same order when a lost task is run again, as rows
+    read from files do.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    counts = keep(count_keys(docs.where(training), F.coalesce(F.col(text), F.lit(""))), "word-counts")
-    total, distinct, once = counts.where("length = 1").agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    total = total or 0
-    unseen = max(once, 1) / max(total + 1, 2)
-    known = F.col("n") / max(total, 1) * (1 - unseen)
-    base = F.log10((F.col("n") + 1) / (total + distinct + 1))
+    body = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
+    learnt = docs.where(training).select(body)
+    vocabulary, rare = number_words(keep(count_words(learnt), "word-counts"), limit=limit)
     folder = scratch_dir(spark, "model")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    levels = []
-    for number, rows in enumerate(_levels(counts, known, base)):
-        values = ("value",) if number else ("value", "base")
-        parts = keep(write_level(rows.select("key", "n", *values), list(values), f"{folder}/{number}"), "model-parts")
-        levels.append(Level([tuple(r) for r in parts.collect()], values, tasks))
-
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _chunks(batches):
-            ids = batch[["row", "twin"]].to_numpy().tobytes()
-            for length, row, key, _, _ in grams(batch["text"]):
-                order = np.argsort(key)
-                key, row, level = key[order], row[order].astype(np.uint32), levels[length - 1]
-                edges = np.r_[0, np.searchsorted(key, level.firsts[1:]), len(key)]
-                blocks = [
-                    (length, part, int(batch["row"][0]) % level.shares[part], ids, _pack(row[a:b]), _pack(np.diff(key[a:b], prepend=np.uint64(0))))
-                    for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
-                    if a < b
-                ]
-                yield pd.DataFrame(blocks, columns=["length", "part", "share", "ids", "rows", "keys"])
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block in batch.itertuples():
-                ids = np.frombuffer(block.ids, dtype=np.int64).reshape(-1, 2)
-                row, every = _unpack(block.rows, np.uint32), np.cumsum(_unpack(block.keys, np.uint64), dtype=np.uint64)
-                keys, back = np.unique(every, return_inverse=True)
-                found, values = levels[block.length - 1].look_up(block.part, keys)
-                sums = {"score": values["value"]}
-                if block.length == 1:
-                    sums = {
-                        "copies": keys == END,
-                        "n_tokens": np.ones(len(keys)),
-                        "n_known": found,
-                        "base_score": np.where(found, values["base"], -np.log10(total + distinct + 1)),
-                        "score": np.where(found, values["value"], np.log10(unseen)),
-                    }
-                sums = {k: np.bincount(row, v[back], len(ids)) for k, v in sums.items()}
-                rows = pd.DataFrame({"row": ids[:, 0], "twin": ids[:, 1]} | dict.fromkeys(SUMS, 0.0) | sums)
-                yield rows[np.bincount(row, minlength=len(ids)) > 0]
-
-    body = F.coalesce(F.col(text), F.lit(""))
-    # Two hashes name a row; rows that repeat both id and text have one sum, shared by their number.
-    names = [F.xxhash64(F.col(doc_id), body).alias("row"), F.xxhash64(body, F.col(doc_id)).alias("twin")]
-    dealt = docs.select(*names, body.cast("binary").alias("text")).mapInPandas(
-        deal, "length int, part int, share int, ids binary, rows binary, keys binary"
-    )
-    sums = (
-        dealt.repartition(tasks, "length", "part", "share")
-        .mapInPandas(add_up, "row long, twin long, " + ", ".join(f"{k} double" for k in SUMS))
-        .groupBy("row", "twin")
-        .agg(*(F.sum(k).alias(k) for k in SUMS))
-    )
-    whole = lambda name: F.round(F.col(name) / F.col("copies")).cast("long").alias(name)
-    return (
-        docs.select(F.col(doc_id).alias("doc_id"), *names)
-        .join(sums, ["row", "twin"])
-        .select(
-            "doc_id",
-            whole("n_tokens"),
-            whole("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("base_score") / F.col("copies")).alias("base_score"),
-            (F.col("score") / F.col("copies")).alias("score"),
-        )
-    )
+    counts = spark.sparkContext.broadcast(vocabulary)
+    made = keep(build_trie(learnt, counts, folder), "model-parts")
+    parts = {r.part: (r.path, r.n) for r in made.where("path IS NOT NULL").collect()}
+    # One row per numbered word at most.
+    followed = made.where("word IS NOT NULL").groupBy("word").agg(F.sum("followers").alias("n")).toPandas()
+    word = followed["word"].to_numpy(np.int64)
+    vocabulary.left[word] = np.log10(DISCOUNT * followed["n"].to_numpy(np.int64) / vocabulary.counts[word])
+    rare_parts = {r.part: r.path for r in keep(write_rare(rare, counts, folder), "rare-words").collect()}
+    scorer = Scorer(spark.sparkContext.broadcast(vocabulary), parts, rare_parts)
+
+    kind = docs.select(F.col(doc_id)).schema[0].dataType.simpleString()
+    query = f"{QUERY}, ids array<{kind}>"
+    dealt = docs.select(F.col(doc_id).alias("doc_id"), body).mapInPandas(scorer.deal, query)
+    for _ in ("three words", "two words"):
+        dealt = dealt.repartitionById(scorer.places, "place").mapInPandas(scorer.answer, query)
+    result = f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double"
+    scores = dealt.select("chunk", "sums", "ids").groupBy("chunk").applyInPandas(_add_up, result)
+    train_tokens = F.lit(int(vocabulary.counts[[END, *range(OTHER, len(vocabulary.counts))]].sum())).cast("long")
+    return scores.select("doc_id", "n_tokens", "n_known", train_tokens.alias("train_tokens"), "base_score", "score")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

@@ -265,47 +265,58 @@ def test_trie_finds_its_keys_only():
     assert (level.find(keys) == np.arange(len(keys))).all() and (level.find(keys + np.uint64(1)) == -1).all()
 
 
-def test_a_part_is_read_without_the_others(scratch):
-    for name, array in (language_model.EliasFano.parts(np.array([5, 9], dtype=np.uint64)) | {"value": np.array([1.0, 2.0])}).items():
-        np.save(f"{scratch}/one-{name}.npy", array)
-    low = -(2**63)
-    level = language_model.Level([(low + 5, f"{scratch}/one", 30), (low + 10, f"{scratch}/missing", 10)], ("value",), 8)
-    found, values = level.look_up(0, np.array([5, 7, 9], dtype=np.uint64))
-    assert found.tolist() == [True, False, True] and values["value"].tolist() == [1, 0, 2] and level.shares == [6, 2]
-
-
-def test_model_counts_and_scores(docs, empty):
+def test_a_part_knows_what_follows_its_pairs(scratch):
+    key = lambda a, b, c: (a << 42) + (b << 21) + c
+    keys = np.array([key(5, 6, 4), key(5, 6, 7), key(5, 8, 7), key(9, 4, 4)], dtype=np.uint64)
+    counts = np.full(10, 20)
+    language_model.write_part(f"{scratch}/one", keys, np.array([3, 1, 2, 9]), counts)
+    part = language_model.Part(f"{scratch}/one")
+    known, value = part.after_two(np.array([key(5, 6, 4), key(5, 8, 4), key(9, 4, 4), key(4, 4, 4)], dtype=np.uint64))
+    assert known.tolist() == [True, False, True, False]
+    assert 10**value == pytest.approx([2.25 / 4, 0.75 / 2, 8.25 / 9, 1], rel=1e-3)
+    known, value = part.after_one(np.array([key(0, 5, 6), key(0, 6, 5)], dtype=np.uint64))
+    assert known.tolist() == [True, False] and 10 ** value[0] == pytest.approx(3.25 / 20, rel=1e-3)
+
+
+@pytest.mark.parametrize("limit", [language_model.WORDS, 12, 0])
+def test_model_counts_and_scores(docs, empty, limit):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
+    assert {r.n_known for r in language_model.score_texts(docs, F.lit(False)).collect()} == {0}
     tokens = lambda text: (text or "").encode().lower().split() + [b"\n"]
     texts = _texts()
     counts = Counter(w for i, t in enumerate(texts) if i % 3 for w in tokens(t))
     total = sum(counts.values())
-    for row in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect():
+    found = language_model.score_texts(docs, F.col("doc_id") % 3 != 0, limit=limit).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+    for row in found:
         own = tokens(texts[row.doc_id])
         base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
         assert (row.n_tokens, row.n_known) == (len(own), sum(w in counts for w in own))
-        assert row.train_tokens == total and row.base_score == pytest.approx(base) and row.score <= 0
+        assert row.train_tokens == total and row.base_score == pytest.approx(base, rel=1e-5) and row.score <= 0
 
 
 def test_scores_use_every_sequence_up_to_three_words(docs):
-    texts = [(t or "").encode().lower().split() + [b"\n"] for t in _texts()]
-    n = Counter(tuple(t[i : i + k]) for d, t in enumerate(texts) if d % 3 for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    texts = [["before", "start", *(t or "").encode().lower().split(), b"\n"] for t in _texts()]
+    learnt = [t for d, t in enumerate(texts) if d % 3]
+    n = Counter(tuple(t[i : i + k]) for t in learnt for k in (1, 2, 3) for i in range(len(t) - k + 1))
     followers = Counter(found[:-1] for found in n)
-    total = sum(v for k, v in n.items() if len(k) == 1)
-    unseen = max(sum(len(k) == 1 and v == 1 for k, v in n.items()), 1) / (total + 1)
-
-    def chance(words):
-        if len(words) == 1:
-            return n[words] / total * (1 - unseen) if n[words] else unseen
-        start, shorter = words[:-1], chance(words[1:])
-        if not n[start]:
-            return shorter
-        return (max(n[words] - 0.75, 0) + 0.75 * followers[start] * shorter) / n[start]
+    words = [v for k, v in n.items() if len(k) == 1 and k[0] not in ("before", "start")]
+    unseen = max(words.count(1), 1) / (sum(words) + 1)
+
+    def chance(words_before, word):
+        sequence = (*words_before, word)
+        if not words_before:
+            return n[sequence] / sum(words) * (1 - unseen) if n[sequence] else unseen
+        if n[sequence]:
+            return (n[sequence] - 0.75) / n[words_before]
+        left = 0.75 * followers[words_before] / n[words_before] if n[words_before] else 1
+        return left * chance(words_before[1:], word)
 
     for row in language_model.score_texts(docs, F.col("doc_id") % 3 != 0).collect():
         own = texts[row.doc_id]
-        wanted = sum(np.log10(chance(tuple(own[max(i - 2, 0) : i + 1]))) for i in range(len(own)))
-        assert row.score == pytest.approx(wanted, rel=1e-5)
+        wanted = sum(np.log10(chance(tuple(own[i - 2 : i]), own[i])) for i in range(2, len(own)))
+        # Each of up to three stored logarithms is rounded to a step.
+        assert row.score == pytest.approx(wanted, abs=len(own) / language_model.STEPS + 1e-4)
 
 
 def test_stages_keep_columns_with_names_of_their_own(spark):
