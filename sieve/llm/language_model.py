@@ -36,8 +36,9 @@ from sieve.llm.store import keep
 from sieve.session import scratch_dir, ship_package
 from sieve.sources.tables import read_table
 
-#: Words with numbers of their own; a number has BITS bits.
-WORDS, BITS = 1 << 20, 21
+#: A word's number has BITS bits, so at most WORDS words have one of their own.
+BITS = 16
+WORDS = (1 << BITS) - 5
 MASK = np.uint64((1 << BITS) - 1)
 #: Numbers of a text's end, of the two places before its first word, and of all words without a number.
 END, BEFORE, START, OTHER, FIRST_WORD = range(5)
@@ -46,8 +47,6 @@ END_HASH = xxhash.xxh3_64_intdigest(b"\n")  # no word holds a line feed
 DISCOUNT = 0.75
 #: Steps in which the logarithm of a probability is stored, per power of ten.
 STEPS = 4096
-#: Bits of the upper part between two stored places.
-BLOCK = 64
 #: Bytes of text that are worked on together.
 CHUNK_BYTES = 4 << 20
 #: Words of training text per part of the model, once there are more of them than shuffle partitions take.
@@ -58,10 +57,11 @@ MERGE = 1 << 22
 QUERY = "chunk long, place int, part int, length int, rows binary, keys binary, sums binary"
 
 
-def tokens(text: bytes | None) -> np.ndarray:
+def tokens(text: bytes) -> np.ndarray:
     """64-bit hashes of a text's words, lower-cased in A-Z, and of its end."""
-    found = [xxhash.xxh3_64_intdigest(word) for word in (text or b"").lower().split()]
-    return np.array([*found, END_HASH], dtype=np.uint64)
+    words = text.lower().split()
+    words.append(b"\n")
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
 def _signed(keys: np.ndarray) -> np.ndarray:
@@ -100,78 +100,65 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _runs(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each value of sorted ``groups`` and where it stands."""
+    """Each run of equal ``groups``, as value and place."""
     edges = np.r_[0, np.flatnonzero(np.diff(groups)) + 1, len(groups)]
     return ((int(groups[a]), slice(a, b)) for a, b in zip(edges, edges[1:], strict=False) if a < b)
 
 
 class EliasFano:
-    """A strictly rising sequence of unsigned 64-bit keys, searched in place."""
+    """A strictly rising sequence of unsigned 64-bit keys.
+
+    The lower bits are stored as they are. The upper bits name a bucket; a row of
+    bits has a one for each key and a zero after each bucket.
+    """
 
     @staticmethod
     def parts(keys: np.ndarray, low: int | None = None) -> dict[str, np.ndarray]:
-        """The arrays that make up the code of ``keys``, whose ``low`` lower bits are stored as they are."""
+        """The arrays that make up the code of ``keys`` with ``low`` lower bits."""
         n = len(keys)
         if low is None:
             low = max(0, (int(keys[-1] - keys[0]) // n).bit_length() - 1)
         first = keys[0] >> np.uint64(low) << np.uint64(low)
         upper = ((keys - first) >> np.uint64(low)).astype(np.int64)
-        size = -(-(n + int(upper[-1]) + 2) // BLOCK) * BLOCK
-        bits = np.zeros(size, dtype=np.uint8)
-        bits[upper + np.arange(n)] = 1  # each zero ends a bucket
+        bits = np.zeros(n + int(upper[-1]) + 1, dtype=np.uint8)
+        bits[upper + np.arange(n)] = 1
         rest = (keys - first) & np.uint64((1 << low) - 1)
-        width = (low + 7) // 8
         return {
-            "head": np.array([first, low, n], dtype=np.uint64),
+            "head": np.array([first, low], dtype=np.uint64),
             "upper": np.packbits(bits, bitorder="little"),
-            "zeros": np.r_[0, np.cumsum(BLOCK - bits.reshape(-1, BLOCK).sum(axis=1, dtype=np.int64))],
-            "lower": rest.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].ravel(),
+            "lower": rest.astype(np.min_scalar_type((1 << low) - 1)),
         }
 
     def __init__(self, parts: dict[str, np.ndarray]):
-        self.first, self.low, self.n = parts["head"][0], int(parts["head"][1]), int(parts["head"][2])
-        self.upper, self.zeros = parts["upper"].reshape(-1, BLOCK // 8), parts["zeros"]
-        self.width = (self.low + 7) // 8
-        self.lower = parts["lower"].reshape(self.n, self.width)
-
-    def _bucket_end(self, bucket: np.ndarray) -> np.ndarray:
-        """How many keys lie in ``bucket`` and those before it."""
-        block = np.searchsorted(self.zeros, bucket, side="right") - 1
-        bits = np.unpackbits(self.upper[block], axis=1, bitorder="little")
-        passed = np.cumsum(bits ^ 1, axis=1, dtype=np.int8)
-        at = (passed <= (bucket - self.zeros[block])[:, None]).sum(axis=1)
-        return block * BLOCK + at - bucket
-
-    def _lower(self, at: np.ndarray) -> np.ndarray:
-        wide = np.zeros((len(at), 8), dtype=np.uint8)
-        wide[:, : self.width] = self.lower[at]
-        return wide.view("<u8").ravel()
+        self.first, self.low = parts["head"]
+        self.lower = parts["lower"]
+        ends = np.flatnonzero(np.unpackbits(parts["upper"], bitorder="little") == 0)
+        self.pointers = np.r_[0, ends - np.arange(len(ends))]
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or -1."""
         found = np.full(len(keys), -1)
-        above = np.flatnonzero(keys >= self.first)
-        bucket = ((keys[above] - self.first) >> np.uint64(self.low)).astype(np.int64)
-        inside = bucket < self.zeros[-1]
-        above, bucket = above[inside], bucket[inside]
-        for some in np.array_split(np.arange(len(above)), len(above) // 200_000 + 1):
-            at, stop = self._bucket_end(bucket[some] - 1), self._bucket_end(bucket[some])
-            at[bucket[some] == 0] = 0
-            which, last = above[some], stop.copy()
-            rest = (keys[which] - self.first) & np.uint64((1 << self.low) - 1)
-            # The followers of a frequent word crowd one bucket, so it is halved.
-            active = np.flatnonzero(at < stop)
-            while len(active):
-                middle = (at[active] + stop[active]) // 2
-                less = self._lower(middle) < rest[active]
-                at[active[less]] = middle[less] + 1
-                stop[active[~less]] = middle[~less]
-                active = active[at[active] < stop[active]]
-            inside = np.flatnonzero(at < last)
-            same = inside[self._lower(at[inside]) == rest[inside]]
-            found[which[same]] = at[same]
+        which = np.flatnonzero(keys >= self.first)
+        bucket = (keys[which] - self.first) >> self.low
+        inside = bucket < len(self.pointers) - 1
+        which, bucket = which[inside], bucket[inside].astype(np.int64)
+        rest = ((keys[which] - self.first) & ((np.uint64(1) << self.low) - np.uint64(1))).astype(self.lower.dtype)
+        at, last = self.pointers[bucket], self.pointers[bucket + 1]
+        stop = last.copy()
+        # The followers of a frequent pair crowd one bucket, so it is halved.
+        active = np.flatnonzero(at < stop)
+        while len(active):
+            middle = (at[active] + stop[active]) // 2
+            less = self.lower[middle] < rest[active]
+            at[active[less]] = middle[less] + 1
+            stop[active[~less]] = middle[~less]
+            active = active[at[active] < stop[active]]
+        inside = np.flatnonzero(at < last)
+        same = inside[self.lower[at[inside]] == rest[inside]]
+        found[which[same]] = at[same]
         return found
 
+
 class Vocabulary:
     """The numbered words, what is known of each, and which part of the model a pair belongs to."""
 
@@ -292,7 +279,7 @@ class Part:
 
 
 def _sequence(path: str) -> EliasFano:
-    return EliasFano({name: _load(path, name) for name in ("head", "upper", "zeros", "lower")})
+    return EliasFano({name: _load(path, name) for name in ("head", "upper", "lower")})
 
 
 @lru_cache(maxsize=2)
@@ -300,6 +287,11 @@ def _part(path: str) -> Part:
     return Part(path)
 
 
+@lru_cache(maxsize=2)
+def _rare_words(path: str) -> tuple[EliasFano, np.ndarray]:
+    return _sequence(path), _load(path, "n")
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(key, n): how often each word, and the end of a text, occurs."""
 
@@ -351,10 +343,9 @@ def build_trie(docs: DataFrame, shared, folder: str) -> DataFrame:
             # The end follows itself once, so the last pair of a text is counted like all others.
             after_end = (keys[last == END] & MASK << np.uint64(BITS) | np.uint64(END)) << np.uint64(BITS) | np.uint64(END)
             keys, n = np.unique(np.r_[keys, after_end], return_counts=True)
-            part = vocabulary.part(keys >> np.uint64(BITS))
-            order = np.argsort(part, kind="stable")
-            part, keys, n = part[order], keys[order], n[order].astype(np.uint32)
-            blocks = [(p, _pack_rising(keys[at]), _pack(n[at])) for p, at in _runs(part)]
+            n = n.astype(np.uint32)
+            runs = _runs(vocabulary.part(keys >> np.uint64(BITS)))
+            blocks = [(p, _pack_rising(keys[at]), _pack(n[at])) for p, at in runs]
             yield pd.DataFrame(blocks, columns=["part", "keys", "n"])
 
     def merge(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -389,7 +380,7 @@ def build_trie(docs: DataFrame, shared, folder: str) -> DataFrame:
 
 
 def write_rare(rare: DataFrame, shared, folder: str) -> DataFrame:
-    """Write how often each word without a number occurs; return (part, path)."""
+    """Write how often each word without a number occurs; return (part, path) of each part."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -420,9 +411,12 @@ class Scorer:
         self.first = np.cumsum(self.shares) - self.shares
         self.places = int(self.shares.sum())
 
-    def _blocks(self, chunk: int, length: int, part: np.ndarray, row: np.ndarray, keys: np.ndarray, texts: int) -> list[tuple]:
-        order = np.lexsort((keys, part))
-        part, row, keys = part[order], row[order].astype(np.uint32), keys[order]
+    def _blocks(self, chunk: int, length: int, row: np.ndarray, keys: np.ndarray, texts: int) -> list[tuple]:
+        """The keys of one chunk's texts by part: words' hashes, pairs, or sequences of three."""
+        order = np.argsort(keys)
+        row, keys = row[order].astype(np.uint32), keys[order]
+        vocabulary = self.shared.value
+        part = vocabulary.rare_part(keys) if length == 1 else vocabulary.part(keys >> np.uint64(BITS * (length - 2)))
         size = np.array([texts]).tobytes()
         return [
             (chunk, int(self.first[p] + chunk % self.shares[p]), p, length, _pack(row[at]), _pack_rising(keys[at]), size)
@@ -440,9 +434,9 @@ class Scorer:
             known = ~other & (vocabulary.counts[last] > 0)
             weights = (None, known, vocabulary.base[last], other * unseen)
             sums = np.concatenate([np.bincount(row, w, size).astype(np.float64) for w in weights])
-            blocks = self._blocks(chunk, 3, vocabulary.part(keys >> np.uint64(BITS)), row, keys, size)
+            blocks = self._blocks(chunk, 3, row, keys, size)
             if self.rare:
-                blocks += self._blocks(chunk, 1, vocabulary.rare_part(hashes[other]), row[other], hashes[other], size)
+                blocks += self._blocks(chunk, 1, row[other], hashes[other], size)
             home = pd.DataFrame([(chunk, chunk % self.places, 0, 0, None, None, sums.tobytes())], columns=columns)
             home["ids"] = [batch["doc_id"].tolist()]
             yield home
@@ -458,14 +452,15 @@ class Scorer:
             for block in batch[~done].itertuples():
                 size = int(np.frombuffer(block.sums, dtype=np.int64)[0])
                 row, every = _unpack(block.rows, np.uint32), _unpack_rising(block.keys)
-                keys, back = np.unique(every, return_inverse=True)
+                new = np.r_[True, every[1:] != every[:-1]]
+                keys, back = every[new], np.cumsum(new) - 1
                 if block.length == 1:
                     sums = self._rare(block.part, keys)
                 elif block.length == 3:
                     known, value = _part(self.paths[block.part]).after_two(keys) if block.part in self.paths else _nothing(keys)
                     sums, missed = [value], ~known[back]
                     pairs = every[missed] & np.uint64((1 << 2 * BITS) - 1)
-                    rows += self._blocks(block.chunk, 2, vocabulary.part(pairs), row[missed], pairs, size)
+                    rows += self._blocks(block.chunk, 2, row[missed], pairs, size)
                 else:
                     known, value = _part(self.paths[block.part]).after_one(keys) if block.part in self.paths else _nothing(keys)
                     single = vocabulary.left[keys >> np.uint64(BITS)] + vocabulary.chance[keys & MASK]
@@ -478,8 +473,9 @@ class Scorer:
         """What to add for words without a number that training texts have: known words, base score and score."""
         if part not in self.rare:
             return [np.zeros(len(keys))] * 3
-        at = _sequence(self.rare[part]).find(keys)
-        n = np.where(at >= 0, _load(self.rare[part], "n")[at], 0)
+        words, counts = _rare_words(self.rare[part])
+        at = words.find(keys)
+        n = np.where(at >= 0, counts[at], 0)
         score = np.log10(np.maximum(n, 1) * self.shared.value.seen / self.shared.value.unseen)
         return [n > 0, np.log10(n + 1), np.where(n > 0, score, 0)]
 

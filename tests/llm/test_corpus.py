@@ -266,7 +266,7 @@ def test_trie_finds_its_keys_only():
 
 
 def test_a_part_knows_what_follows_its_pairs(scratch):
-    key = lambda a, b, c: (a << 42) + (b << 21) + c
+    key = lambda a, b, c: (a << 2 * language_model.BITS) + (b << language_model.BITS) + c
     keys = np.array([key(5, 6, 4), key(5, 6, 7), key(5, 8, 7), key(9, 4, 4)], dtype=np.uint64)
     counts = np.full(10, 20)
     language_model.write_part(f"{scratch}/one", keys, np.array([3, 1, 2, 9]), counts)
