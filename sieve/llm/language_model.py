@@ -49,12 +49,12 @@ DISCOUNT = 0.75
 STEPS = 4096
 #: Bytes of text that are worked on together.
 CHUNK_BYTES = 4 << 20
-#: Words of training text per part of the model, once there are more of them than shuffle partitions take.
-PART_WORDS = 1 << 24
+#: Least and most words of training text per part of the model; between them, each shuffle partition has one part.
+PART_WORDS = 1 << 20, 1 << 24
 #: Sequences of a part that are gathered before equal ones are added up.
 MERGE = 1 << 22
 
-QUERY = "chunk long, place int, part int, length int, rows binary, keys binary, sums binary"
+QUERY = "chunk long, place int, part int, length int, rows binary, keys binary, chunks binary, sums binary"
 
 
 def tokens(text: bytes) -> np.ndarray:
@@ -316,7 +316,9 @@ def number_words(words: DataFrame, parts: int | None = None, limit: int = WORDS)
     least = 1 << int(fits.min() - 1) if len(fits) else 1 << 62
     frequent = words.where(~end & (F.col("n") >= least)).toPandas()
     total = int(sizes["n"].sum())
-    parts = parts or max(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // PART_WORDS)
+    least_words, most_words = PART_WORDS
+    partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or min(max(partitions, total // most_words), total // least_words + 1)
     vocabulary = Vocabulary(
         _unsigned(frequent["key"].to_numpy(np.int64)),
         frequent["n"].to_numpy(np.int64),
@@ -411,15 +413,18 @@ class Scorer:
         self.first = np.cumsum(self.shares) - self.shares
         self.places = int(self.shares.sum())
 
-    def _blocks(self, chunk: int, length: int, row: np.ndarray, keys: np.ndarray, texts: int) -> list[tuple]:
-        """The keys of one chunk's texts by part: words' hashes, pairs, or sequences of three."""
+    def _blocks(self, turn: int, length: int, row: np.ndarray, keys: np.ndarray, chunks: dict[int, int]) -> list[tuple]:
+        """The keys by part: words' hashes, pairs, or sequences of three.
+
+        ``chunks`` has the number of texts of each chunk; ``row`` counts through all of them.
+        """
         order = np.argsort(keys)
         row, keys = row[order].astype(np.uint32), keys[order]
         vocabulary = self.shared.value
         part = vocabulary.rare_part(keys) if length == 1 else vocabulary.part(keys >> np.uint64(BITS * (length - 2)))
-        size = np.array([texts]).tobytes()
+        sizes = np.array(list(chunks.items()), dtype=np.int64).tobytes()
         return [
-            (chunk, int(self.first[p] + chunk % self.shares[p]), p, length, _pack(row[at]), _pack_rising(keys[at]), size)
+            (None, int(self.first[p] + turn % self.shares[p]), p, length, _pack(row[at]), _pack_rising(keys[at]), sizes, None)
             for p, at in _runs(part)
         ]
 
@@ -428,47 +433,70 @@ class Scorer:
         vocabulary, columns = self.shared.value, [c.split()[0] for c in QUERY.split(", ")]
         unseen = np.log10(vocabulary.unseen) - vocabulary.chance[OTHER]
         for number, batch in enumerate(_chunks(batches)):
-            chunk, size = (TaskContext.get().partitionId() << 32) + number, len(batch)
+            task = TaskContext.get().partitionId()
+            chunk, turn, size = (task << 32) + number, task + number, len(batch)
             row, hashes, last, keys = vocabulary.sequences(batch["text"])
             other = last == OTHER
             known = ~other & (vocabulary.counts[last] > 0)
             weights = (None, known, vocabulary.base[last], other * unseen)
             sums = np.concatenate([np.bincount(row, w, size).astype(np.float64) for w in weights])
-            blocks = self._blocks(chunk, 3, row, keys, size)
+            blocks = self._blocks(turn, 3, row, keys, {chunk: size})
             if self.rare:
-                blocks += self._blocks(chunk, 1, row[other], hashes[other], size)
-            home = pd.DataFrame([(chunk, chunk % self.places, 0, 0, None, None, sums.tobytes())], columns=columns)
+                blocks += self._blocks(turn, 1, row[other], hashes[other], {chunk: size})
+            home = pd.DataFrame([(chunk, turn % self.places, 0, 0, None, None, None, sums.tobytes())], columns=columns)
             home["ids"] = [batch["doc_id"].tolist()]
             yield home
             yield pd.DataFrame(blocks, columns=columns).assign(ids=None)
 
     def answer(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sums per text for each block, and blocks of shorter sequences where longer ones are unknown."""
-        vocabulary = self.shared.value
+        """Sums per text of each chunk, and blocks of shorter sequences where longer ones are unknown."""
+        task = TaskContext.get().partitionId()
         for batch in batches:
             done = batch["length"] == 0
             yield batch[done]
-            rows = []
-            for block in batch[~done].itertuples():
-                size = int(np.frombuffer(block.sums, dtype=np.int64)[0])
-                row, every = _unpack(block.rows, np.uint32), _unpack_rising(block.keys)
+            blocks = batch[~done]
+            if blocks.empty:
+                continue
+            owners = [np.frombuffer(b, dtype=np.int64).reshape(-1, 2) for b in blocks["chunks"]]
+            chunks = dict(np.unique(np.concatenate(owners), axis=0).tolist())
+            ends = np.cumsum(list(chunks.values()))
+            start = {chunk: end - chunks[chunk] for chunk, end in zip(chunks, ends.tolist(), strict=True)}
+            sums = np.zeros((3, ends[-1]))
+            missed = []
+            for block, own in zip(blocks.itertuples(), owners, strict=True):
+                # From places among the block's texts to places among those of the whole batch.
+                row, every = _unpack(block.rows, np.uint32).astype(np.int64), _unpack_rising(block.keys)
+                own_ends = np.cumsum(own[:, 1])
+                moved = np.array([start[chunk] for chunk in own[:, 0].tolist()]) - own_ends + own[:, 1]
+                text = row + moved[np.searchsorted(own_ends, row, side="right")]
                 new = np.r_[True, every[1:] != every[:-1]]
                 keys, back = every[new], np.cumsum(new) - 1
-                if block.length == 1:
-                    sums = self._rare(block.part, keys)
-                elif block.length == 3:
-                    known, value = _part(self.paths[block.part]).after_two(keys) if block.part in self.paths else _nothing(keys)
-                    sums, missed = [value], ~known[back]
-                    pairs = every[missed] & np.uint64((1 << 2 * BITS) - 1)
-                    rows += self._blocks(block.chunk, 2, row[missed], pairs, size)
-                else:
-                    known, value = _part(self.paths[block.part]).after_one(keys) if block.part in self.paths else _nothing(keys)
-                    single = vocabulary.left[keys >> np.uint64(BITS)] + vocabulary.chance[keys & MASK]
-                    sums = [np.where(known, value, single)]
-                sums = np.concatenate([np.bincount(row, s[back], size) for s in sums]).astype(np.float32)
-                rows.append((block.chunk, block.chunk % self.places, 0, 0, None, None, sums.tobytes()))
+                known, values = self._look_up(block.length, block.part, keys)
+                for total, value in zip(sums[-len(values) :], values, strict=True):
+                    np.add.at(total, text, value[back])
+                if block.length == 3:
+                    lost = ~known[back]
+                    missed.append((text[lost], every[lost] & np.uint64((1 << 2 * BITS) - 1)))
+            rows = [
+                (chunk, (task + number) % self.places, 0, 0, None, None, None, sums[:, start[chunk] : end].astype(np.float32).tobytes())
+                for number, (chunk, end) in enumerate(zip(chunks, ends.tolist(), strict=True))
+            ]
+            if missed:
+                rows += self._blocks(task, 2, *(np.concatenate(found) for found in zip(*missed, strict=True)), chunks)
             yield pd.DataFrame(rows, columns=[c for c in batch.columns if c != "ids"]).assign(ids=None)
 
+    def _look_up(self, length: int, part: int, keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Which keys the part has, and what each key adds to the last sums of a text."""
+        if length == 1:
+            return keys, self._rare(part, keys)
+        trie = _part(self.paths[part]) if part in self.paths else None
+        if length == 3:
+            known, value = trie.after_two(keys) if trie else _nothing(keys)
+            return known, [value]
+        known, value = trie.after_one(keys) if trie else _nothing(keys)
+        vocabulary = self.shared.value
+        return known, [np.where(known, value, vocabulary.left[keys >> np.uint64(BITS)] + vocabulary.chance[keys & MASK])]
+
     def _rare(self, part: int, keys: np.ndarray) -> list[np.ndarray]:
         """What to add for words without a number that training texts have: known words, base score and score."""
         if part not in self.rare:
@@ -491,7 +519,7 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     sums = np.frombuffer(home["sums"], dtype=np.float64).reshape(4, size).copy()
     for found in rows["sums"][rows["ids"].isna()]:
         found = np.frombuffer(found, dtype=np.float32).reshape(-1, size)
-        sums[4 - len(found) :] += found
+        sums[1:] += found
     whole = np.rint(sums[:2]).astype(np.int64)
     return pd.DataFrame(
         {"doc_id": home["ids"], "n_tokens": whole[0], "n_known": whole[1], "base_score": sums[2], "score": sums[3]}
