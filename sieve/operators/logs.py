@@ -36,6 +36,7 @@ OUTBOX = "alert_outbox"
 DIGEST_ROWS = "alert_digest_rows"
 CAST_FAILURES_LOG = "dq_cast_failures"
 RULE_ERRORS_LOG = "dq_rule_errors"
+CHECK_NOTICES = "check_notices"
 
 SCHEMAS = {
     FRESHNESS_LOG: flat_schema(
@@ -58,6 +59,9 @@ SCHEMAS = {
     OUTBOX: flat_schema(
         "digest_id string, alert_time timestamp_ntz, message string, payload string, check_date date"
     ),
+    CHECK_NOTICES: flat_schema(
+        "digest_id string, alert_time timestamp_ntz, message string, payload string, check_date date"
+    ),
     DIGEST_ROWS: flat_schema(
         "digest_id string, run_id string, rule_id string, check_time timestamp_ntz, check_date date"
     ),
@@ -78,6 +82,7 @@ RUN_KEYS = {
     VIOLATIONS_LOG: ("run_id", "rule_id"),
     ACKS_LOG: ("run_id", "rule_id", "check_time"),
     OUTBOX: ("digest_id",),
+    CHECK_NOTICES: ("digest_id",),
     DIGEST_ROWS: ("digest_id", "run_id", "rule_id", "check_time"),
     CAST_FAILURES_LOG: ("run_id", "table_name", "column_name"),
     RULE_ERRORS_LOG: ("run_id", "rule_id"),

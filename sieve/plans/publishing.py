@@ -1,4 +1,4 @@
-"""Jobs on whole source tables: column profiles, and the gate before publishing."""
+"""Jobs on whole source tables: column profiles, references, and the gate before publishing."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sieve.config import DEFAULT_AS_OF, run_id_for
+from sieve.operators.references import shared_columns
 from sieve.operators.rules import ERROR, rules_from_registry
-from sieve.operators.typing import RAW_PREFIX, scan_view, stage_as_text, typed_view
+from sieve.operators.typing import RAW_PREFIX, null_normalize, null_words_for, scan_view, stage_as_text, typed_view
 from sieve.plans.checks import run_checks
 from sieve.plans.rules import registry_rules
 from sieve.plans.runs import error_rows
@@ -53,6 +54,17 @@ def source_profile(spark: SparkSession, folder: str, settings_path: str = SHIPPE
     return reduce(DataFrame.unionByName, profiles)
 
 
+def reference_discovery(spark: SparkSession, folder: str, settings_path: str = SHIPPED_SETTINGS) -> DataFrame:
+    """Which columns refer to which tables, with the rows that would break a referential rule."""
+    settings = load_settings(spark, settings_path)
+    return shared_columns(
+        {
+            name: null_normalize(stage_as_text(df), null_words_for(name, settings.csv_tables))
+            for name, df in settings.read(spark, folder).items()
+        }
+    )
+
+
 def quality_gate(
     spark: SparkSession,
     folder: str,

@@ -265,18 +265,30 @@ def quality_run_replay(
     return spark.createDataFrame(counts, "log_name string, rows_for_run bigint")
 
 
+def observe(spark: SparkSession, folder: str, as_of: str) -> CheckOutcome:
+    """Freshness and completeness of the monitored tables of ``folder``."""
+    tables = sorted({"customer_transactions", "shop_orders", "order_reviews"})
+    return run_checks(
+        spark, read_tables(spark, folder, tables), as_of=as_of, count_rows=False, count_cast_failures=False
+    )
+
+
+def observation_rows(outcome: CheckOutcome, run_id: str, as_of: str) -> dict[str, DataFrame]:
+    """One run's rows for the freshness and the completeness log."""
+    return {
+        FRESHNESS_LOG: _stamp(outcome.freshness, run_id, as_of),
+        COMPLETENESS_LOG: _stamp(outcome.completeness, run_id, as_of),
+    }
+
+
 def observability_run(
     spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, state_dir: str | None = None
 ) -> DataFrame:
     """Freshness and completeness checks for one run, appended to their logs."""
     store = open_store(spark, folder, state_dir, logs=(FRESHNESS_LOG, COMPLETENESS_LOG))
-    run_id = run_id_for(as_of)
-    tables = sorted({"customer_transactions", "shop_orders", "order_reviews"})
-    outcome = run_checks(
-        spark, read_tables(spark, folder, tables), as_of=as_of, count_rows=False, count_cast_failures=False
-    )
-    store.append(FRESHNESS_LOG, _stamp(outcome.freshness, run_id, as_of))
-    store.append(COMPLETENESS_LOG, _stamp(outcome.completeness, run_id, as_of))
+    outcome = observe(spark, folder, as_of)
+    for name, rows in observation_rows(outcome, run_id_for(as_of), as_of).items():
+        store.append(name, rows)
     fresh = outcome.freshness.select(
         F.lit("freshness").alias("check_kind"), "table_name", "status", F.col("delay_minutes").alias("measure")
     )
