@@ -9,8 +9,10 @@ under the same seed form a run.
 * Spark's external sort and shuffle bring equal seeds together. Seeds that
   lie in one document only are done.
 * Equal runs are settled as a whole: the smallest document keeps the bytes.
-* Only where a seed has runs that differ, at the edges of repeats, are single
-  windows compared.
+* Where a seed has runs that differ, as at the edges of repeats, runs are cut
+  into parts of up to PART windows. The CORE bytes that all windows of a part
+  have in common are compared first, and single windows only where those are
+  found in two documents.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from sieve.llm.store import keep
 from sieve.session import ship_package
 from sieve.sources.tables import read_table
 
-LENGTH, SEED = 50, 16
+LENGTH, SEED, PART = 50, 16, 7
+CORE = LENGTH - PART + 1
 FACTORS = np.random.default_rng(50).integers(1, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -35,13 +38,18 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each place of a text: the hash of its SEED bytes, and of its LENGTH bytes."""
+def _pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each place of a text: its two bytes, the hash of its eight, and the hash of its SEED bytes."""
     two = np.frombuffer(text, dtype=np.uint8).astype(np.uint64)
     two = two[:-1] | two[1:] << np.uint64(8)
     four = two[:-2] | two[2:] << np.uint64(16)
     eight = _mixed(four[:-4] | four[4:] << np.uint64(32))
-    seeds = _mixed(eight[:-8] * FACTORS[0] + eight[8:] * FACTORS[1])
+    return two, eight, _mixed(eight[:-8] * FACTORS[0] + eight[8:] * FACTORS[1])
+
+
+def hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each place of a text: the hash of its SEED bytes, and of its LENGTH bytes."""
+    two, eight, seeds = _pieces(text)
     n = len(text) - LENGTH + 1
     windows = two[48 : 48 + n] * FACTORS[6]
     for i in range(6):
@@ -70,6 +78,32 @@ def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return least[begin], _mixed(windows[begin] * FACTORS[2] + windows[end - 1] * FACTORS[3] + size), begin, end
 
 
+def _places(spans: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.arange(begin, end) for begin, end in spans])
+
+
+def parts(text: bytes, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(core, begin, end) of the windows in ``spans``: windows begin..end-1 all hold the core's bytes.
+
+    Parts are cut by how far a window begins before its smallest seed, so equal
+    windows are in parts with equal cores, whatever surrounds them.
+    """
+    _, eight, seeds = _pieces(text)
+    at = _places(spans)
+    least, ahead = seeds[at], np.zeros(len(at), dtype=np.int64)
+    for step in range(1, LENGTH - SEED + 1):
+        seed = seeds[at + step]
+        ahead[seed < least] = step
+        least = np.minimum(least, seed)
+    part = ahead // PART
+    start = at + ahead - part * PART
+    first = np.flatnonzero(np.r_[True, (np.diff(start) != 0) | (np.diff(part) != 0) | (np.diff(at) != 1)])
+    start, core = start[first], part[first].astype(np.uint64)
+    for i, offset in enumerate((*range(0, CORE - 8, 8), CORE - 8)):
+        core = core + eight[start + offset] * FACTORS[i]
+    return _mixed(core), at[first], at[np.r_[first[1:], len(at)] - 1] + 1
+
+
 def _by_document(docs: DataFrame, rows_of, columns: str) -> DataFrame:
     """A table of (doc_id, columns) with the rows that ``rows_of`` gives for each document."""
     names = [column.split()[0] for column in columns.split(", ")]
@@ -97,19 +131,29 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     settled = keep(shared.join(first, "run").drop("run"), "settled-runs")
     whole = settled.where("doc_id > first").select("doc_id", "begin", "end")
 
-    edges = settled.where("doc_id = first AND differs").groupBy("doc_id").agg(F.collect_list(F.array("begin", "end")).alias("runs"))
-
-    def windows(text: bytes, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.concatenate([np.arange(begin, end) for begin, end in places])
+    def windows(text: bytes, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = _places(spans)
         return hashes(text)[1][at], at
 
-    single = _by_document(docs.join(keep(edges, "edge-runs"), "doc_id"), windows, "window long, begin int")
-    single = keep(single, "edge-windows")
-    first = single.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    edge = single.join(first.where("first < last"), "window").where("doc_id > first")
+    edges = _in_documents(docs, settled.where("doc_id = first AND differs"), parts, "core long, begin int, end int")
+    edges = _shared(keep(edges, "edge-parts"), "core").select("doc_id", "begin", "end")
+    single = keep(_in_documents(docs, edges, windows, "window long, begin int"), "edge-windows")
+    edge = _shared(single, "window").where("doc_id > first")
     return whole.union(edge.select("doc_id", "begin", (F.col("begin") + 1).alias("end")))
 
 
+def _in_documents(docs: DataFrame, spans: DataFrame, rows_of, columns: str) -> DataFrame:
+    """The rows that ``rows_of`` gives for the text of each document and its (begin, end) in ``spans``."""
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.array("begin", "end")).alias("spans"))
+    return _by_document(docs.join(keep(spans, "spans"), "doc_id"), rows_of, columns)
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key two documents have, with the ``first`` of these."""
+    first = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return rows.join(first.where("first < last").drop("last"), key)
+
+
 def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """(doc_id, n_bytes, removed, kept) of every document.
 
