@@ -47,14 +47,12 @@ def _pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return two, eight, _mixed(eight[:-8] * FACTORS[0] + eight[8:] * FACTORS[1])
 
 
-def hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each place of a text: the hash of its SEED bytes, and of its LENGTH bytes."""
-    two, eight, seeds = _pieces(text)
-    n = len(text) - LENGTH + 1
-    windows = two[48 : 48 + n] * FACTORS[6]
+def _windows(two: np.ndarray, eight: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The hashes of the LENGTH bytes from each place of ``at``."""
+    windows = two[at + 48] * FACTORS[6]
     for i in range(6):
-        windows = windows + eight[8 * i : 8 * i + n] * FACTORS[i]
-    return seeds, _mixed(windows)
+        windows = windows + eight[at + 8 * i] * FACTORS[i]
+    return _mixed(windows)
 
 
 def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +63,7 @@ def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """
     if len(text) < LENGTH:
         return (np.array([], np.uint64),) * 2 + (np.array([], np.int64),) * 2
-    seeds, windows = hashes(text)
+    two, eight, seeds = _pieces(text)
     least = seeds
     for step in (1, 2, 4, 8, 16, LENGTH - SEED + 1 - 32):
         least = np.minimum(least[:-step], least[step:])
@@ -74,11 +72,12 @@ def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     since = place - np.maximum.accumulate(np.where(new, place, 0))
     begin = np.flatnonzero(since % LENGTH == 0)
     end = np.r_[begin[1:], len(least)]
-    size = (end - begin).astype(np.uint64)
-    return least[begin], _mixed(windows[begin] * FACTORS[2] + windows[end - 1] * FACTORS[3] + size), begin, end
+    ends = _windows(two, eight, begin) * FACTORS[2] + _windows(two, eight, end - 1) * FACTORS[3]
+    return least[begin], _mixed(ends + (end - begin).astype(np.uint64)), begin, end
 
 
 def _places(spans: np.ndarray) -> np.ndarray:
+    """Every place in the (begin, end) of ``spans``, one after another."""
     return np.concatenate([np.arange(begin, end) for begin, end in spans])
 
 
@@ -89,12 +88,13 @@ def parts(text: bytes, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nd
     windows are in parts with equal cores, whatever surrounds them.
     """
     _, eight, seeds = _pieces(text)
-    at = _places(spans)
-    least, ahead = seeds[at], np.zeros(len(at), dtype=np.int64)
-    for step in range(1, LENGTH - SEED + 1):
-        seed = seeds[at + step]
-        ahead[seed < least] = step
-        least = np.minimum(least, seed)
+    at, spans = _places(spans), np.stack(spans)
+    # All windows of a span have the same smallest seed: find it from the last one, then where it comes earlier.
+    last = spans[:, 1].astype(np.int64) - 1
+    place = last + seeds[last[:, None] + np.arange(LENGTH - SEED + 1)].argmin(axis=1)
+    span = np.repeat(np.arange(len(spans)), spans[:, 1] - spans[:, 0])
+    found = np.where(seeds[at] == seeds[place][span], at, place[span]) + span * len(text)
+    ahead = np.minimum.accumulate(found[::-1])[::-1] - span * len(text) - at
     part = ahead // PART
     start = at + ahead - part * PART
     first = np.flatnonzero(np.r_[True, (np.diff(start) != 0) | (np.diff(part) != 0) | (np.diff(at) != 1)])
@@ -133,7 +133,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     def windows(text: bytes, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = _places(spans)
-        return hashes(text)[1][at], at
+        two, eight, _ = _pieces(text)
+        return _windows(two, eight, at), at
 
     edges = _in_documents(docs, settled.where("doc_id = first AND differs"), parts, "core long, begin int, end int")
     edges = _shared(keep(edges, "edge-parts"), "core").select("doc_id", "begin", "end")
