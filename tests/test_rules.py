@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from sieve.operators.integrity import orphan_count, surplus_count
 from sieve.operators.rulepack import SHIPPED_RULES, shipped_rule
-from sieve.operators.rules import ERROR, FAIL, PASS, Rule, count_where, evaluate_query_rules, evaluate_rules
+from sieve.operators.rules import ERROR, FAIL, PASS, Rule, count_where, evaluate_query_rules, evaluate_rules, table_views
 from sieve.operators.typing import typed_view
 from sieve.plans.checks import run_checks
 
@@ -78,8 +78,11 @@ def test_broken_rules_are_errors_and_never_hide_good_ones(spark):
     assert status["G1"] == FAIL and results["G1"].violation_count == 2
     assert status["G2"] == FAIL and results["G2"].violation_count == 2
     assert status["G3"] == PASS and results["G3"].violation_count == 0
-    # The statement that is not a query never ran: the view is still there.
-    assert spark.table("t").count() == 3
+    # The statement that is not a query never ran: the view is still there, until the evaluation takes it back.
+    with table_views(spark, {"t": df}):
+        again = evaluate_query_rules(spark, [rule for rule in _broken_rules() if rule.predicate is None])
+        assert again["B6"].status == ERROR
+        assert spark.table("t").count() == 3
 
 
 def test_query_rules_report_why_they_have_no_count(spark):
